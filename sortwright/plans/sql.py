@@ -1,0 +1,11 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each statement reads the input tables as views named after them and returns
+exactly the rows its query must return; tests compare the two.
+"""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
