@@ -22,6 +22,7 @@ from sortwright.operators.conform import acceptable
 from sortwright.operators.grouping import secondary_sort
 from sortwright.operators.partitioning import spread_report
 from sortwright.operators.sorting import total_sort
+from sortwright.plans import sqlparts as Q
 from sortwright.plans.tables import table
 from sortwright.plans.weather_jobs import station_shard
 from sortwright.session import fresh_folder
@@ -259,3 +260,68 @@ def validate_key_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _attempts(observations(spark, data_dir), "observations", OBSERVATION, obs_candidates)
     b = _attempts(foo(spark, data_dir), "foo_records", FOO, foo_candidates)
     return a.unionByName(b)
+
+
+# -- reference statements (DuckDB) for tests --------------------------------------------
+
+VALID = Q.VALID_OBSERVATIONS
+SKY_POS = Q.SKY_POSITION
+
+INVALID_SKIES_SQL = f"SELECT obs_id, sky FROM observations WHERE sky IS NULL OR NOT list_contains({Q.SKY_SYMBOLS}, sky)"
+
+LAYER_HEIGHT_SPREAD_SQL = """
+SELECT list_transform(layers, lambda l: l.height) AS heights, count(*) AS n_rows, 1::BIGINT AS n_shards
+FROM observations GROUP BY ALL
+"""
+
+STATION_HOUR_SKIES_SQL = f"""
+SELECT station, time, list(sky ORDER BY {SKY_POS}, obs_id) AS skies,
+       arg_min(obs_id, {SKY_POS} * 1e15 + obs_id) AS first_obs_id
+FROM ({VALID}) GROUP BY station, time
+"""
+
+EXPORTED_OBSERVATIONS_SQL = VALID
+
+
+def _positions(order: str, source: str = "observations", extra: str = "") -> str:
+    return f"SELECT obs_id{extra}, row_number() OVER (ORDER BY {order}) AS pos FROM ({source})"
+
+
+_WIND_NULL_FIRST = "CASE WHEN wind IS NULL THEN 0 ELSE 1 END"
+_REPORT_BRANCH = "CASE WHEN report IS NULL THEN 1 WHEN report.member0 IS NOT NULL THEN 0 ELSE 2 END"
+
+SCHEMA_ORDER_POSITIONS_SQL = _positions(
+    f"station, time DESC, {_WIND_NULL_FIRST}, wind.speed DESC, obs_id", "SELECT * FROM observations"
+)
+NUMERIC_BOOLEAN_POSITIONS_SQL = _positions(
+    f"qc, {_WIND_NULL_FIRST}, wind.speed, pressure, obs_id", "SELECT * FROM observations"
+)
+BINARY_POSITIONS_SQL = _positions("sensor_tag, raw_code, obs_id", "SELECT * FROM observations")
+ENUM_POSITIONS_SQL = _positions(f"{SKY_POS}, obs_id", VALID, extra=", sky")
+ARRAY_POSITIONS_SQL = _positions("temps, obs_id", "SELECT * FROM observations")
+LAYER_ARRAY_POSITIONS_SQL = _positions(
+    "list_transform(layers, lambda l: l.height), obs_id", "SELECT * FROM observations"
+)
+UNION_POSITIONS_SQL = _positions(
+    f"{_REPORT_BRANCH}, report.member0, report.member1, obs_id", "SELECT * FROM observations"
+)
+NULLABLE_POSITIONS_SQL = _positions(
+    "gust ASC NULLS FIRST, visibility DESC NULLS FIRST, obs_id", "SELECT * FROM observations"
+)
+COMPOSITE_TYPED_POSITIONS_SQL = _positions(
+    f"{SKY_POS} DESC, {_WIND_NULL_FIRST}, wind.speed DESC, temps DESC, {_REPORT_BRANCH}, report.member0, "
+    "report.member1, gust ASC NULLS FIRST, obs_id",
+    VALID,
+)
+
+STATION_HOUR_NUMBERING_SQL = f"""
+SELECT obs_id, station, time,
+       row_number() OVER (PARTITION BY station, time ORDER BY {SKY_POS}, obs_id)::INTEGER AS counter
+FROM ({VALID})
+"""
+
+SORTED_SINK_POSITIONS_SQL = f"""
+SELECT obs_id, shard::INTEGER AS shard,
+       row_number() OVER (PARTITION BY shard ORDER BY station, time DESC, {SKY_POS}, obs_id) AS pos
+FROM (SELECT *, {Q.station_shard('station', 10)} AS shard FROM ({VALID}))
+"""

@@ -17,6 +17,7 @@ from sortwright.keys import KeySpec, desc
 from sortwright.operators.grouping import number_copies, secondary_sort
 from sortwright.operators.partitioning import partition_by_fields, spread_report
 from sortwright.operators.sorting import total_sort, with_global_position
+from sortwright.plans import sqlparts as Q
 from sortwright.plans.tables import table
 
 FOO = S.load("foo")
@@ -154,3 +155,81 @@ def number_ordinal_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_ordinal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinal records sorted by declared field order, not by field name."""
     return total_sort(ordinal(spark, data_dir), ORDINAL, KeySpec.all_fields()).select(*ORDINAL_COLS, "pos")
+
+
+# -- reference statements (DuckDB) for tests --------------------------------------------
+
+FOO_COPIES_SQL = """
+SELECT foo1, foo2, foo3, row_number() OVER (PARTITION BY foo1, foo2, foo3)::INTEGER AS counter FROM foo_records
+"""
+
+FOO_BY_ALL_FIELDS_SQL = """
+SELECT foo1, foo2, foo3, row_number() OVER (ORDER BY foo1, foo2, foo3.bar1, foo3.bar2) AS pos FROM foo_records
+"""
+
+FOO1_FOO2_SPREAD_SQL = "SELECT foo1, foo2, count(*) AS n_rows, 1::BIGINT AS n_shards FROM foo_records GROUP BY foo1, foo2"
+
+FOO2_BAR2_SPREAD_SQL = """
+SELECT foo2, foo3.bar2 AS bar2, count(*) AS n_rows, 1::BIGINT AS n_shards FROM foo_records GROUP BY foo2, foo3.bar2
+"""
+
+
+def _foo_hashes(x: str) -> tuple[str, str, str]:
+    p = f"{x}." if x else ""
+    h1 = Q.signed32(Q.fold(f"{p}foo1"))
+    h2 = Q.signed32(Q.fold(f"{p}foo1", Q.utf8_hash(f"{p}foo2")))
+    h3 = Q.signed32(Q.fold(Q.utf8_hash(f"{p}foo2"), Q.fold(f"{p}foo3.bar2")))
+    return h1, h2, h3
+
+
+_H = _foo_hashes("")
+
+FOO_RECORD_HASHES_SQL = f"""
+SELECT foo1, foo2, foo3, h1::INTEGER AS h1, h2::INTEGER AS h2, h3::INTEGER AS h3,
+       (abs(h1) % 10)::INTEGER AS s1, (abs(h2) % 10)::INTEGER AS s2, (abs(h3) % 10)::INTEGER AS s3
+FROM (SELECT *, {_H[0]} AS h1, {_H[1]} AS h2, {_H[2]} AS h3 FROM foo_records)
+"""
+
+_HX, _HY = _foo_hashes("x"), _foo_hashes("y")
+
+FOO_PAIR_SAME_SHARD_SQL = f"""
+SELECT pair_id,
+       abs({_HX[0]}) % 10 = abs({_HY[0]}) % 10 AS same1,
+       abs({_HX[1]}) % 10 = abs({_HY[1]}) % 10 AS same2,
+       abs({_HX[2]}) % 10 = abs({_HY[2]}) % 10 AS same3
+FROM foo_pairs
+"""
+
+
+def _sign(a: str, b: str) -> str:
+    return f"(CASE WHEN {a} < {b} THEN -1 WHEN {a} > {b} THEN 1 ELSE 0 END)"
+
+
+def _first_nonzero(*signs: str) -> str:
+    out = "0"
+    for s in reversed(signs):
+        out = f"(CASE WHEN {s} <> 0 THEN {s} ELSE {out} END)"
+    return out
+
+
+FOO_PAIR_COMPARISONS_SQL = f"""
+SELECT pair_id,
+       {_sign('x.foo1', 'y.foo1')}::INTEGER AS c1,
+       (-{_sign('x.foo1', 'y.foo1')})::INTEGER AS c2,
+       {_first_nonzero(_sign('x.foo2', 'y.foo2'), _sign('x.foo1', 'y.foo1'))}::INTEGER AS c3,
+       (-{_first_nonzero(_sign('x.foo2', 'y.foo2'), _sign('x.foo1', 'y.foo1'))})::INTEGER AS c4,
+       {_first_nonzero(_sign('x.foo2', 'y.foo2'), _sign('x.foo1', 'y.foo1'),
+                       _sign('x.foo3.bar2', 'y.foo3.bar2'))}::INTEGER AS c5
+FROM foo_pairs
+"""
+
+ORDINAL_COPIES_IN_ORDER_SQL = """
+WITH n AS (SELECT cfield1, bfield2, afield3,
+                  row_number() OVER (PARTITION BY cfield1, bfield2, afield3)::INTEGER AS counter
+           FROM ordinal_records)
+SELECT *, row_number() OVER (ORDER BY cfield1, bfield2, afield3, counter) AS pos FROM n
+"""
+
+ORDINAL_BY_DECLARED_ORDER_SQL = """
+SELECT cfield1, bfield2, afield3, row_number() OVER (ORDER BY cfield1, bfield2, afield3) AS pos FROM ordinal_records
+"""

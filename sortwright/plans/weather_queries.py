@@ -29,6 +29,7 @@ from sortwright.operators.partitioning import partition_by_schema, place_by_shar
 from sortwright.operators.sorting import range_partitions, ranged, range_offsets, offset_lookup, RANGE_ID, RANGE_POS, with_global_position
 from sortwright.operators.verify import compare_positions, difference_summary
 from sortwright.plans import weather_jobs as J
+from sortwright.plans import sqlparts as Q
 from sortwright.plans.tables import table
 from sortwright.session import fresh_folder
 from sortwright.sources.avro import write_avro
@@ -248,3 +249,82 @@ def _positions_within_shard(rows: DataFrame) -> DataFrame:
     return ranked.join(F.broadcast(firsts), "shard").withColumn(
         "pos", (F.col("_g") - F.col("_first") + 1).cast("long")
     ).drop("_g", "_first")
+
+
+# -- reference statements (DuckDB) for tests --------------------------------------------
+
+ACCEPTED = Q.ACCEPTED_READINGS
+
+CONFORMED_READINGS_SQL = ACCEPTED
+
+QUARANTINED_READINGS_SQL = """
+SELECT station, time, temp, counter,
+       concat_ws(',', CASE WHEN station IS NULL THEN 'station' END,
+                      CASE WHEN time IS NULL THEN 'time' END,
+                      CASE WHEN temp IS NULL THEN 'temp' END) AS reason
+FROM weather WHERE station IS NULL OR time IS NULL OR temp IS NULL
+"""
+
+COMPOSITE_KEYS_SQL = f"""
+SELECT station, time, temp, counter, {{'station': station, 'time': time}} AS key FROM ({ACCEPTED})
+"""
+
+_TIME_HASH = Q.unsigned32("xor(coalesce(time, 0), (coalesce(time, 0)::UBIGINT >> 32)::BIGINT)")
+_WEATHER_HASH = Q.signed32(Q.fold(Q.utf8_hash("station"), _TIME_HASH))
+
+WEATHER_RECORD_HASHES_SQL = f"""
+SELECT station, time, h::INTEGER AS h, (abs(h) % 10)::INTEGER AS shard
+FROM (SELECT station, time, {_WEATHER_HASH} AS h FROM weather)
+"""
+
+STATION_SPREAD_SQL = f"""
+SELECT station, {Q.station_shard('station', 10)}::INTEGER AS shard, count(*) AS n_rows, 1::BIGINT AS n_shards
+FROM weather GROUP BY station
+"""
+
+STATION_TIME_SPREAD_SQL = f"""
+SELECT station, time, count(*) AS n_rows, 1::BIGINT AS n_shards FROM ({ACCEPTED}) GROUP BY station, time
+"""
+
+STATIONS_BY_UTF8_SQL = """
+SELECT station, row_number() OVER (ORDER BY station) AS rank FROM (SELECT DISTINCT station FROM weather)
+"""
+
+SINGLE_GROUP_NUMBERING_SQL = f"""
+SELECT station, time, temp, 1 AS shard, row_number() OVER (ORDER BY station, time, temp) AS counter
+FROM ({ACCEPTED})
+"""
+
+TEMP_RUN_NUMBERING_SQL = f"""
+WITH s AS (SELECT station, time, temp, row_number() OVER (ORDER BY station, time, temp) AS pos FROM ({ACCEPTED})),
+f AS (SELECT *, CASE WHEN temp = lag(temp) OVER (ORDER BY pos) THEN 0 ELSE 1 END AS fresh FROM s),
+g AS (SELECT *, sum(fresh) OVER (ORDER BY pos) AS run FROM f)
+SELECT station, time, temp, row_number() OVER (PARTITION BY run ORDER BY pos)::INTEGER AS counter, pos FROM g
+"""
+
+RUNNING_MAX_TEMPS_SQL = f"""
+SELECT station, time, temp, max(temp) OVER (PARTITION BY station ORDER BY time, temp) AS running_max
+FROM ({ACCEPTED})
+"""
+
+GROUP_TEMP_SEQUENCES_SQL = f"""
+SELECT station, time, list(temp ORDER BY temp) AS temps, count(*) AS n_rows FROM ({ACCEPTED}) GROUP BY station, time
+"""
+
+TOTAL_ORDER_SQL = f"""
+SELECT station, time, temp, counter, row_number() OVER (ORDER BY station, time, temp, counter) AS pos
+FROM ({ACCEPTED})
+"""
+
+TEMP_LINES_SQL = "SELECT coalesce(temp::VARCHAR, '') AS line FROM weather"
+
+FLAGSHIP_NUMBERING_SQL = f"""
+SELECT station, time, temp, row_number() OVER (PARTITION BY station, time ORDER BY temp)::INTEGER AS counter
+FROM ({ACCEPTED})
+"""
+
+VERIFY_SUMMARY_SQL = f"""
+SELECT c AS comparison, (SELECT count(*) FROM ({ACCEPTED})) AS n_positions, 0::BIGINT AS n_differences,
+       NULL::INTEGER AS first_file, NULL::BIGINT AS first_pos
+FROM (VALUES ('all fields'), ('ordered fields')) t(c)
+"""

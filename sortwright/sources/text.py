@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortwright.sources.positions import qualified_uri, relative_path, with_file_positions
+from sortwright.sources.positions import relative_path, root_path, with_file_positions
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root``: ``path`` (relative), ``line_no``, ``line``."""
     scan = spark.read.option("recursiveFileLookup", "true").text(root)
     numbered = with_file_positions(scan, roots=[root], pos_col="line_no", file_col="_file")
-    base = qualified_uri(spark, root)
+    base = root_path(spark, root)
     return numbered.select(
         relative_path(F.col("_file"), base).alias("path"),
         F.col("line_no"),
