@@ -37,9 +37,11 @@ FALSE_HASH = 1237
 
 
 def wrap32(x: Column) -> Column:
-    """Wrap a long into the signed 32-bit range, as Java int arithmetic does."""
-    u = F.pmod(x.cast("long"), F.lit(TWO_32))
-    return F.when(u >= F.lit(TWO_31), u - F.lit(TWO_32)).otherwise(u)
+    """Wrap a long into the signed 32-bit range, as Java int arithmetic does.
+
+    ``x`` appears once, so folds nest linearly rather than doubling per step.
+    """
+    return F.pmod(x.cast("long") + F.lit(TWO_31), F.lit(TWO_32)) - F.lit(TWO_31)
 
 
 def as_int(x: Column) -> Column:
@@ -56,18 +58,31 @@ def java_string_hash(s: Column) -> Column:
 
 
 def utf8_signed_hash(s: Column) -> Column:
-    """Fold a string's UTF-8 bytes, each read as a signed byte, ``31 * s + b`` from 0."""
+    """Fold a string's UTF-8 bytes, each read as a signed byte, ``31 * s + b`` from 0.
+
+    An ASCII string's bytes are its UTF-16 units, so its hash is Java's string
+    hash. Any other string hashes its bytes decoded as ISO-8859-1 (one char per
+    unsigned byte), minus 256 times the fold of a 0/1 mark on the bytes of 0x80
+    and above. The mark's fold is the fold of a 1/2 mask minus that of an
+    all-ones mask, since ``translate`` cannot produce U+0000.
+    """
     latin = F.decode(F.encode(s, "UTF-8"), "ISO-8859-1")
-    high_mask = F.regexp_replace(
-        F.regexp_replace(latin, "[\\x00-\\x7F]", "\u0000"), "[\\x80-\\xFF]", "\u0001"
-    )
-    unsigned = java_string_hash(latin)
-    correction = java_string_hash(high_mask)
-    return F.when(s.isNull(), F.lit(0).cast("long")).otherwise(
-        wrap32(unsigned - F.lit(256) * correction)
+    one_two = F.translate(latin, _ASCII + _HIGH, "\u0001" * 128 + "\u0002" * 128)
+    ones = F.translate(latin, _ASCII + _HIGH, "\u0001" * 256)
+    high_marks = java_string_hash(one_two) - java_string_hash(ones)
+    non_ascii = wrap32(java_string_hash(latin) - F.lit(256) * high_marks)
+    return (
+        F.when(s.isNull(), F.lit(0).cast("long"))
+        .when(F.octet_length(s) == F.length(s), java_string_hash(s))
+        .otherwise(non_ascii)
     )
 
 
+# The 128 ASCII characters and the 128 characters U+0080..U+00FF, in code order.
+_ASCII = "".join(chr(i) for i in range(0x80))
+_HIGH = "".join(chr(i) for i in range(0x80, 0x100))
+
+
 def long_hash(x: Column) -> Column:
     """``Long.hashCode``: low 32 bits XOR the high 32 bits; null hashes to 0."""
     folded = x.bitwiseXOR(F.shiftrightunsigned(x, 32))

@@ -126,8 +126,13 @@ def secondary_sort(
     if fast:
         rest = s_leaves[len(g_leaves):]
         part = ([F.col(SHARD)] if shard is not None else []) + [leaf.expr for leaf in g_leaves]
-        window = Window.partitionBy(*part).orderBy(*(sort_orders(rest) or [F.lit(1)]))
-        return sorted_rows.withColumn(counter, F.row_number().over(window).cast(counter_type))
+        if rest:
+            window = Window.partitionBy(*part).orderBy(*sort_orders(rest))
+            return sorted_rows.withColumn(counter, F.row_number().over(window).cast(counter_type))
+        # Rows of a group tie under S: count them as they flow, which needs no
+        # ordering beyond the group's own and so no second sort.
+        running = Window.partitionBy(*part).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return sorted_rows.withColumn(counter, F.count(F.lit(1)).over(running).cast(counter_type))
     if not g_leaves:
         place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
         return sorted_rows.withColumn(counter, (place + F.lit(1)).cast(counter_type))
@@ -153,11 +158,13 @@ def number_local_runs(
     """
     key_names = [f"_rk{i}" for i in range(len(run_key))]
     keyed = sorted_rows.select("*", *[c.alias(n) for c, n in zip(run_key, key_names)])
-    out_fields = list(sorted_rows.schema.fields) + [T.StructField(counter, T.LongType(), False)]
+    replaced = {counter, run_col}
+    out_fields = [f for f in sorted_rows.schema.fields if f.name not in replaced]
+    out_fields.append(T.StructField(counter, T.LongType(), False))
     if run_col:
         out_fields.append(T.StructField(run_col, T.LongType(), False))
     out_schema = T.StructType(out_fields)
-    keep = sorted_rows.columns
+    keep = [f.name for f in sorted_rows.schema.fields if f.name not in replaced]
 
     def run(batches):
         import numpy as np
@@ -389,7 +396,7 @@ def reduce_sorted_groups(
         state = None
         out_rows: list = []
         for batch in batches:
-            pdf = batch.to_pandas()
+            pdf = batch
             if pdf.empty:
                 continue
             keys = list(zip(*[pdf[c] for c in g_names])) if g_names else [()] * len(pdf)
