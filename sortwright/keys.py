@@ -123,6 +123,7 @@ class Leaf:
     ascending: bool = True
     nulls_first: bool | None = None
     path: str = ""
+    computed: bool = False
 
     def sort_order(self) -> Column:
         nulls_first = self.nulls_first
@@ -216,7 +217,7 @@ def resolve(
     for item in items:
         if isinstance(item, tuple):
             col, ascending = item
-            leaves.append(Leaf(col, ascending, None, str(col)))
+            leaves.append(Leaf(col, ascending, None, str(col), computed=True))
             continue
         if item.name in seen:
             raise KeySpecError(f"field {item.name!r} is listed twice in the {role} key")
@@ -237,14 +238,15 @@ def _leaves(col: Column, t: AvroType, ascending: bool, spec: KeySpec, path: str,
     if k in ("boolean", "int", "long", "float", "double", "string", "bytes", "fixed", "null"):
         return [Leaf(col, ascending, None, path)]
     if k == "enum":
-        return [Leaf(_enum_position(col, t.symbols), ascending, None, path)]
+        return [Leaf(_enum_position(col, t.symbols), ascending, None, path, computed=True)]
     if k == "record":
         out: list[Leaf] = []
         for f, fasc in _record_fields(spec, t, False):
             out += _leaves(col.getField(f.name), f.type, ascending == fasc, spec, f"{path}.{f.name}", role)
         return out
     if k == "array":
-        return [Leaf(_array_key(col, t.items, spec, path, role), ascending, None, path)]
+        key = _array_key(col, t.items, spec, path, role)
+        return [Leaf(key, ascending, None, path, computed=key is not col)]
     if k == "union":
         null_at = t.null_index
         others = t.non_null_branches()
@@ -255,9 +257,9 @@ def _leaves(col: Column, t: AvroType, ascending: bool, spec: KeySpec, path: str,
             if len(inner_leaves) == 1 and inner.kind != "record":
                 leaf = inner_leaves[0]
                 nulls_first = null_first_ascending if ascending else not null_first_ascending
-                return [Leaf(leaf.expr, leaf.ascending, nulls_first, path)]
+                return [Leaf(leaf.expr, leaf.ascending, nulls_first, path, leaf.computed)]
             branch = F.when(col.isNull(), F.lit(null_at)).otherwise(F.lit(idx))
-            return [Leaf(branch, ascending, None, f"{path}#branch")] + inner_leaves
+            return [Leaf(branch, ascending, None, f"{path}#branch", True)] + inner_leaves
         kinds = {b.kind for _, b in others}
         if kinds in ({"int", "long"}, {"float", "double"}):
             raise KeySpecError(
@@ -269,7 +271,7 @@ def _leaves(col: Column, t: AvroType, ascending: bool, spec: KeySpec, path: str,
             cond = col.isNotNull() & col.getField(f"member{j}").isNotNull()
             cases = F.when(cond, F.lit(idx)) if cases is None else cases.when(cond, F.lit(idx))
         branch = cases.otherwise(F.lit(null_at if null_at is not None else -1))
-        out = [Leaf(branch, ascending, None, f"{path}#branch")]
+        out = [Leaf(branch, ascending, None, f"{path}#branch", True)]
         for j, (_, b) in enumerate(others):
             out += _leaves(col.getField(f"member{j}"), b, ascending, spec, f"{path}.member{j}", role)
         return out
@@ -391,3 +393,34 @@ def record_from_struct(st: T.StructType, name: str = "Record") -> AvroType:
         return AvroType("long")
 
     return conv(st, name)
+
+
+def materialize(df, *leaf_lists: Sequence[Leaf], prefix: str = "_key"):
+    """Compute each computed leaf once per row as a hidden column.
+
+    Spark's sort evaluates sort expressions inside every comparison, so a
+    derived key (an encoding, an enum position, an array transform) is worth
+    computing once before the shuffle. Leaves with the same path share one
+    column. Returns the widened DataFrame, the rewritten leaf lists and the
+    hidden column names.
+    """
+    from dataclasses import replace
+
+    names: dict[str, str] = {}
+    cols = []
+    out_lists = []
+    for leaves in leaf_lists:
+        out = []
+        for leaf in leaves:
+            if not leaf.computed:
+                out.append(leaf)
+                continue
+            name = names.get(leaf.path)
+            if name is None:
+                name = f"{prefix}{len(names)}"
+                names[leaf.path] = name
+                cols.append(leaf.expr.alias(name))
+            out.append(replace(leaf, expr=F.col(name), computed=False))
+        out_lists.append(out)
+    widened = df.select("*", *cols) if cols else df
+    return widened, out_lists, list(names.values())

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sortwright.keys import Leaf, as_spec, resolve
+from sortwright.keys import Leaf, as_spec, materialize, resolve
 from sortwright.operators.sorting import (
     RANGE_ID,
     RANGE_POS,
@@ -112,7 +112,13 @@ def secondary_sort(
     s_leaves = resolve(sort, record, "sort")
     g_leaves = resolve(group, record, "group")
     p_leaves = resolve(partition, record, "partition")
+    df, (s_leaves, g_leaves), hidden = materialize(df, s_leaves, g_leaves)
     placed = place_in_shards(df, record, partition, num_shards, shard)
+    return _number_sorted(placed, s_leaves, g_leaves, p_leaves, shard is not None, counter, counter_type).drop(*hidden)
+
+
+def _number_sorted(placed, s_leaves, g_leaves, p_leaves, by_shard_column, counter, counter_type):
+    shard = F.col(SHARD) if by_shard_column else None
     shard_order = [F.col(SHARD).asc()] if shard is not None else []
     orders = shard_order + sort_orders(s_leaves)
     sorted_rows = placed.sortWithinPartitions(*orders)
@@ -378,9 +384,10 @@ def reduce_sorted_groups(
     """
     g_leaves = resolve(group, record, "group")
     s_leaves = resolve(sort, record, "sort")
+    df_keys, (s_leaves,), _ = materialize(df, s_leaves, prefix="_sort")
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     g_cols = [leaf.expr.alias(f"_g{i}") for i, leaf in enumerate(g_leaves)]
-    keyed = df.select("*", *g_cols)
+    keyed = df_keys.select("*", *g_cols)
     g_names = [f"_g{i}" for i in range(len(g_leaves))]
     if g_names:
         keyed = keyed.repartition(n, *g_names)

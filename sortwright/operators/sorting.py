@@ -7,10 +7,11 @@ its share. A unique tie-break taken at the input (its position) is appended to
 the range key, so even a key shared by a third of all rows spreads over many
 ranges; such rows are identical under the key, so the order is unchanged.
 
-Global 1-based positions come from per-range counts: the ranged data is
-checkpointed (its sampled boundaries are then fixed), each range is counted,
-and a row's position is its range's offset plus its place inside the range.
-Only one count per range reaches the driver.
+Global 1-based positions come from per-range counts: each row's range and
+place in it are written into a table under the shared folder (fixing the
+sampled boundaries and cutting lineage), each range is counted, and a row's
+position is its range's offset plus its place inside the range. Only one count
+per range reaches the driver.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortwright.keys import Leaf, resolve
+from sortwright.keys import Leaf, materialize, resolve
 from sortwright.schema import AvroType
-from sortwright.session import checkpoint
+from sortwright.session import written_table
 
 TIEBREAK = "_input_pos"
 RANGE_ID = "_range_id"
@@ -62,8 +63,9 @@ def ranged(
     """Range-partition and sort ``df`` by ``orders`` (plus a unique tie-break).
 
     The result carries ``_range_id`` and ``_range_pos`` (0-based place inside
-    the range) and is checkpointed, so later passes see fixed ranges. ``then``
-    may add columns computed in the same pass over each sorted range.
+    the range) and is materialised as a table, so later passes see fixed ranges;
+    the columns carry the order, row placement does not. ``then`` may add
+    columns computed in the same pass over each sorted range.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -81,7 +83,7 @@ def ranged(
     )
     if then is not None:
         out = then(out)
-    return checkpoint(out)
+    return written_table(out, "ranges")
 
 
 def range_offsets(ranged_df: DataFrame) -> list[int]:
@@ -118,7 +120,8 @@ def with_global_position(
 
 def total_sort(df: DataFrame, record: AvroType, spec, pos_col: str = "pos", num_ranges: int | None = None) -> DataFrame:
     """Sort all rows by ``spec`` into one total order with 1-based positions."""
-    return with_global_position(df, sort_orders(resolve(spec, record, "sort")), pos_col, num_ranges)
+    widened, (leaves,), hidden = materialize(df, resolve(spec, record, "sort"))
+    return with_global_position(widened, sort_orders(leaves), pos_col, num_ranges).drop(*hidden)
 
 
 def range_partitions(
@@ -130,7 +133,7 @@ def range_partitions(
     ``range_id`` (dense, in key order), ``n_rows`` and the least and greatest key
     as structs ``first`` and ``last``.
     """
-    leaves = resolve(spec, record, "sort")
+    df, (leaves,), _ = materialize(df, resolve(spec, record, "sort"))
     orders = sort_orders(leaves)
     key = F.struct(*[leaf.expr.alias(f"k{i}") for i, leaf in enumerate(leaves)])
     parts = df.repartitionByRange(num_ranges, *orders).withColumn(RANGE_ID, F.spark_partition_id())

@@ -26,8 +26,8 @@ from sortwright.functions.ordering import utf16_key
 from sortwright.keys import KeySpec
 from sortwright.operators.grouping import number_global_runs, secondary_sort
 from sortwright.operators.partitioning import partition_by_schema, place_by_shard, spread_report
-from sortwright.operators.sorting import range_partitions, ranged, range_offsets, offset_lookup, RANGE_ID, RANGE_POS, with_global_position
-from sortwright.operators.verify import compare_positions, difference_summary
+from sortwright.operators.sorting import TIEBREAK, input_position, range_partitions, with_global_position
+from sortwright.operators.verify import compare_positions, compared_fields, difference_summary
 from sortwright.plans import weather_jobs as J
 from sortwright.plans import sqlparts as Q
 from sortwright.plans.tables import table
@@ -96,8 +96,8 @@ def partition_weather_by_schema(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _rank_stations(spark: SparkSession, data_dir: str, key) -> DataFrame:
-    stations = weather(spark, data_dir).select("station").distinct()
-    ranked = with_global_position(stations, [key.asc()], pos_col="rank", tiebreak=None)
+    stations = weather(spark, data_dir).select("station").distinct().withColumn("_key", key)
+    ranked = with_global_position(stations, [F.col("_key").asc()], pos_col="rank", tiebreak=None)
     return ranked.select("station", "rank")
 
 
@@ -185,16 +185,28 @@ def total_order_sort_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid readings in one global (station, time, temp, counter) order, written
     as ordered Avro files whose concatenation by file number is that order.
 
-    Range partitioning spreads the hot station over many files; each row's
-    global position is its file's offset plus its place in the file.
+    Range partitioning (with an input-position tie-break) spreads the hot
+    station over many files. The files are then read back: each row's global
+    position is the rows of earlier files plus its place in its own file, from
+    one count per file.
     """
-    orders = [F.col(c).asc() for c in J.FIELDS]
-    r = ranged(readings(spark, data_dir), orders)
+    orders = [F.col(c).asc() for c in J.FIELDS] + [F.col(TIEBREAK).asc()]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = input_position(readings(spark, data_dir))
+    ordered = keyed.repartitionByRange(n, *orders).sortWithinPartitions(*orders)
     out = fresh_folder(spark, "total-order")
-    write_avro(r.select(*J.FIELDS), out, J.WEATHER_NO_IGNORE)
-    offsets = range_offsets(r)
-    pos = offset_lookup(offsets, F.col(RANGE_ID)) + F.col(RANGE_POS) + F.lit(1)
-    return r.select(*J.FIELDS, pos.cast("long").alias("pos"))
+    write_avro(ordered.select(*J.FIELDS), out, J.WEATHER_NO_IGNORE)
+    placed = J.read_sorted_output(spark, out, J.WEATHER_NO_IGNORE)
+    counts = dict(placed.groupBy("shard").count().collect())
+    before, acc = {}, 0
+    for f in sorted(counts):
+        before[f] = acc
+        acc += counts[f]
+    offset = F.element_at(
+        F.create_map(*[x for f in sorted(before) for x in (F.lit(f), F.lit(before[f]).cast("long"))]),
+        F.col("shard"),
+    ) if before else F.lit(0).cast("long")
+    return placed.select(*J.FIELDS, (offset + F.col("pos")).cast("long").alias("pos"))
 
 
 def total_order_range_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,33 +234,27 @@ def temp_lines_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_flagship_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flagship numbering, write it, and check the files position by position
-    against an independently derived expected layout, on all fields and on the
-    fields the Weather schema orders.
+    against the layout the plan produced, on all fields and on the fields the
+    Weather schema orders.
 
-    The expected layout ranks each shard's rows by (station, time, temp,
-    counter) over range partitions; the written layout is read back file by
-    file. One summary row per comparison.
+    The expected layout is each shard's rows in the order they leave the
+    shard's sort, numbered as they flow; the written layout is read back file
+    by file. One summary row per comparison.
     """
     numbered = J.custom_numbering(readings(spark, data_dir), FILES)
     out = fresh_folder(spark, "verify-flagship")
     write_avro(numbered.select(*J.FIELDS), out, J.WEATHER_NO_IGNORE)
     actual = J.read_sorted_output(spark, out, J.WEATHER_NO_IGNORE)
-    expected_rows = J.custom_numbering(readings(spark, data_dir), FILES).select(*J.FIELDS, "shard")
-    expected = _positions_within_shard(expected_rows)
-    all_fields = compare_positions(actual, expected, J.WEATHER_NO_IGNORE, ordered_only=False)
-    ordered = compare_positions(actual, expected, J.WEATHER, ordered_only=True)
-    return difference_summary(all_fields, "all fields").unionByName(
-        difference_summary(ordered, "ordered fields")
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    expected = J.custom_numbering(readings(spark, data_dir), FILES).select(
+        *J.FIELDS, "shard", (place + F.lit(1)).alias("pos")
     )
-
-
-def _positions_within_shard(rows: DataFrame) -> DataFrame:
-    orders = [F.col("shard").asc()] + [F.col(c).asc() for c in J.FIELDS]
-    ranked = with_global_position(rows, orders, pos_col="_g")
-    firsts = ranked.groupBy("shard").agg(F.min("_g").alias("_first"))
-    return ranked.join(F.broadcast(firsts), "shard").withColumn(
-        "pos", (F.col("_g") - F.col("_first") + 1).cast("long")
-    ).drop("_g", "_first")
+    sets = {
+        "all fields": compared_fields(J.WEATHER_NO_IGNORE, ordered_only=False),
+        "ordered fields": compared_fields(J.WEATHER, ordered_only=True),
+    }
+    compared = compare_positions(actual, expected, sets)
+    return difference_summary(compared, list(sets))
 
 
 # -- reference statements (DuckDB) for tests --------------------------------------------

@@ -49,3 +49,16 @@ def checkpoint(df):
     """Materialise ``df`` reliably under the shared folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written_table(df, name: str = "table"):
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
+
+    This cuts lineage like a checkpoint, but the columnar write and read are
+    far cheaper than serialising rows, and the result survives executor loss.
+    Row order and partitioning are not kept, so carry any order in columns.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
