@@ -396,12 +396,13 @@ def record_from_struct(st: T.StructType, name: str = "Record") -> AvroType:
 
 
 def materialize(df, *leaf_lists: Sequence[Leaf], prefix: str = "_key"):
-    """Compute each computed leaf once per row as a hidden column.
+    """Compute each computed or nested leaf once per row as a hidden column.
 
     Spark's sort evaluates sort expressions inside every comparison, so a
     derived key (an encoding, an enum position, an array transform) is worth
-    computing once before the shuffle. Leaves with the same path share one
-    column. Returns the widened DataFrame, the rewritten leaf lists and the
+    computing once before the shuffle; nested fields become plain columns too,
+    so that sorts and windows name the same attribute. Leaves with the same
+    path share one column. Returns the widened DataFrame, the rewritten leaf lists and the
     hidden column names.
     """
     from dataclasses import replace
@@ -412,7 +413,7 @@ def materialize(df, *leaf_lists: Sequence[Leaf], prefix: str = "_key"):
     for leaves in leaf_lists:
         out = []
         for leaf in leaves:
-            if not leaf.computed:
+            if not leaf.computed and "." not in leaf.path:
                 out.append(leaf)
                 continue
             name = names.get(leaf.path)
@@ -424,3 +425,30 @@ def materialize(df, *leaf_lists: Sequence[Leaf], prefix: str = "_key"):
         out_lists.append(out)
     widened = df.select("*", *cols) if cols else df
     return widened, out_lists, list(names.values())
+
+
+def ascending_form(df, leaf: Leaf) -> Leaf | None:
+    """An ascending leaf whose order equals ``leaf``'s descending order, or None.
+
+    Integers use ``~x`` and booleans ``not x``; strings and bytes complement the
+    hex digits of their bytes and append a terminator, so a longer value with
+    the same prefix still comes first. Nulls keep their place at the end.
+    Other types (floats, structs, arrays) return None.
+    """
+    if leaf.ascending or leaf.nulls_first:
+        return None
+    dt = df.select(leaf.expr.alias("k")).schema["k"].dataType
+    x = leaf.expr
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        inv = F.bitwise_not(x)
+    elif isinstance(dt, T.BooleanType):
+        inv = ~x
+    elif isinstance(dt, (T.StringType, T.BinaryType)):
+        raw = F.encode(x, "UTF-8") if isinstance(dt, T.StringType) else x
+        inv = F.concat(F.translate(F.hex(raw), _HEX, _HEX_FLIPPED), F.lit("G"))
+    else:
+        return None
+    # A struct is never null, so the window's nulls-first ordering and this
+    # leaf's nulls-last place for null values agree.
+    flipped = F.struct(x.isNull().alias("n"), inv.alias("v"))
+    return Leaf(flipped, True, None, f"{leaf.path}#desc", True)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sortwright.keys import Leaf, as_spec, materialize, resolve
+from sortwright.keys import Leaf, as_spec, ascending_form, materialize, resolve
 from sortwright.operators.sorting import (
     RANGE_ID,
     RANGE_POS,
@@ -112,11 +112,29 @@ def secondary_sort(
     s_leaves = resolve(sort, record, "sort")
     g_leaves = resolve(group, record, "group")
     p_leaves = resolve(partition, record, "partition")
+    s_leaves, g_leaves = _ascending_group_prefix(df, s_leaves, g_leaves)
     df, (s_leaves, g_leaves), hidden = materialize(df, s_leaves, g_leaves)
     placed = place_in_shards(df, record, partition, num_shards, shard)
     return _number_sorted(placed, s_leaves, g_leaves, p_leaves, shard is not None, counter, counter_type).drop(*hidden)
 
 
+def _ascending_group_prefix(df, s_leaves, g_leaves):
+    """Rewrite descending sort leaves that also lead the group key as ascending
+    equivalents, so a window over G can reuse the one sort of S."""
+    if not g_leaves or not _is_prefix(g_leaves, s_leaves):
+        return s_leaves, g_leaves
+    s_out, g_out = list(s_leaves), list(g_leaves)
+    for i in range(len(g_leaves)):
+        if s_leaves[i].ascending:
+            continue
+        flipped = ascending_form(df, s_leaves[i])
+        if flipped is None:
+            return s_leaves, g_leaves
+        s_out[i] = flipped
+        g_out[i] = flipped
+    return s_out, g_out
+
+
 def _number_sorted(placed, s_leaves, g_leaves, p_leaves, by_shard_column, counter, counter_type):
     shard = F.col(SHARD) if by_shard_column else None
     shard_order = [F.col(SHARD).asc()] if shard is not None else []
@@ -126,7 +144,7 @@ def _number_sorted(placed, s_leaves, g_leaves, p_leaves, by_shard_column, counte
     fast = (
         g_leaves
         and _is_prefix(g_leaves, s_leaves)
-        and all(leaf.ascending and leaf.nulls_first in (None, True) for leaf in s_leaves[: len(g_leaves)])
+        and all(leaf.ascending for leaf in s_leaves[: len(g_leaves)])
         and (shard is not None or (p_leaves and set(_paths(p_leaves)) <= g_paths))
     )
     if fast:
