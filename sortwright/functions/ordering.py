@@ -18,11 +18,6 @@ def utf16_key(s: Column) -> Column:
     return F.encode(s, "UTF-16BE")
 
 
-def utf8_key(s: Column) -> Column:
-    """Spark's default string order: unsigned UTF-8 bytes, i.e. code point order."""
-    return s
-
-
 def enum_position(value: Column, symbols: Sequence[str]) -> Column:
     """1-based position of an enum symbol in its declaration; 0 for non-symbols."""
     return F.array_position(F.array(*[F.lit(x) for x in symbols]), value)

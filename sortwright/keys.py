@@ -228,7 +228,9 @@ def resolve(
 
 
 def _enum_position(col: Column, symbols: Sequence[str]) -> Column:
-    return F.array_position(F.array(*[F.lit(s) for s in symbols]), col)
+    from sortwright.functions.ordering import enum_position
+
+    return enum_position(col, symbols)
 
 
 def _leaves(col: Column, t: AvroType, ascending: bool, spec: KeySpec, path: str, role: str) -> list[Leaf]:

@@ -20,14 +20,13 @@ in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sortwright.keys import Leaf, as_spec, ascending_form, materialize, resolve
+from sortwright.keys import Leaf, ascending_form, materialize, resolve
 from sortwright.operators.sorting import (
     RANGE_ID,
     RANGE_POS,
@@ -44,17 +43,6 @@ SHARD = "shard"
 COPIES_PER_SLICE = 1 << 20
 
 
-@dataclass(frozen=True)
-class Partitioner:
-    """How rows reach shards: a shard-number column, or Spark's hash of P."""
-
-    shard: Column | None = None
-
-    @staticmethod
-    def by_column(shard: Column) -> "Partitioner":
-        return Partitioner(shard)
-
-
 def _paths(leaves: Sequence[Leaf]) -> list[str]:
     return [leaf.path for leaf in leaves]
 
@@ -490,7 +478,3 @@ def _same_key(a: tuple, b: tuple) -> bool:
         if x != y:
             return False
     return True
-
-
-def as_group_spec(spec):
-    return as_spec(spec)

@@ -32,6 +32,7 @@ from sortwright.functions.ordering import utf16_key
 from sortwright.keys import KeySpec
 from sortwright.operators.conform import conform, quarantine
 from sortwright.operators.grouping import SHARD, secondary_sort
+from sortwright.operators.verify import file_order_pieces, file_order_report
 from sortwright.sources.avro import read_avro, shard_of_file, write_sorted_avro
 from sortwright.sources.positions import with_file_positions
 
@@ -160,20 +161,20 @@ def legacy_custom_sort_job(
     return _run(spark, legacy_path, output_path, custom_numbering, WEATHER_NO_IGNORE, WEATHER_NO_IGNORE, n)
 
 
-def layout_report(written: DataFrame) -> DataFrame:
+def layout_report(spark: SparkSession, output_path: str, record: S.AvroType = WEATHER_NO_IGNORE) -> DataFrame:
     """Per written file: rows, distinct stations and whether rows ascend by
-    (station, time, temp). ``written`` is a job's read-back with shard and pos.
+    (station, time, temp), read back file by file.
+
+    Order is checked split by split in the scan itself (see
+    ``file_order_pieces``), so no row is shuffled; stations are counted with
+    partial aggregation.
     """
-    key = F.struct("station", "time", "temp")
-    cur = written.select(SHARD, "pos", key.alias("k"), "station")
-    prev = written.select(SHARD, (F.col("pos") + 1).alias("pos"), key.alias("prev_k"))
-    steps = cur.join(prev, [SHARD, "pos"], "left")
-    descending = F.when(F.col("prev_k").isNotNull() & (F.col("k") < F.col("prev_k")), 1).otherwise(0)
-    per_station = steps.groupBy(SHARD, "station").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(descending).alias("bad")
+    scan = read_avro(spark, output_path, reader_schema=record)
+    pieces = file_order_pieces(scan, ["station", "time", "temp"])
+    order = file_order_report(pieces)
+    stations = scan.select(F.col("_metadata.file_path").alias("file"), "station").groupBy("file").agg(
+        F.countDistinct("station").cast("long").alias("n_stations")
     )
-    return per_station.groupBy(SHARD).agg(
-        F.sum("n").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).cast("long").alias("n_stations"),
-        (F.sum("bad") == 0).alias("sorted"),
+    return order.join(stations, "file").select(
+        shard_of_file(F.col("file")).alias(SHARD), "n_rows", "n_stations", "sorted"
     )

@@ -1,7 +1,7 @@
 """Where jobs keep intermediate and output data.
 
-Jobs cut lineage with ``DataFrame.checkpoint()`` and write their own outputs
-under the shared folder that the cluster names in ``spark.checkpoint.dir``. The
+Jobs cut lineage by writing tables, and write their own outputs, under the
+shared folder that the cluster names in ``spark.checkpoint.dir``. The
 library never invents a machine-local folder: if the setting is missing it
 raises, and callers (such as tests) set it themselves.
 """
@@ -29,28 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext's checkpoint folder at ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = shared_folder(spark)
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
-
-
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/sortwright/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df):
-    """Materialise ``df`` reliably under the shared folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def written_table(df, name: str = "table"):
     """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
 

@@ -147,3 +147,23 @@ def test_finished_output_is_not_rewritten(spark, scratch):
 def test_unknown_reader_field_is_reported(spark, scratch):
     with pytest.raises((AnalysisException, Exception)):
         read_avro(spark, scratch + "/nothing-here").collect()
+
+
+def test_file_order_check_finds_descents_inside_and_between_splits(spark, scratch):
+    from sortwright.operators.verify import file_order_pieces, file_order_report
+
+    # Made-up readings: one sorted file and one with a single out-of-order row.
+    good = [("A", t, 1) for t in range(3000)]
+    bad = [("A", t, 1) for t in range(3000)]
+    bad[2500] = ("A", 5, 1)
+    schema = "station string, time bigint, temp int"
+    spark.createDataFrame(good, schema).coalesce(1).write.parquet(f"{scratch}/good")
+    spark.createDataFrame(bad, schema).coalesce(1).write.parquet(f"{scratch}/bad")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for name, expect in (("good", True), ("bad", False)):
+            scan = spark.read.parquet(f"{scratch}/{name}")
+            report = file_order_report(file_order_pieces(scan, ["station", "time", "temp"])).collect()
+            assert [(r.n_rows, r.sorted) for r in report] == [(3000, expect)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
