@@ -157,12 +157,14 @@ def test_file_order_check_finds_descents_inside_and_between_splits(spark, scratc
     bad = [("A", t, 1) for t in range(3000)]
     bad[2500] = ("A", 5, 1)
     schema = "station string, time bigint, temp int"
-    spark.createDataFrame(good, schema).coalesce(1).write.parquet(f"{scratch}/good")
-    spark.createDataFrame(bad, schema).coalesce(1).write.parquet(f"{scratch}/bad")
+    # CSV splits by bytes, so each file spans several splits here.
+    spark.createDataFrame(good, schema).coalesce(1).write.csv(f"{scratch}/good")
+    spark.createDataFrame(bad, schema).coalesce(1).write.csv(f"{scratch}/bad")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         for name, expect in (("good", True), ("bad", False)):
-            scan = spark.read.parquet(f"{scratch}/{name}")
+            scan = spark.read.schema(schema).csv(f"{scratch}/{name}")
+            assert scan.rdd.getNumPartitions() > 3
             report = file_order_report(file_order_pieces(scan, ["station", "time", "temp"])).collect()
             assert [(r.n_rows, r.sorted) for r in report] == [(3000, expect)]
     finally:
