@@ -40,6 +40,13 @@ def data_dir() -> str:
     return os.path.join(_data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request) -> str:
+    """Each table folder the property checks run on: a regular one and one with
+    nulls, repeated rows and repeated keys."""
+    return os.path.join(_data_root(), request.param)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(_data_root(), "sf0.001")

@@ -43,29 +43,29 @@ def _positions_ok(rows, key):
     assert keys == sorted(keys)
 
 
-def test_mixed_direction_sort(spark, data_dir):
-    rows = rec.sort_foo_mixed_direction(spark, data_dir).collect()
+def test_mixed_direction_sort(spark, table_dir):
+    rows = rec.sort_foo_mixed_direction(spark, table_dir).collect()
     _positions_ok(rows, lambda r: (r.foo2.encode(), -r.foo1))
 
 
-def test_nested_spec_sort(spark, data_dir):
-    rows = rec.sort_foo_nested_spec(spark, data_dir).collect()
+def test_nested_spec_sort(spark, table_dir):
+    rows = rec.sort_foo_nested_spec(spark, table_dir).collect()
     _positions_ok(rows, lambda r: (r.foo2.encode(), r.foo1, r.foo3.bar2))
 
 
-def test_unspecified_nested_sort(spark, data_dir):
-    rows = rec.sort_foo_unspecified_nested(spark, data_dir).collect()
+def test_unspecified_nested_sort(spark, table_dir):
+    rows = rec.sort_foo_unspecified_nested(spark, table_dir).collect()
     _positions_ok(rows, lambda r: r.foo1)
 
 
-def test_descending_parent_sort(spark, data_dir):
-    rows = rec.sort_foo_descending_parent(spark, data_dir).collect()
+def test_descending_parent_sort(spark, table_dir):
+    rows = rec.sort_foo_descending_parent(spark, table_dir).collect()
     _positions_ok(rows, lambda r: (r.foo3.bar2, r.foo1))
 
 
-def test_secondary_sort_groups_number_by_bar1(spark, data_dir):
+def test_secondary_sort_groups_number_by_bar1(spark, table_dir):
     groups = defaultdict(list)
-    for r in rec.secondary_sort_foo_nested(spark, data_dir).collect():
+    for r in rec.secondary_sort_foo_nested(spark, table_dir).collect():
         groups[(r.foo2, r.foo1)].append((r.counter, r.foo3.bar1))
     for members in groups.values():
         members.sort()
@@ -73,9 +73,9 @@ def test_secondary_sort_groups_number_by_bar1(spark, data_dir):
         assert [b for _, b in members] == sorted(b for _, b in members)
 
 
-def test_runs_per_shard_number_each_shard_time(spark, data_dir):
+def test_runs_per_shard_number_each_shard_time(spark, table_dir):
     groups = defaultdict(list)
-    for r in wq.number_runs_per_shard(spark, data_dir).collect():
+    for r in wq.number_runs_per_shard(spark, table_dir).collect():
         assert r.shard == abs(_fold(_utf8_hash(r.station))) % 10
         groups[(r.shard, r.time)].append((r.counter, r.temp))
     for members in groups.values():
@@ -84,23 +84,23 @@ def test_runs_per_shard_number_each_shard_time(spark, data_dir):
         assert [t for _, t in members] == sorted(t for _, t in members)
 
 
-def test_natural_key_shards_match_java_string_hash(spark, data_dir):
-    for r in wq.station_natural_key_shard(spark, data_dir).collect():
+def test_natural_key_shards_match_java_string_hash(spark, table_dir):
+    for r in wq.station_natural_key_shard(spark, table_dir).collect():
         j = _java_hash(_utf16_units(r.station))
         w = (j * 127) & 0xFFFFFFFF
         w = w - (1 << 32) if w >= 1 << 31 else w
         assert (r.j, r.shard) == (j, abs(w) % 10)
 
 
-def test_utf16_station_order(spark, data_dir):
-    rows = wq.station_order_utf16(spark, data_dir).collect()
+def test_utf16_station_order(spark, table_dir):
+    rows = wq.station_order_utf16(spark, table_dir).collect()
     _positions_ok([type("R", (), {"pos": r.rank, "s": r.station}) for r in rows], lambda r: r.s.encode("utf-16-be"))
 
 
-def test_observation_record_hash(spark, data_dir):
+def test_observation_record_hash(spark, table_dir):
     symbols = ["CLEAR", "FEW", "SCATTERED", "BROKEN", "OVERCAST", "OBSCURED"]
-    src = {r.obs_id: r for r in obs.valid_observations(spark, data_dir).collect()}
-    for r in obs.observation_record_hash_shard(spark, data_dir).collect():
+    src = {r.obs_id: r for r in obs.valid_observations(spark, table_dir).collect()}
+    for r in obs.observation_record_hash_shard(spark, table_dir).collect():
         o = src[r.obs_id]
         pressure = o.pressure
         bits = 0x7FC00000 if math.isnan(pressure) else struct.unpack(">i", struct.pack(">f", pressure))[0]
@@ -109,9 +109,9 @@ def test_observation_record_hash(spark, data_dir):
         assert (r.h, r.shard) == (h, abs(h) % 10)
 
 
-def test_range_partitions_are_balanced_and_disjoint(spark, data_dir):
-    rows = sorted(wq.total_order_range_partitions(spark, data_dir).collect(), key=lambda r: r.range_id)
-    n = wq.readings(spark, data_dir).count()
+def test_range_partitions_are_balanced_and_disjoint(spark, table_dir):
+    rows = sorted(wq.total_order_range_partitions(spark, table_dir).collect(), key=lambda r: r.range_id)
+    n = wq.readings(spark, table_dir).count()
     assert sum(r.n_rows for r in rows) == n and len(rows) <= 64
     assert [r.range_id for r in rows] == list(range(len(rows)))
     keys = []
@@ -126,16 +126,16 @@ def test_range_partitions_are_balanced_and_disjoint(spark, data_dir):
         assert (a.last_station.encode(), a.last_time, a.last_temp) < (b.first_station.encode(), b.first_time, b.first_temp)
 
 
-def test_map_keys_refused_and_payload_accepted(spark, data_dir):
-    out = {r.spec: r for r in obs.reject_map_sort_key(spark, data_dir).collect()}
+def test_map_keys_refused_and_payload_accepted(spark, table_dir):
+    out = {r.spec: r for r in obs.reject_map_sort_key(spark, table_dir).collect()}
     assert not out["attrs"].accepted and "attrs" in out["attrs"].message
     assert not out["station, attrs"].accepted
     payload = out["station, time (attrs as payload)"]
-    assert payload.accepted and payload.n_rows == obs.observations(spark, data_dir).count()
+    assert payload.accepted and payload.n_rows == obs.observations(spark, table_dir).count()
 
 
-def test_key_specs_validated_before_reading(spark, data_dir):
-    out = {(r.source, r.spec): r for r in obs.validate_key_specs(spark, data_dir).collect()}
+def test_key_specs_validated_before_reading(spark, table_dir):
+    out = {(r.source, r.spec): r for r in obs.validate_key_specs(spark, table_dir).collect()}
     refused = {k for k, r in out.items() if not r.accepted}
     assert refused == {
         ("observations", "station, stations"),
@@ -146,4 +146,4 @@ def test_key_specs_validated_before_reading(spark, data_dir):
         ("foo_records", "Foo(foo3), Bar(bar2, bar2)"),
         ("foo_records", "Foo(foo4)"),
     }
-    assert out[("foo_records", "foo2, foo1")].n_rows == rec.foo(spark, data_dir).count()
+    assert out[("foo_records", "foo2, foo1")].n_rows == rec.foo(spark, table_dir).count()
