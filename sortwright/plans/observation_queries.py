@@ -162,6 +162,16 @@ def sort_observations_array_of_records(spark: SparkSession, data_dir: str) -> Da
     return _sorted(observations(spark, data_dir), spec)
 
 
+def sort_observations_layers_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """layers element by element with Layer by (height ascending, cover descending), then obs_id.
+
+    One array key cannot carry two directions, so each element's cover is
+    turned into a value whose ascending order is cover's descending order.
+    """
+    spec = KeySpec.of("layers", "obs_id", types={"Layer": ["height", desc("cover")]})
+    return _sorted(observations(spark, data_dir), spec)
+
+
 def sort_observations_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """report by branch (int, null, string), then value, then obs_id."""
     return _sorted(observations(spark, data_dir), KeySpec.of("report", "obs_id"))
@@ -315,6 +325,11 @@ ARRAY_POSITIONS_SQL = _positions("temps, obs_id", "SELECT * FROM observations")
 LAYER_ARRAY_POSITIONS_SQL = _positions(
     "list_transform(layers, lambda l: l.height), obs_id", "SELECT * FROM observations"
 )
+LAYERS_MIXED_POSITIONS_SQL = _positions(
+    "list_transform(layers, lambda l: {'h': l.height, "
+    "'c': translate(hex(encode(l.cover)), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G'}), obs_id",
+    "SELECT * FROM observations",
+)
 UNION_POSITIONS_SQL = _positions(
     f"{_REPORT_BRANCH}, report.member0, report.member1, obs_id", "SELECT * FROM observations"
 )

@@ -126,6 +126,27 @@ def number_runs_per_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("station", "time", "temp", "shard", "counter")
 
 
+def number_adjacent_runs_per_shard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard by station hash, sort each shard by (station, time, temp) and number
+    rows within each shard's runs of equal temp; ``pos`` is the place in the shard.
+
+    The group key is not a prefix of the sort key, so runs are found between
+    sorted neighbours in one vectorised pass per shard; the result depends on
+    the shard function and count.
+    """
+    numbered = secondary_sort(
+        readings(spark, data_dir),
+        J.WEATHER_NO_IGNORE,
+        ["station"],
+        ["station", "time", "temp"],
+        ["temp"],
+        FILES,
+        shard=J.station_shard(F.col("station"), FILES),
+    )
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return numbered.select("station", "time", "temp", "shard", "counter", (place + F.lit(1)).alias("pos"))
+
+
 def number_with_empty_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty partition and group lists: every row hashes to 1, so shard 1 holds one
     group numbered in (station, time, temp) order.
@@ -301,6 +322,15 @@ SELECT station, time, temp, 1 AS shard, row_number() OVER (ORDER BY station, tim
 FROM ({ACCEPTED})
 """
 
+SHARD_TEMP_RUN_NUMBERING_SQL = f"""
+WITH s AS (SELECT station, time, temp, {Q.station_shard('station', 10)}::INTEGER AS shard FROM ({ACCEPTED})),
+p AS (SELECT *, row_number() OVER (PARTITION BY shard ORDER BY station, time, temp) AS pos FROM s),
+f AS (SELECT *, CASE WHEN temp = lag(temp) OVER (PARTITION BY shard ORDER BY pos) THEN 0 ELSE 1 END AS fresh FROM p),
+g AS (SELECT *, sum(fresh) OVER (PARTITION BY shard ORDER BY pos) AS run FROM f)
+SELECT station, time, temp, shard, row_number() OVER (PARTITION BY shard, run ORDER BY pos)::INTEGER AS counter, pos
+FROM g
+"""
+
 TEMP_RUN_NUMBERING_SQL = f"""
 WITH s AS (SELECT station, time, temp, row_number() OVER (ORDER BY station, time, temp) AS pos FROM ({ACCEPTED})),
 f AS (SELECT *, CASE WHEN temp = lag(temp) OVER (ORDER BY pos) THEN 0 ELSE 1 END AS fresh FROM s),

@@ -19,6 +19,7 @@ CASES = [
     (wq.sort_stations_utf8, wq.STATIONS_BY_UTF8_SQL),
     (wq.number_with_empty_keys, wq.SINGLE_GROUP_NUMBERING_SQL),
     (wq.number_adjacent_runs_weather, wq.TEMP_RUN_NUMBERING_SQL),
+    (wq.number_adjacent_runs_per_shard, wq.SHARD_TEMP_RUN_NUMBERING_SQL),
     (wq.station_running_max_temp, wq.RUNNING_MAX_TEMPS_SQL),
     (wq.reduce_groups_temp_sequence, wq.GROUP_TEMP_SEQUENCES_SQL),
     (wq.total_order_sort_weather, wq.TOTAL_ORDER_SQL),
@@ -44,6 +45,7 @@ CASES = [
     (obs.sort_observations_array, obs.ARRAY_POSITIONS_SQL),
     (obs.sort_observations_array_of_records, obs.LAYER_ARRAY_POSITIONS_SQL),
     (obs.sort_observations_union, obs.UNION_POSITIONS_SQL),
+    (obs.sort_observations_layers_mixed, obs.LAYERS_MIXED_POSITIONS_SQL),
     (obs.sort_observations_nullable, obs.NULLABLE_POSITIONS_SQL),
     (obs.sort_observations_composite_typed, obs.COMPOSITE_TYPED_POSITIONS_SQL),
     (obs.observation_group_numbering, obs.STATION_HOUR_NUMBERING_SQL),
