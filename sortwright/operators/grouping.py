@@ -236,7 +236,7 @@ def _same_as_previous(batch, key_names: Sequence[str], last_key) -> list[bool]:
         else:
             values = col.to_pylist()
             prev_values = [first_prev] + values[:-1]
-            same &= np.array([a == b for a, b in zip(values, prev_values)], dtype=bool)
+            same &= np.array([_same_value(a, b) for a, b in zip(values, prev_values)], dtype=bool)
     if last_key is None:
         same[0] = False
     return same.tolist()
@@ -310,19 +310,21 @@ def number_global_runs(
     crosses range boundaries continues its count through a carry computed from
     one summary row per range.
     """
-    key_struct = F.struct(*[c.alias(f"r{i}") for i, c in enumerate(run_key)])
+    key_names = [f"_runkey{i}" for i in range(len(run_key))]
+    keyed = df.select("*", *[c.alias(n) for c, n in zip(run_key, key_names)])
     r = ranged(
-        df.withColumn("_rk", key_struct),
+        keyed,
         orders,
         num_ranges,
-        then=lambda d: number_local_runs(d, [F.col("_rk")], "_local_counter", "long", RUN),
+        then=lambda d: number_local_runs(d, [F.col(n) for n in key_names], "_local_counter", "long", RUN),
     )
+    key_struct = F.struct(*[F.col(n) for n in key_names])
     summary = (
         r.groupBy(RANGE_ID)
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.min_by("_rk", RANGE_POS).alias("first_key"),
-            F.max_by("_rk", RANGE_POS).alias("last_key"),
+            F.min_by(key_struct, RANGE_POS).alias("first_key"),
+            F.max_by(key_struct, RANGE_POS).alias("last_key"),
             F.max_by("_local_counter", RANGE_POS).alias("last_run_len"),
             F.max(RUN).alias("runs"),
         )
@@ -339,7 +341,7 @@ def number_global_runs(
         if row is None:
             carries.append(0)
             continue
-        carry = prev_tail if (prev_tail and row["first_key"] == prev_key) else 0
+        carry = prev_tail if (prev_tail and _same_value(row["first_key"], prev_key)) else 0
         carries.append(carry)
         acc += row["n"]
         tail = row["last_run_len"] + (carry if row["runs"] == 1 else 0)
@@ -350,7 +352,20 @@ def number_global_runs(
         counter,
         (F.col("_local_counter") + F.when(F.col(RUN) == 1, carry_col).otherwise(F.lit(0))).cast("long"),
     )
-    return out.drop("_rk", RUN, "_local_counter", RANGE_ID, RANGE_POS, TIEBREAK)
+    return out.drop(*key_names, RUN, "_local_counter", RANGE_ID, RANGE_POS, TIEBREAK)
+
+
+def _same_value(a, b) -> bool:
+    """Equality of collected key values where NaN equals NaN, as in grouping."""
+    import math
+
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, (tuple, list)) and isinstance(b, (tuple, list)):
+        return len(a) == len(b) and all(_same_value(x, y) for x, y in zip(a, b))
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_same_value(a[k], b[k]) for k in a)
+    return a == b
 
 
 class GroupReducer:

@@ -137,20 +137,26 @@ def _run(spark, input_path, output_path, numbering, reader, writer, n):
 
 
 def default_sort_job(spark: SparkSession, input_path: str, output_path: str, n: int = DEFAULT_FILES) -> DataFrame:
+    """Partition, sort and group readings on all four fields, number exact copies, write n sorted files."""
     return _run(spark, input_path, output_path, default_numbering, WEATHER_NO_IGNORE, WEATHER_NO_IGNORE, n)
 
 
 def ignores_sort_job(spark: SparkSession, input_path: str, output_path: str, n: int = DEFAULT_FILES) -> DataFrame:
+    """Key readings by the Weather schema's ordered fields (station, time), number each group, write n files."""
     return _run(spark, input_path, output_path, ignores_numbering, WEATHER, WEATHER, n)
 
 
 def custom_sort_job(spark: SparkSession, input_path: str, output_path: str, n: int = DEFAULT_FILES) -> DataFrame:
+    """The flagship: shard by the station's record hash, sort by (station, time, temp),
+    number each (station, time) group by temp, write n sorted files."""
     return _run(spark, input_path, output_path, custom_numbering, WEATHER_NO_IGNORE, WEATHER_NO_IGNORE, n)
 
 
 def composite_key_sort_job(
     spark: SparkSession, input_path: str, output_path: str, n: int = DEFAULT_FILES
 ) -> DataFrame:
+    """Route by the station's natural-key hash, sort by (station, time) in UTF-16 order,
+    number each station's readings by time, write n sorted files."""
     return _run(spark, input_path, output_path, composite_numbering, WEATHER, WEATHER, n)
 
 

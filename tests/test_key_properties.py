@@ -128,3 +128,11 @@ def test_python_comparator_agrees_with_rules():
     order = sorted([[1, 2], [1], [], [0, 9, 9]], key=functools.cmp_to_key(
         lambda a, b: _cmp_layers([(v, "") for v in a], [(v, "") for v in b], True, True, True)))
     assert order == [[], [0, 9, 9], [1], [1, 2]]
+
+
+def test_nan_runs_continue_across_ranges(spark):
+    rows = [(i, float("nan") if 100 <= i < 400 else float(i % 3)) for i in range(500)]
+    df = spark.createDataFrame(rows, "t bigint, x double")
+    out = number_global_runs(df, [F.col("t").asc()], [F.col("x")], num_ranges=6).collect()
+    got = {r.t: r.counter for r in out}
+    assert [got[i] for i in range(100, 400)] == list(range(1, 301))
