@@ -11,7 +11,7 @@ Global 1-based positions come from per-range counts: each row's range and
 place in it are written into a table under the shared folder (fixing the
 sampled boundaries and cutting lineage), each range is counted, and a row's
 position is its range's offset plus its place inside the range. Only one count
-per range reaches the driver.
+per range reaches Spark's driver.
 """
 
 from __future__ import annotations
