@@ -219,3 +219,12 @@ def test_map_keys_are_refused_before_reading(spark):
         resolve(KeySpec.of("stations"), obs)
     with pytest.raises(KeySpecError, match="twice"):
         resolve(KeySpec.of("time", desc("time")), obs)
+
+
+def test_plain_dataframe_schema_works_as_a_record(spark):
+    from sortwright.keys import record_from_struct
+
+    df = spark.createDataFrame([(2, "b", [1]), (1, "b", [2]), (1, "a", [])], "x int, y string, z array<int>")
+    record = record_from_struct(df.schema)
+    out = df.orderBy(*[leaf.sort_order() for leaf in resolve(KeySpec.of("y", desc("x"), "z"), record)])
+    assert [tuple(r) for r in out.collect()] == [(1, "a", []), (2, "b", [1]), (1, "b", [2])]
