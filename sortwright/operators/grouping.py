@@ -398,98 +398,65 @@ def reduce_sorted_groups(
 ) -> DataFrame:
     """Run ``reducer`` once per group of equal G over its rows sorted by S.
 
-    Rows are hash-partitioned by G and sorted by (G, S) inside each partition;
-    a vectorised pass walks the sorted batches, cuts them where G changes and
-    feeds each group's chunks to the reducer, carrying a group across batch
-    boundaries.
+    Rows are hash-partitioned by G and sorted by (G, S) inside each partition.
+    One Arrow pass per partition finds where G changes between neighbours
+    (vectorised; nulls equal nulls, NaN equals NaN), hands each group's
+    consecutive rows to the reducer chunk by chunk as pandas frames, and
+    carries an open group across batch boundaries, so no group is ever
+    collected whole.
     """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     g_leaves = resolve(group, record, "group")
     s_leaves = resolve(sort, record, "sort")
     df_keys, (s_leaves,), _ = materialize(df, s_leaves, prefix="_sort")
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    g_cols = [leaf.expr.alias(f"_g{i}") for i, leaf in enumerate(g_leaves)]
-    keyed = df_keys.select("*", *g_cols)
     g_names = [f"_g{i}" for i in range(len(g_leaves))]
-    if g_names:
-        keyed = keyed.repartition(n, *g_names)
-    else:
-        keyed = keyed.repartition(1)
+    keyed = df_keys.select("*", *[leaf.expr.alias(name) for leaf, name in zip(g_leaves, g_names)])
+    keyed = keyed.repartition(n, *g_names) if g_names else keyed.repartition(1)
     sorted_rows = keyed.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in g_names], *sort_orders(s_leaves))
-    payload = [c for c in df.columns]
+    payload = list(df.columns)
+    arrow_schema = to_arrow_schema(out_schema)
+    names = out_schema.names
 
     def run(batches: Iterator) -> Iterator:
+        import numpy as np
         import pandas as pd
+        import pyarrow as pa
 
-        current_key = None
-        state = None
-        out_rows: list = []
+        current_key, state = None, None
         for batch in batches:
-            pdf = batch
-            if pdf.empty:
+            rows: list = []
+            n_rows = batch.num_rows
+            if n_rows == 0:
                 continue
-            keys = list(zip(*[pdf[c] for c in g_names])) if g_names else [()] * len(pdf)
-            start = 0
-            for i in range(1, len(pdf) + 1):
-                if i == len(pdf) or not _same_key(keys[i], keys[start]):
-                    key = keys[start]
-                    chunk = pdf.iloc[start:i][payload]
-                    if current_key is None or not _same_key(key, current_key):
-                        if current_key is not None:
-                            out_rows.extend(reducer.finish(current_key, state))
-                        current_key, state = key, reducer.start(key)
-                    state = reducer.update(state, chunk)
-                    start = i
-            if out_rows:
-                yield pd.DataFrame.from_records(out_rows, columns=_names(schema))
-                out_rows = []
+            if g_names:
+                same = np.asarray(_same_as_previous(batch, g_names, current_key), dtype=bool)
+            else:
+                same = np.ones(n_rows, dtype=bool)
+                same[0] = current_key is not None
+            starts = [int(i) for i in np.flatnonzero(~same)]
+            bounds = ([0] if not starts or starts[0] != 0 else []) + starts + [n_rows]
+            for lo, hi in zip(bounds, bounds[1:]):
+                if lo == hi:
+                    continue
+                if not same[lo]:
+                    if current_key is not None:
+                        rows.extend(reducer.finish(current_key, state))
+                    current_key = tuple(batch.column(c)[lo].as_py() for c in g_names)
+                    state = reducer.start(current_key)
+                chunk = batch.slice(lo, hi - lo).select(payload).to_pandas()
+                state = reducer.update(state, chunk)
+            if rows:
+                yield pa.RecordBatch.from_pandas(
+                    pd.DataFrame.from_records(rows, columns=names), schema=arrow_schema, preserve_index=False
+                )
         if current_key is not None:
-            out_rows.extend(reducer.finish(current_key, state))
-        if out_rows:
-            yield pd.DataFrame.from_records(out_rows, columns=_names(schema))
-
-    return sorted_rows.mapInPandas(run, schema)
-
-
-def _names(schema: T.StructType | str) -> list[str]:
-    if isinstance(schema, T.StructType):
-        return schema.names
-    return [part.strip().split()[0] for part in _split_ddl(schema)]
-
+            rows = list(reducer.finish(current_key, state))
+            if rows:
+                yield pa.RecordBatch.from_pandas(
+                    pd.DataFrame.from_records(rows, columns=names), schema=arrow_schema, preserve_index=False
+                )
 
-def _split_ddl(ddl: str) -> list[str]:
-    parts, depth, cur = [], 0, ""
-    for ch in ddl:
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    if cur.strip():
-        parts.append(cur)
-    return parts
-
-
-def _same_key(a: tuple, b: tuple) -> bool:
-    import math
-
-    if len(a) != len(b):
-        return False
-    for x, y in zip(a, b):
-        if x is None or y is None or (isinstance(x, float) and math.isnan(x)):
-            if not ((x is None and y is None) or (isinstance(x, float) and isinstance(y, float) and math.isnan(x) and math.isnan(y))):
-                return False
-            continue
-        try:
-            import pandas as pd
-
-            if pd.isna(x) and pd.isna(y):
-                continue
-        except (TypeError, ValueError):
-            pass
-        if x != y:
-            return False
-    return True
+    return sorted_rows.mapInArrow(run, out_schema)
