@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sortwright.keys import Leaf, materialize, resolve
 from sortwright.schema import AvroType
@@ -144,9 +145,13 @@ def range_partitions(
         F.min_by(row, key).alias("first"),
         F.max_by(row, key).alias("last"),
     )
-    return summary.select(
-        (F.dense_rank().over(Window.orderBy(RANGE_ID)) - 1).cast("int").alias("range_id"),
-        "n_rows",
-        "first",
-        "last",
+    # One summary row per non-empty range (at most num_ranges) reaches the
+    # driver, which numbers them densely in key order.
+    rows = sorted(summary.collect(), key=lambda r: r[RANGE_ID])
+    schema = T.StructType(
+        [T.StructField("range_id", T.IntegerType(), False)]
+        + [f for f in summary.schema.fields if f.name != RANGE_ID]
+    )
+    return df.sparkSession.createDataFrame(
+        [(i, r["n_rows"], r["first"], r["last"]) for i, r in enumerate(rows)], schema
     )

@@ -169,3 +169,24 @@ def test_file_order_check_finds_descents_inside_and_between_splits(spark, scratc
             assert [(r.n_rows, r.sorted) for r in report] == [(3000, expect)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_positions_across_avro_and_csv_splits(spark, scratch):
+    rows = spark.range(0, 30000).select(F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    avro_schema = S.parse('{"type":"record","name":"R","fields":[{"name":"id","type":"long"},'
+                          '{"name":"pad","type":"string"}]}')
+    write_avro(rows.coalesce(1), f"{scratch}/avro", avro_schema)
+    rows.coalesce(1).write.csv(f"{scratch}/csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "131072")
+    try:
+        scans = {
+            "avro": read_avro(spark, f"{scratch}/avro"),
+            "csv": spark.read.schema("id long, pad string").csv(f"{scratch}/csv"),
+        }
+        for name, scan in scans.items():
+            per_split = scan.groupBy("_metadata.file_block_start").count().collect()
+            assert len([r for r in per_split if r["count"] > 0]) > 3, name
+            placed = with_file_positions(scan, roots=[f"{scratch}/{name}"]).select("id", "pos").collect()
+            assert sorted((r.pos, r.id) for r in placed) == [(i + 1, i) for i in range(30000)], name
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
