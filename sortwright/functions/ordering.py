@@ -24,5 +24,5 @@ def enum_position(value: Column, symbols: Sequence[str]) -> Column:
 
 
 def is_symbol(value: Column, symbols: Sequence[str]) -> Column:
-    """True when ``value`` is exactly one of ``symbols``; case and spaces count."""
-    return F.coalesce(F.array_contains(F.array(*[F.lit(x) for x in symbols]), value), F.lit(False))
+    """True when ``value`` is exactly one of ``symbols``; case and spaces count; false for null."""
+    return F.coalesce(value.isin(*symbols), F.lit(False))

@@ -12,17 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortwright.functions.ordering import is_symbol
 from sortwright.schema import AvroType, nullable, spark_type
 
 
-def _required(record: AvroType):
-    return [f for f in record.fields if not nullable(f.type) and not f.has_default]
-
-
-def _defaulted(record: AvroType):
-    return [f for f in record.fields if not nullable(f.type) and f.has_default]
-
-
 def _enum_fields(record: AvroType):
     out = []
     for f in record.fields:
@@ -36,8 +29,7 @@ def _enum_fields(record: AvroType):
 
 def _bad_enum(f, t) -> Column:
     c = F.col(f.name)
-    symbols = F.array(*[F.lit(s) for s in t.symbols])
-    invalid = ~F.coalesce(F.array_contains(symbols, c), F.lit(False))
+    invalid = ~is_symbol(c, t.symbols)
     if nullable(f.type):
         return c.isNotNull() & invalid
     return invalid

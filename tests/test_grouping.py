@@ -135,3 +135,21 @@ def test_reduce_sorted_groups_sees_each_group_once_in_order(spark):
     assert len(out) == len(got)
     assert got == {k: sorted(v) for k, v in want.items()}
     assert Counter(r.n for r in out) == Counter(len(v) for v in want.values())
+
+
+def test_ordered_differences_report_each_kind(spark):
+    from sortwright.operators.verify import ordered_differences
+
+    # Made-up layouts: position 2 changed, position 3 only expected, position 4 only actual.
+    expected = spark.createDataFrame(
+        [(0, 1, "A", 1, 5, 1), (0, 2, "A", 2, 5, 1), (0, 3, "B", 1, 1, 1)],
+        "shard int, pos long, station string, time long, temp int, counter int",
+    )
+    actual = spark.createDataFrame(
+        [(0, 1, "A", 1, 5, 1), (0, 2, "A", 2, 6, 1), (0, 4, "C", 1, 1, 1)],
+        "shard int, pos long, station string, time long, temp int, counter int",
+    )
+    got = {(r.pos, r.kind) for r in ordered_differences(actual, expected, J.WEATHER_NO_IGNORE).collect()}
+    assert got == {(2, "changed"), (3, "missing"), (4, "extra")}
+    only_ordered = {(r.pos, r.kind) for r in ordered_differences(actual, expected, J.WEATHER, ordered_only=True).collect()}
+    assert only_ordered == {(3, "missing"), (4, "extra")}
