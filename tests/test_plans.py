@@ -29,3 +29,30 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     df = wq.station_natural_key_shard(spark, data_dir)
     plan = _plan(df)
     assert "ReadSchema: struct<station:string>" in plan, plan
+
+
+def test_total_orders_range_partition_and_never_gather(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from sortwright.operators.sorting import input_position
+
+    rows = input_position(wq.readings(spark, data_dir))
+    orders = [F.col("station").asc(), F.col("time").asc(), F.col("_input_pos").asc()]
+    plan = _plan(rows.repartitionByRange(8, *orders).sortWithinPartitions(*orders))
+    assert "rangepartitioning" in plan, plan
+    for query in (wq.number_with_empty_keys, wq.total_order_sort_weather, wq.number_adjacent_runs_weather):
+        text = _plan(query(spark, data_dir))
+        assert "SinglePartition" not in text, (query.__name__, text)
+
+
+def test_copy_numbering_has_no_window_and_no_sort(spark, data_dir):
+    from sortwright.plans import record_queries as rec
+
+    plan = _plan(rec.number_foo_duplicates(spark, data_dir))
+    assert "Window" not in plan and "Sort [" not in plan, plan
+    assert "HashAggregate" in plan, plan
+
+
+def test_running_max_pre_aggregates_before_shuffling_rows(spark, data_dir):
+    plan = _plan(wq.station_running_max_temp(spark, data_dir))
+    assert "partial_max" in plan, plan
