@@ -190,3 +190,12 @@ def test_positions_across_avro_and_csv_splits(spark, scratch):
             assert sorted((r.pos, r.id) for r in placed) == [(i + 1, i) for i in range(30000)], name
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_byte_sizes_parse_like_spark():
+    from sortwright.sources.positions import parse_bytes
+
+    assert parse_bytes("134217728b") == 134217728
+    assert parse_bytes("134217728") == 134217728
+    assert parse_bytes("128m") == parse_bytes("128MB") == 128 << 20
+    assert parse_bytes("1g") == 1 << 30
