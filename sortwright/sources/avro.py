@@ -102,3 +102,39 @@ def write_sorted_avro(sharded: DataFrame, path: str, record: AvroType, columns:
 def shard_of_file(file_col) -> "F.Column":
     """The shard number in a ``part-NNNNN...`` file name or path."""
     return F.regexp_extract(file_col, r"part-(\d+)[^/]*$", 1).cast("int")
+
+
+def file_schema(spark: SparkSession, path: str) -> AvroType:
+    """The writer schema stored in the header of the first Avro file under ``path``.
+
+    Spark's schema for an Avro source drops field ``order`` attributes, enum
+    symbols, record names and where null sits in a union; the file header keeps
+    them. Only the header of one file is read, on the driver.
+    """
+    from sortwright.schema import parse
+
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    first = None
+    if fs.getFileStatus(root).isFile():
+        first = root
+    else:
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            p = files.next().getPath()
+            name = p.getName()
+            if not name.startswith("_") and not name.startswith(".") and fs.getFileStatus(p).getLen() > 0:
+                first = p
+                break
+    if first is None:
+        raise FileNotFoundError(f"no Avro file under {path}")
+    stream = fs.open(first)
+    try:
+        reader = jvm.org.apache.avro.file.DataFileStream(stream, jvm.org.apache.avro.generic.GenericDatumReader())
+        text = reader.getSchema().toString()
+        reader.close()
+    finally:
+        stream.close()
+    return parse(text)

@@ -199,3 +199,18 @@ def test_byte_sizes_parse_like_spark():
     assert parse_bytes("134217728") == 134217728
     assert parse_bytes("128m") == parse_bytes("128MB") == 128 << 20
     assert parse_bytes("1g") == 1 << 30
+
+
+def test_file_schema_recovers_what_spark_drops(spark, scratch):
+    from sortwright.keys import KeySpec, resolve
+    from sortwright.sources.avro import file_schema
+
+    write_avro(_observations(spark), scratch, OBS)
+    recovered = file_schema(spark, scratch)
+    assert recovered.field("sky").type.symbols == OBS.field("sky").type.symbols
+    assert [f.order for f in recovered.fields] == [f.order for f in OBS.fields]
+    assert recovered.field("report").type.null_index == 1
+    back = read_avro(spark, scratch)
+    leaves = resolve(KeySpec.schema_order(), recovered)
+    ordered = [r.obs_id for r in back.orderBy(*[leaf.sort_order() for leaf in leaves], "obs_id").collect()]
+    assert sorted(ordered) == [1, 2, 3, 4]
