@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sortwright.keys import Leaf, ascending_form, materialize, resolve
+from sortwright.keys import Leaf, ascending_form, materialize, record_from_struct, resolve
 from sortwright.operators.sorting import (
     RANGE_ID,
     RANGE_POS,
@@ -77,7 +77,7 @@ def place_in_shards(
 
 def secondary_sort(
     df: DataFrame,
-    record: AvroType,
+    record: AvroType | None,
     partition,
     sort,
     group,
@@ -91,12 +91,15 @@ def secondary_sort(
     Returns every input row with ``shard`` and ``counter`` (1-based place in its
     group), partitioned by shard and sorted by S inside each partition, ready to
     be written one file per shard. Rows tied under S keep no defined order.
+    With ``record`` None the DataFrame's own schema describes the record.
 
     When G's fields lead S in ascending order and the shard is a column (or P
     lies inside G), a window over (shard, G) numbers rows on the partitioned,
     sorted data with no further exchange or sort. Otherwise one vectorised pass
     walks each sorted shard and numbers runs of equal G between neighbours.
     """
+    if record is None:
+        record = record_from_struct(df.schema)
     s_leaves = resolve(sort, record, "sort")
     g_leaves = resolve(group, record, "group")
     p_leaves = resolve(partition, record, "partition")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sortwright.keys import Leaf, materialize, resolve
+from sortwright.keys import Leaf, materialize, record_from_struct, resolve
 from sortwright.schema import AvroType
 from sortwright.session import written_table
 
@@ -119,8 +119,14 @@ def with_global_position(
     return r.withColumn(pos_col, pos.cast("long")).drop(*drop)
 
 
-def total_sort(df: DataFrame, record: AvroType, spec, pos_col: str = "pos", num_ranges: int | None = None) -> DataFrame:
-    """Sort all rows by ``spec`` into one total order with 1-based positions."""
+def total_sort(df: DataFrame, record: AvroType | None, spec, pos_col: str = "pos",
+               num_ranges: int | None = None) -> DataFrame:
+    """Sort all rows by ``spec`` into one total order with 1-based positions.
+
+    With ``record`` None the DataFrame's own schema describes the record.
+    """
+    if record is None:
+        record = record_from_struct(df.schema)
     widened, (leaves,), hidden = materialize(df, resolve(spec, record, "sort"))
     return with_global_position(widened, sort_orders(leaves), pos_col, num_ranges).drop(*hidden)
 

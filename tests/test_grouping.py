@@ -153,3 +153,14 @@ def test_ordered_differences_report_each_kind(spark):
     assert got == {(2, "changed"), (3, "missing"), (4, "extra")}
     only_ordered = {(r.pos, r.kind) for r in ordered_differences(actual, expected, J.WEATHER, ordered_only=True).collect()}
     assert only_ordered == {(3, "missing"), (4, "extra")}
+
+
+def test_plain_dataframes_need_no_schema(spark):
+    from sortwright import secondary_sort as sort_groups
+    from sortwright import total_sort
+
+    df = spark.createDataFrame([("b", 2), ("a", 9), ("b", 1), ("a", 3)], "k string, v int")
+    numbered = {(r.k, r.v): r.counter for r in sort_groups(df, None, ["k"], ["k", "v"], ["k"], 2).collect()}
+    assert numbered == {("a", 3): 1, ("a", 9): 2, ("b", 1): 1, ("b", 2): 2}
+    ranked = {r.v: r.pos for r in total_sort(df, None, KeySpec.of(desc("v"))).collect()}
+    assert ranked == {9: 1, 3: 2, 2: 3, 1: 4}
