@@ -136,3 +136,39 @@ def test_nan_runs_continue_across_ranges(spark):
     out = number_global_runs(df, [F.col("t").asc()], [F.col("x")], num_ranges=6).collect()
     got = {r.t: r.counter for r in out}
     assert [got[i] for i in range(100, 400)] == list(range(1, 301))
+
+
+PAIRS = st.lists(st.tuples(st.tuples(st.integers(-3, 3), TEXT, st.integers(0, 2), st.integers(0, 2)),
+                           st.tuples(st.integers(-3, 3), TEXT, st.integers(0, 2), st.integers(0, 2))),
+                 min_size=1, max_size=15)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=PAIRS, names=FIELD_LISTS, dirs=st.lists(st.booleans(), min_size=3, max_size=3),
+       bar=BAR_LISTS, bar_dirs=st.lists(st.booleans(), min_size=2, max_size=2))
+def test_compare_records_matches_python_comparator(spark, pairs, names, dirs, bar, bar_dirs):
+    from sortwright.functions.compare import compare_records
+
+    fields = [(n, d) for n, d in zip(names, dirs)]
+    bar_fields = None if bar is None else [(b, d) for b, d in zip(bar, bar_dirs)]
+    types = {} if bar_fields is None else {"Bar": [OrderedField(b, d) for b, d in bar_fields]}
+    spec = KeySpec.of(*[OrderedField(n, d) for n, d in fields], types=types)
+    rec = "struct<foo1: int, foo2: string, foo3: struct<bar1: int, bar2: int>>"
+    data = [(i, (a[0], a[1], (a[2], a[3])), (b[0], b[1], (b[2], b[3]))) for i, (a, b) in enumerate(pairs)]
+    df = spark.createDataFrame(data, f"id int, x {rec}, y {rec}")
+    got = {r.id: r.c for r in df.select("id", compare_records(F.col("x"), F.col("y"), FOO, spec).alias("c")).collect()}
+    for i, (a, b) in enumerate(pairs):
+        x = (a[0], a[1], {"bar1": a[2], "bar2": a[3]})
+        y = (b[0], b[1], {"bar1": b[2], "bar2": b[3]})
+        assert got[i] == _compare(x, y, fields, bar_fields), (x, y, fields, bar_fields)
+
+
+def test_sort_within_partitions_and_key_expressions(spark):
+    from sortwright.keys import key_exprs
+    from sortwright.operators.sorting import sort_within_partitions
+
+    df = spark.createDataFrame([(2, "b", (1, 2)), (1, "a", (1, 1)), (2, "a", (0, 0))], FOO_DDL.replace("id int, ", ""))
+    out = sort_within_partitions(df.coalesce(1), FOO, KeySpec.all_fields()).collect()
+    assert [(r.foo1, r.foo2) for r in out] == [(1, "a"), (2, "a"), (2, "b")]
+    grouped = df.groupBy(*key_exprs(KeySpec.of("foo3", types={"Bar": ["bar1"]}), FOO)).count().collect()
+    assert sorted(r["count"] for r in grouped) == [1, 2]
