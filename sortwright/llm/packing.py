@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortwright.llm.cache import TokenCache
 from sortwright.session import written_table
 
 CAPACITY = 4096
@@ -30,56 +31,27 @@ CAPACITY = 4096
 OPEN_SEQUENCES = 1024
 #: Sequences' worth of tokens that one task packs.
 GROUP_SEQUENCES = 512
-#: Cached words and ids of a task; the cache starts anew beyond either.
-CACHED_WORDS, CACHED_IDS = 400_000, 4_000_000
 #: Texts tokenised together.
 _TEXTS = 256
 
 
-class WordCache:
-    """Token ids of whole texts from the ids of their words."""
+class WordCache(TokenCache):
+    """Words between spaces and line ends, by a public tokenizer file."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self._clear()
+        super().__init__()
 
-    def _clear(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(1 << 18, np.int64)  # of slot i - 1
-        self.used = 0
+    def parts(self, text: str) -> list[str]:
+        return text.replace("\n", " ").split(" ")
 
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes.sum()))
-        n = len(self.slots)
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        while n + len(words) + 1 > len(self.ends):
-            self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
-        self.ids[self.used : self.used + len(flat)] = flat
-        self.ends[n + 1 : n + 1 + len(words)] = self.used + np.cumsum(sizes)
-        self.used += len(flat)
-        self.slots.update(zip(words, range(n, n + len(words))))
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text; null is empty."""
-        if len(self.slots) > CACHED_WORDS or self.used > CACHED_IDS:
-            self._clear()
-        split = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
-        new = list(set().union(*split) - self.slots.keys())
-        if new:
-            self._learn(new)
-        for words in split:
-            at = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
-            begin, end = self.ends[at], self.ends[at + 1]
-            size = end - begin
-            total = np.cumsum(size)
-            yield self.ids[np.arange(total[-1] if len(total) else 0) + np.repeat(begin - total + size, size)]
+        return sizes, np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes.sum()))
 
 
 def pieces(

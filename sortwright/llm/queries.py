@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortwright.llm import jaccard, neighbours, packing, sharding, substrings
+from sortwright.llm import jaccard, language, neighbours, packing, quality, rules, sentencepieces, sharding, substrings, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,50 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shingle count and the smallest doc_id its near copies reach."""
     return jaccard.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def _held_out(parts: int, part: int):
+    """Whether a document's id puts it among those that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document's text, learned from two thirds of the documents."""
+    docs = _table(spark, data_dir, "documents")
+    model = language.fit_documents(docs.where(~_held_out(3, 1)))
+    return language.languages(docs, model).select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def _decided(scores: DataFrame, parts: int, part: int) -> DataFrame:
+    return scores.select("doc_id", _held_out(parts, part).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, learned from three quarters of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return _decided(quality.quality_scores(docs, quality.fit_documents(docs, labels.where(~_held_out(4, 2)))), 4, 2)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return _decided(toxicity.toxicity_scores(docs, toxicity.fit_documents(docs, labels.where(~_held_out(3, 1)))), 3, 1)
+
+
+def documents_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each whole text, two fixed limits on them, and the verdict of learned rules."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    learned = rules.verdict(rules.learn_documents(docs, labels))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return rules.measured(docs.select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & learned).alias("kept")
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to the same text."""
+    pieces = sentencepieces.Pieces(tokenizer_file("piece_bpe_32k.model"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    ids = sentencepieces.encoded(docs, pieces)
+    back = sentencepieces.decoded(ids.select("*", F.col("ids").alias("own")), pieces, "own")
+    return back.select("doc_id", F.col("ids"), F.size("ids").alias("n_ids"), (F.xxhash64("text") == F.col("digest")).alias("round_trip"))

@@ -33,6 +33,11 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def byte_values() -> np.ndarray:
+    """A random 64-bit value for each byte; 0 for white space."""
+    return _VALUES
+
+
 def powers(n: int) -> np.ndarray:
     return _power_table(_BASE, n)
 
