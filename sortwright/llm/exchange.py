@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 #: Text bytes and rows of one batch: its rows travel as one binary value.
 BATCH_BYTES, BATCH_ROWS = 4 << 20, 20_000
-#: Ranges for each input partition; with 128 MB partitions a range is some 50 MB.
-RANGES_PER_PARTITION = 4
+#: Ranges for each input partition; with 128 MB partitions a range is some 25 MB.
+RANGES_PER_PARTITION = 8
 _LOW = np.uint64((1 << 17) - 1)
 
 #: From encoded rows to hashes: each row's hashes (repeats inside a row count once) and the row of each.
@@ -86,7 +86,7 @@ def _byte_lengths(column: pa.Array) -> np.ndarray:
 
 def _ipc(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
