@@ -102,7 +102,7 @@ def with_shared_hashes(
     carried = carried or docs.columns
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId() << 32
+        partition = TaskContext.get().partitionId()
         for ordinal, table in enumerate(row_batches(batches, text)):
             hashes, _ = hashes_of(table)
             keys, counts = np.unique(keyed(hashes, ranges), return_counts=True)
@@ -111,11 +111,12 @@ def with_shared_hashes(
             values = ((keys >> np.uint64(17)) << np.uint64(1) | (counts > 1).astype(np.uint64))[order]
             cuts = np.searchsorted(part[order], np.arange(ranges + 1))
             full = np.flatnonzero(np.diff(cuts))
-            home = (task + ordinal) % ranges
+            batch = (partition << 32) + ordinal
+            home = (partition * RANGES_PER_PARTITION + ordinal) % ranges  # the rows pass through some range
             yield pa.record_batch(
                 {
                     "part": pa.array([*full, home], pa.int32()),
-                    "batch": pa.array([task + ordinal] * (len(full) + 1), pa.int64()),
+                    "batch": pa.array([batch] * (len(full) + 1), pa.int64()),
                     "hashes": pa.array([_pack(values[cuts[r] : cuts[r + 1]]) for r in full] + [None], pa.binary()),
                     "rows": pa.array([None] * len(full) + [_ipc(table.select(carried))], pa.binary()),
                 }

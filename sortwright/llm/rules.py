@@ -26,14 +26,14 @@ SAMPLE_ROWS, THRESHOLDS, CONDITIONS, RULES = 10_000, 32, 4, 12
 PRECISION = 0.95
 
 MEASURES = {
-    "words": F.col("n_words"),
-    "chars_per_word": F.try_divide("word_chars", "n_words"),
-    "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-    "repeat_share": F.try_divide("n_repeat_words", "n_words"),
-    "dup_lines_per_word": F.try_divide("n_dup_lines", "n_words"),
-    "exclamations_per_word": F.try_divide("n_exclamations", "n_words"),
-    "capitals_per_char": F.try_divide("n_capitals", "word_chars"),
-    "distinct_share": F.try_divide("n_distinct", "n_words"),
+    "words": "n_words",
+    "chars_per_word": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "repeat_share": "try_divide(n_repeat_words, n_words)",
+    "dup_lines_per_word": "try_divide(n_dup_lines, n_words)",
+    "exclamations_per_word": "try_divide(n_exclamations, n_words)",
+    "capitals_per_char": "try_divide(n_capitals, word_chars)",
+    "distinct_share": "try_divide(n_distinct, n_words)",
 }
 
 
@@ -94,7 +94,7 @@ class Condition(NamedTuple):
         return v > self.threshold if self.above else v <= self.threshold
 
     def column(self) -> Column:
-        v = MEASURES[self.measure]
+        v = F.expr(MEASURES[self.measure])
         return v > self.threshold if self.above else v <= self.threshold
 
 
@@ -155,7 +155,7 @@ def learn(values: dict[str, np.ndarray], bad: np.ndarray) -> list[Rule]:
 def learn_documents(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Learn from at most ``rows`` labelled documents; those without words are left out."""
     sample = measured(labelled_sample(docs, labels, label, rows)).where("n_words > 0")
-    found = sample.select("id", "label", *(c.cast("double").alias(k) for k, c in MEASURES.items())).orderBy("id", *MEASURES).collect()
+    found = sample.select("id", "label", *(F.expr(c).cast("double").alias(k) for k, c in MEASURES.items())).orderBy("id", *MEASURES).collect()
     return learn({k: np.array([r[k] for r in found]) for k in MEASURES}, np.array([r["label"] == 0 for r in found], bool))
 
 

@@ -201,11 +201,12 @@ class Network:
 class ToxicityModel(NamedTuple):
     words: np.ndarray
     pieces: np.ndarray
-    network: Network
-    empty: float
+    network: Network | None
 
     def predict(self, texts: list[str | None]) -> np.ndarray:
-        out = np.full(len(texts), self.empty)
+        out = np.zeros(len(texts))
+        if self.network is None:
+            return out
         for begin, run in tx.slices(texts):
             first, word, piece, start, count = _word_inputs(run)
             inputs = _inputs(self.words[word], self.pieces[piece], start, count)
@@ -225,9 +226,7 @@ def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     """Fit on labelled texts. If they don't hold both labels, every text scores 0."""
     y = np.asarray(labels, float)
     if not 0 < y.sum() < len(y):
-        network = Network()
-        network.p["out"][:], network.p["bias"][:] = 0, -30
-        return ToxicityModel(np.zeros(WORD_BUCKETS, np.float32), np.zeros(PIECE_BUCKETS, np.float32), network, 0.0)
+        return ToxicityModel(np.zeros(0, np.float32), np.zeros(0, np.float32), None)
     parts = [_word_inputs([(t or "").encode("utf-8", "replace")]) for t in texts]
     covered = [np.unique(p[2]) for p in parts]
     words = _count([np.unique(p[1]) for p in parts], y, WORD_BUCKETS)
@@ -256,7 +255,7 @@ def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
             rows = np.concatenate((everything, np.zeros((1, INPUTS), np.float32)))
             x, label = np.concatenate((x[label == 0][::4], rows[place])), np.concatenate((label[label == 0][::4], y[doc]))
     buckets = np.arange(WORD_BUCKETS), np.arange(PIECE_BUCKETS)
-    return ToxicityModel(words.log_odds(buckets[0]), pieces.log_odds(buckets[1]), network, 0.0)
+    return ToxicityModel(words.log_odds(buckets[0]), pieces.log_odds(buckets[1]), network)
 
 
 def fit_documents(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = SAMPLE_ROWS) -> ToxicityModel:
