@@ -284,27 +284,27 @@ _HEX = "0123456789ABCDEF"
 _HEX_FLIPPED = "FEDCBA9876543210"
 
 
-def _inverted(x: Column, t: AvroType, path: str) -> Column:
+def _inverted(x: Column, t: AvroType, path: str, nulls_first: bool = False) -> Column:
     """A value whose ascending order is the descending order of ``x``.
 
-    Used inside array elements, where one array column has one direction. Nulls
-    go last, as a descending leaf puts them.
+    Used inside array elements, where one array column has one direction.
     """
     k = t.kind
+    null_rank = (x.isNotNull() if nulls_first else x.isNull()).alias("n")
     if k in ("int", "long"):
         v = F.bitwise_not(x)
     elif k == "boolean":
         v = ~x
     elif k in ("float", "double"):
-        return F.struct(x.isNull().alias("n"), (~F.isnan(x)).alias("nan"), (-x).alias("v"))
+        return F.struct(null_rank, (~F.isnan(x)).alias("nan"), (-x).alias("v"))
     elif k == "enum":
-        v = -_enum_position(x, t.symbols)
+        v = -x  # the leaf already holds the symbol's position
     elif k in ("string", "bytes", "fixed"):
         raw = F.encode(x, "UTF-8") if k == "string" else x
         v = F.concat(F.translate(F.hex(raw), _HEX, _HEX_FLIPPED), F.lit("G"))
     else:
         raise KeySpecError(f"descending {k} field {path!r} inside array elements is not supported")
-    return F.struct(x.isNull().alias("n"), v.alias("v"))
+    return F.struct(null_rank, v.alias("v"))
 
 
 def _array_key(col: Column, items: AvroType, spec: KeySpec, path: str, role: str) -> Column:
@@ -323,7 +323,7 @@ def _array_key(col: Column, items: AvroType, spec: KeySpec, path: str, role: str
         for i, leaf in enumerate(leaves):
             e = leaf.expr
             if not leaf.ascending:
-                e = _inverted(e, _leaf_type(items, leaf, path), path)
+                e = _inverted(e, _leaf_type(items, leaf, path), path, bool(leaf.nulls_first))
             elif leaf.nulls_first is False:
                 e = F.struct(e.isNull().alias("n"), e.alias("v"))
             parts.append(e.alias(f"k{i}"))
@@ -430,15 +430,17 @@ def materialize(df, *leaf_lists: Sequence[Leaf], prefix: str = "_key"):
 
 
 def ascending_form(df, leaf: Leaf) -> Leaf | None:
-    """An ascending leaf whose order equals ``leaf``'s descending order, or None.
+    """An ascending leaf, nulls first, whose order equals ``leaf``'s, or None.
 
     Integers use ``~x`` and booleans ``not x``; strings and bytes complement the
     hex digits of their bytes and append a terminator, so a longer value with
-    the same prefix still comes first. Nulls keep their place at the end.
+    the same prefix still comes first. Nulls keep their place. An ascending
+    leaf of any type only has its nulls ranked.
     Other types (floats, structs, arrays) return None.
     """
-    if leaf.ascending or leaf.nulls_first:
-        return None
+    if leaf.ascending:
+        ranked = F.struct(leaf.expr.isNull().alias("n"), leaf.expr.alias("v"))
+        return Leaf(ranked, True, None, f"{leaf.path}#last", True) if leaf.nulls_first is False else leaf
     dt = df.select(leaf.expr.alias("k")).schema["k"].dataType
     x = leaf.expr
     if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
@@ -450,7 +452,6 @@ def ascending_form(df, leaf: Leaf) -> Leaf | None:
         inv = F.concat(F.translate(F.hex(raw), _HEX, _HEX_FLIPPED), F.lit("G"))
     else:
         return None
-    # A struct is never null, so the window's nulls-first ordering and this
-    # leaf's nulls-last place for null values agree.
-    flipped = F.struct(x.isNull().alias("n"), inv.alias("v"))
+    # A struct is never null, so the window's nulls-first ordering leaves the place of nulls alone.
+    flipped = F.struct((x.isNotNull() if leaf.nulls_first else x.isNull()).alias("n"), inv.alias("v"))
     return Leaf(flipped, True, None, f"{leaf.path}#desc", True)

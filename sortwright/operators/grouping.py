@@ -39,7 +39,7 @@ from sortwright.schema import AvroType
 
 SHARD = "shard"
 
-# Copies of one value expanded by a single task before the expansion is sliced.
+# Copies of one value that a single task expands.
 COPIES_PER_SLICE = 1 << 20
 
 
@@ -65,9 +65,12 @@ def place_in_shards(
     hash shard) row r lands in partition shard(r) exactly. Otherwise Spark's
     hash of the partition fields decides and ``shard`` is that partition's id.
     """
+    return _routed(df, [leaf.expr for leaf in resolve(partition, record, "partition")], num_shards, shard)
+
+
+def _routed(df: DataFrame, p_exprs: Sequence[Column], num_shards: int, shard: Column | None) -> DataFrame:
     if shard is not None:
         return df.withColumn(SHARD, shard.cast("int")).repartitionById(num_shards, F.col(SHARD))
-    p_exprs = [leaf.expr for leaf in resolve(partition, record, "partition")]
     if p_exprs:
         placed = df.repartition(num_shards, *p_exprs)
     else:
@@ -85,12 +88,14 @@ def secondary_sort(
     shard: Column | None = None,
     counter: str = "counter",
     counter_type: str = "int",
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Partition by P, sort by S inside each shard, number each run of equal G.
 
     Returns every input row with ``shard`` and ``counter`` (1-based place in its
     group), partitioned by shard and sorted by S inside each partition, ready to
-    be written one file per shard. Rows tied under S keep no defined order.
+    be written one file per shard. Rows tied under S follow the fields ``ties``;
+    without those they keep no defined order.
     With ``record`` None the DataFrame's own schema describes the record.
 
     When G's fields lead S in ascending order and the shard is a column (or P
@@ -103,20 +108,22 @@ def secondary_sort(
     s_leaves = resolve(sort, record, "sort")
     g_leaves = resolve(group, record, "group")
     p_leaves = resolve(partition, record, "partition")
+    s_leaves += [leaf for leaf in resolve(list(ties), record, "sort") if leaf.path not in _paths(s_leaves)]
     s_leaves, g_leaves = _ascending_group_prefix(df, s_leaves, g_leaves)
-    df, (s_leaves, g_leaves), hidden = materialize(df, s_leaves, g_leaves)
-    placed = place_in_shards(df, record, partition, num_shards, shard)
+    # Rows are routed on the very columns that the window names, or Spark would shuffle again.
+    df, (s_leaves, g_leaves, p_leaves), hidden = materialize(df, s_leaves, g_leaves, p_leaves)
+    placed = _routed(df, [leaf.expr for leaf in p_leaves], num_shards, shard)
     return _number_sorted(placed, s_leaves, g_leaves, p_leaves, shard is not None, counter, counter_type).drop(*hidden)
 
 
 def _ascending_group_prefix(df, s_leaves, g_leaves):
-    """Rewrite descending sort leaves that also lead the group key as ascending
-    equivalents, so a window over G can reuse the one sort of S."""
+    """Rewrite sort leaves that also lead the group key so that ascending order with
+    nulls first is theirs, the order in which a window sorts its partition keys."""
     if not g_leaves or not _is_prefix(g_leaves, s_leaves):
         return s_leaves, g_leaves
     s_out, g_out = list(s_leaves), list(g_leaves)
     for i in range(len(g_leaves)):
-        if s_leaves[i].ascending:
+        if s_leaves[i].ascending and s_leaves[i].nulls_first is not False:
             continue
         flipped = ascending_form(df, s_leaves[i])
         if flipped is None:
@@ -255,31 +262,20 @@ def expand_counts(
 ) -> DataFrame:
     """Turn one row per value with a count k into k rows numbered start+1..start+k.
 
-    Values with at most ``copies_per_slice`` copies expand where they are;
-    larger ones are cut into slices that are spread round the cluster before
-    expanding, so no single task emits a hot value's copies alone.
+    Counts are cut into slices of at most ``copies_per_slice``, which are spread
+    round the cluster before expanding, so no single task emits a hot value's
+    copies alone.
     """
     base = F.col(start).cast("long") if start else F.lit(0).cast("long")
-    k = F.col(count_col).cast("long")
-    with_base = counted.select(*cols, k.alias("_k"), base.alias("_base"))
-    light = with_base.filter(F.col("_k") <= copies_per_slice).select(
-        *cols, F.explode(F.sequence(F.col("_base") + 1, F.col("_base") + F.col("_k"))).alias(counter)
+    last_slice = F.floor((F.col("_k") - 1) / copies_per_slice).cast("long")
+    slices = counted.select(*cols, F.col(count_col).cast("long").alias("_k"), base.alias("_base")).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), last_slice)).alias("_slice")
     )
-    slices = with_base.filter(F.col("_k") > copies_per_slice).select(
-        *cols,
-        "_k",
-        "_base",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_k") - 1) / copies_per_slice).cast("long"))).alias(
-            "_slice"
-        ),
-    )
-    spread = slices.repartition(F.col("_slice"), *[F.col(c) for c in cols])
     first = F.col("_slice") * copies_per_slice + 1
     last = F.least(F.col("_k"), (F.col("_slice") + 1) * copies_per_slice)
-    heavy = spread.select(
+    return slices.repartition(F.col("_slice"), *[F.col(c) for c in cols]).select(
         *cols, F.explode(F.sequence(F.col("_base") + first, F.col("_base") + last)).alias(counter)
     )
-    return light.unionByName(heavy)
 
 
 def number_copies(df: DataFrame, cols: Sequence[str] | None = None, counter: str = "counter",
@@ -375,7 +371,7 @@ class GroupReducer:
     """User code run once per group over the group's rows in sort order.
 
     ``start`` makes a fresh state for a group key, ``update`` folds one chunk
-    (a pandas DataFrame of consecutive rows, in order) into it and ``finish``
+    (a pandas DataFrame of consecutive rows, in order, with Arrow-backed columns) into it and ``finish``
     returns the rows to emit. Chunks arrive as Arrow batches flow, so a group
     is never held in memory whole unless the reducer keeps it.
     """
@@ -421,19 +417,25 @@ def reduce_sorted_groups(
     sorted_rows = keyed.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in g_names], *sort_orders(s_leaves))
     payload = list(df.columns)
     arrow_schema = to_arrow_schema(out_schema)
-    names = out_schema.names
 
     def run(batches: Iterator) -> Iterator:
         import numpy as np
         import pandas as pd
         import pyarrow as pa
 
+        def emitted(rows: list):
+            return pa.RecordBatch.from_arrays(
+                [pa.array(values, f.type) for values, f in zip(zip(*rows), arrow_schema)], schema=arrow_schema
+            )
+
         current_key, state = None, None
         for batch in batches:
             rows: list = []
             n_rows = batch.num_rows
             if n_rows == 0:
                 continue
+            # Arrow-backed columns keep large integers exact beside nulls.
+            frame = batch.select(payload).to_pandas(types_mapper=pd.ArrowDtype)
             if g_names:
                 same = np.asarray(_same_as_previous(batch, g_names, current_key), dtype=bool)
             else:
@@ -449,17 +451,12 @@ def reduce_sorted_groups(
                         rows.extend(reducer.finish(current_key, state))
                     current_key = tuple(batch.column(c)[lo].as_py() for c in g_names)
                     state = reducer.start(current_key)
-                chunk = batch.slice(lo, hi - lo).select(payload).to_pandas()
-                state = reducer.update(state, chunk)
+                state = reducer.update(state, frame.iloc[lo:hi])
             if rows:
-                yield pa.RecordBatch.from_pandas(
-                    pd.DataFrame.from_records(rows, columns=names), schema=arrow_schema, preserve_index=False
-                )
+                yield emitted(rows)
         if current_key is not None:
             rows = list(reducer.finish(current_key, state))
             if rows:
-                yield pa.RecordBatch.from_pandas(
-                    pd.DataFrame.from_records(rows, columns=names), schema=arrow_schema, preserve_index=False
-                )
+                yield emitted(rows)
 
     return sorted_rows.mapInArrow(run, out_schema)

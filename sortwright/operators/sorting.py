@@ -120,14 +120,19 @@ def with_global_position(
 
 
 def total_sort(df: DataFrame, record: AvroType | None, spec, pos_col: str = "pos",
-               num_ranges: int | None = None) -> DataFrame:
+               num_ranges: int | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     """Sort all rows by ``spec`` into one total order with 1-based positions.
 
     With ``record`` None the DataFrame's own schema describes the record.
+    ``keep`` names the columns to return; others travel only if they are keys.
     """
     if record is None:
         record = record_from_struct(df.schema)
     widened, (leaves,), hidden = materialize(df, resolve(spec, record, "sort"))
+    if keep is not None:
+        plain = [leaf.path for leaf in leaves if leaf.path in df.columns and leaf.path not in keep]
+        widened = widened.select(*keep, *plain, *hidden)
+        hidden = [*hidden, *plain]
     return with_global_position(widened, sort_orders(leaves), pos_col, num_ranges).drop(*hidden)
 
 

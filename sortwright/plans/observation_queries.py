@@ -25,7 +25,7 @@ from sortwright.operators.sorting import total_sort
 from sortwright.plans import sqlparts as Q
 from sortwright.plans.tables import table
 from sortwright.plans.weather_jobs import station_shard
-from sortwright.session import fresh_folder
+from sortwright.session import fresh_folder, parallelism
 from sortwright.sources.avro import read_avro, shard_of_file, write_avro
 from sortwright.sources.positions import with_file_positions
 
@@ -116,13 +116,12 @@ def sorted_avro_sink_observations(spark: SparkSession, data_dir: str) -> DataFra
     )
     out = fresh_folder(spark, "observations-sorted")
     write_avro(numbered.select(*OBSERVATION.field_names()), out, OBSERVATION)
-    scan = read_avro(spark, out, reader_schema=OBSERVATION)
-    placed = with_file_positions(scan, roots=[out])
+    placed = with_file_positions(read_avro(spark, out, reader_schema=OBSERVATION).select("obs_id"))
     return placed.select("obs_id", shard_of_file(F.col("file")).alias("shard"), "pos")
 
 
 def _sorted(df: DataFrame, spec) -> DataFrame:
-    return total_sort(df, OBSERVATION, spec).select("obs_id", "pos")
+    return total_sort(df, OBSERVATION, spec, keep=["obs_id"])
 
 
 def sort_observations_schema_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +147,7 @@ def sort_observations_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_observations_enum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid observations by sky symbol position, then obs_id."""
     valid = valid_observations(spark, data_dir)
-    return total_sort(valid, OBSERVATION, KeySpec.of("sky", "obs_id")).select("obs_id", "sky", "pos")
+    return total_sort(valid, OBSERVATION, KeySpec.of("sky", "obs_id"), keep=["obs_id", "sky"])
 
 
 def sort_observations_array(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +197,7 @@ def observation_group_numbering(spark: SparkSession, data_dir: str) -> DataFrame
         ["station"],
         ["station", "time", "sky", "obs_id"],
         ["station", "time"],
-        PARTS,
+        parallelism(spark),
     )
     return numbered.select("obs_id", "station", "time", "counter")
 

@@ -16,6 +16,7 @@ from sortwright.functions.hashing import record_hash, shard_of
 from sortwright.keys import KeySpec, desc
 from sortwright.operators.grouping import number_copies, secondary_sort
 from sortwright.operators.partitioning import partition_by_fields, spread_report
+from sortwright.session import parallelism
 from sortwright.operators.sorting import total_sort, with_global_position
 from sortwright.plans import sqlparts as Q
 from sortwright.plans.tables import table
@@ -56,7 +57,7 @@ def secondary_sort_foo_nested(spark: SparkSession, data_dir: str) -> DataFrame:
         ["foo2"],
         KeySpec.of("foo2", desc("foo1"), "foo3.bar1"),
         ["foo2", "foo1"],
-        PARTS,
+        parallelism(spark),
     )
     return numbered.select(*FOO_COLS, "counter")
 

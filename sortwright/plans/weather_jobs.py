@@ -72,7 +72,7 @@ def read_readings(spark: SparkSession, input_path: str, record: S.AvroType = WEA
 def read_sorted_output(spark: SparkSession, output_path: str, record: S.AvroType) -> DataFrame:
     """Read a job's files back: the record fields, ``shard`` and ``pos`` in its file."""
     scan = read_avro(spark, output_path, reader_schema=record)
-    placed = with_file_positions(scan, roots=[output_path])
+    placed = with_file_positions(scan)
     return placed.select(*[f.name for f in record.fields], shard_of_file(F.col("file")).alias(SHARD), "pos")
 
 
@@ -88,7 +88,7 @@ def default_numbering(readings: DataFrame, n: int = DEFAULT_FILES) -> DataFrame:
 def ignores_numbering(readings: DataFrame, n: int = DEFAULT_FILES) -> DataFrame:
     """Number readings per (station, time), the Weather schema's ordered fields."""
     spec = KeySpec.schema_order()
-    return secondary_sort(readings, WEATHER, spec, spec, spec, n)
+    return secondary_sort(readings, WEATHER, spec, spec, spec, n, ties=["temp", "counter"])
 
 
 def custom_numbering(readings: DataFrame, n: int = DEFAULT_FILES) -> DataFrame:
@@ -123,6 +123,7 @@ def composite_numbering(readings: DataFrame, n: int = DEFAULT_FILES) -> DataFram
         KeySpec.of(station_key),
         n,
         shard=natural_key_shard(F.col("key.station"), n),
+        ties=["temp", "counter"],
     )
     return numbered.drop("key")
 

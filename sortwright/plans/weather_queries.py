@@ -9,6 +9,7 @@ output itself requires its rows together (one file per station shard).
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from sortwright.functions.hashing import (
     utf8_signed_hash,
 )
 from sortwright.functions.ordering import utf16_key
-from sortwright.keys import KeySpec
-from sortwright.operators.grouping import number_global_runs, secondary_sort
+from sortwright.keys import KeySpec, record_from_struct
+from sortwright.operators.grouping import GroupReducer, number_global_runs, reduce_sorted_groups, secondary_sort
 from sortwright.operators.partitioning import partition_by_schema, place_by_shard, spread_report
 from sortwright.operators.sorting import TIEBREAK, input_position, range_partitions, with_global_position
 from sortwright.operators.verify import compare_positions, compared_fields, difference_summary
@@ -253,23 +254,104 @@ def temp_lines_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written_lines(spark, out)
 
 
+def flagship_layout(rows: DataFrame, n: int) -> DataFrame:
+    """The layout that the flagship's ``n`` files should have, by definition.
+
+    Readings of equal (station, time, temp) are alike once numbered, so ranks
+    over plain windows say which row belongs at each ``pos`` of each ``shard``.
+    """
+    by_group = Window.partitionBy("station", "time").orderBy("temp")
+    numbered = rows.withColumn("counter", F.row_number().over(by_group)).withColumn(
+        "shard", J.station_shard(F.col("station"), n).cast("int")
+    )
+    in_file = Window.partitionBy("shard").orderBy("station", "time", "counter")
+    return numbered.select(*J.FIELDS, "shard", F.row_number().over(in_file).cast("long").alias("pos"))
+
+
+class FirstLastStep(GroupReducer):
+    """The first and last temp of a group and the largest step between neighbours."""
+
+    def start(self, key):
+        return None, None, None
+
+    def update(self, state, chunk):
+        first, last, step = state
+        temps = chunk["temp"].to_numpy("int64")
+        if last is not None:
+            temps = np.concatenate(([last], temps))
+        if len(temps) > 1:
+            step = max(int(np.diff(temps).max()), step or 0)
+        return int(temps[0]) if first is None else first, int(temps[-1]), step
+
+    def finish(self, key, state):
+        return [(*key, *state)]
+
+
+def first_last_temps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (station, time), a reducer over its readings in temp order: the first and
+    last temp and the largest step between neighbours (null for a single reading)."""
+    return reduce_sorted_groups(
+        readings(spark, data_dir).select("station", "time", "temp"),
+        J.WEATHER_NO_IGNORE,
+        ["station", "time"],
+        ["temp"],
+        FirstLastStep(),
+        "station string, time bigint, first_temp int, last_temp int, largest_step bigint",
+    )
+
+
+class Silences(GroupReducer):
+    """Neighbouring times of a group that are further apart than ``seconds``."""
+
+    def __init__(self, seconds: int):
+        self.seconds = seconds
+
+    def start(self, key):
+        return None, []
+
+    def update(self, state, chunk):
+        last, found = state
+        times = chunk["time"].to_numpy("int64")
+        if last is not None:
+            times = np.concatenate(([last], times))
+        at = np.flatnonzero(np.diff(times) > self.seconds)
+        return int(times[-1]), found + [(int(times[i]), int(times[i + 1])) for i in at]
+
+    def finish(self, key, state):
+        return [(*key, *pair) for pair in state[1]]
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of a station longer than a day, by a reducer over its times in order.
+
+    Repeated times are dropped first, with partial aggregation, so a station
+    costs its reducer one row per distinct time.
+    """
+    times = weather(spark, data_dir).select("station", "time").dropna().distinct()
+    return reduce_sorted_groups(
+        times,
+        record_from_struct(times.schema),
+        ["station"],
+        ["time"],
+        Silences(86_400),
+        "station string, last_seen bigint, seen_again bigint",
+    )
+
+
 def verify_flagship_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flagship numbering, write it, and check the files position by position
-    against the layout the plan produced, on all fields and on the fields the
+    against the layout they should have, on all fields and on the fields the
     Weather schema orders.
 
-    The expected layout is each shard's rows in the order they leave the
-    shard's sort, numbered as they flow; the written layout is read back file
-    by file. One summary row per comparison.
+    The expected layout is worked out apart from the job (see
+    ``flagship_layout``); the written one is read back file by file. One
+    summary row per comparison.
     """
     numbered = J.custom_numbering(readings(spark, data_dir), FILES)
     out = fresh_folder(spark, "verify-flagship")
     write_avro(numbered.select(*J.FIELDS), out, J.WEATHER_NO_IGNORE)
     actual = J.read_sorted_output(spark, out, J.WEATHER_NO_IGNORE)
-    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    expected = J.custom_numbering(readings(spark, data_dir), FILES).select(
-        *J.FIELDS, "shard", (place + F.lit(1)).alias("pos")
-    )
+    expected = flagship_layout(readings(spark, data_dir), FILES)
     sets = {
         "all fields": compared_fields(J.WEATHER_NO_IGNORE, ordered_only=False),
         "ordered fields": compared_fields(J.WEATHER, ordered_only=True),
@@ -280,6 +362,20 @@ def verify_flagship_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reference statements (DuckDB) for tests --------------------------------------------
 
+FIRST_LAST_TEMPS_SQL = """
+SELECT station, time, min(temp) AS first_temp, max(temp) AS last_temp, max(temp::BIGINT - before) AS largest_step
+FROM (SELECT station, time, temp, lag(temp) OVER (PARTITION BY station, time ORDER BY temp) AS before
+      FROM weather WHERE station IS NOT NULL AND time IS NOT NULL AND temp IS NOT NULL)
+GROUP BY station, time
+"""
+
+STATION_OUTAGES_SQL = """
+SELECT station, last_seen, seen_again
+FROM (SELECT station, time AS last_seen, lead(time) OVER (PARTITION BY station ORDER BY time) AS seen_again
+      FROM (SELECT DISTINCT station, time FROM weather WHERE station IS NOT NULL AND time IS NOT NULL))
+WHERE seen_again - last_seen > 86400
+"""
+
 ACCEPTED = Q.ACCEPTED_READINGS
 
 CONFORMED_READINGS_SQL = ACCEPTED

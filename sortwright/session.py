@@ -45,3 +45,8 @@ def written_table(df, name: str = "table"):
     path = fresh_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many partitions a shuffle has on this cluster."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,9 +14,9 @@ registered on a cluster.
   shard per partition and sorted inside each: one file per shard, named
   ``part-NNNNN`` after the shard.
 
-Writes go through Spark's commit protocol, so a stopped job leaves no part
-files behind, and a finished output (marked by ``_SUCCESS``) is never
-rewritten: running a job again on the same output folder reuses it.
+Writes go through Spark's commit protocol: files appear when the whole job has
+succeeded, and what a stopped job left unfinished goes when the next run on the
+same folder commits. A folder that already holds files is refused.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 class OutputExists(RuntimeError):
-    """An output folder exists but holds no finished output."""
+    """An output folder already holds files."""
 
 
 def read_avro(
@@ -63,6 +63,15 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file or has more in it than a stopped job's unfinished work."""
+    if not _fs_exists(spark, path):
+        return False
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isFile() or any(s.getPath().getName() != "_temporary" for s in fs.listStatus(p))
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a finished Spark output (a ``_SUCCESS`` marker)."""
     return _fs_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -75,17 +84,12 @@ def write_avro(df: DataFrame, path: str, record: AvroType, compression: str | No
     enum symbol) make the write fail; set them aside with the conform
     operators first. Returns ``path``.
     """
-    spark = df.sparkSession
-    if is_finished(spark, path):
-        return path
-    if _fs_exists(spark, path):
-        raise OutputExists(
-            f"{path} exists without a finished output; choose a new folder for this run"
-        )
+    if _holds_files(df.sparkSession, path):
+        raise OutputExists(f"{path} already holds files; choose another folder for this run")
     writer = df.write.format(AVRO_FORMAT).option("avroSchema", to_json(record))
     if compression:
         writer = writer.option("compression", compression)
-    writer.mode("errorifexists").save(path)
+    writer.mode("append").save(path)
     return path
 
 
@@ -105,36 +109,32 @@ def shard_of_file(file_col) -> "F.Column":
 
 
 def file_schema(spark: SparkSession, path: str) -> AvroType:
-    """The writer schema stored in the header of the first Avro file under ``path``.
+    """The writer schema that the headers of all Avro files under ``path`` hold.
 
     Spark's schema for an Avro source drops field ``order`` attributes, enum
-    symbols, record names and where null sits in a union; the file header keeps
-    them. Only the header of one file is read, on the driver.
+    symbols, record names and where null sits in a union; the file headers keep
+    them. Only headers are read. Files with different schemas sort by different
+    rules, so they raise a ValueError that names one of them.
     """
     from sortwright.schema import parse
 
     jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    first = None
-    if fs.getFileStatus(root).isFile():
-        first = root
-    else:
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            p = files.next().getPath()
-            name = p.getName()
-            if not name.startswith("_") and not name.startswith(".") and fs.getFileStatus(p).getLen() > 0:
-                first = p
-                break
-    if first is None:
-        raise FileNotFoundError(f"no Avro file under {path}")
-    stream = fs.open(first)
-    try:
-        reader = jvm.org.apache.avro.file.DataFileStream(stream, jvm.org.apache.avro.generic.GenericDatumReader())
-        text = reader.getSchema().toString()
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    text = None
+    while files.hasNext():
+        status = files.next()
+        if status.getPath().getName()[0] in "_." or not status.getLen():
+            continue
+        reader = jvm.org.apache.avro.file.DataFileStream(
+            fs.open(status.getPath()), jvm.org.apache.avro.generic.GenericDatumReader()
+        )
+        own = reader.getSchema().toString()
         reader.close()
-    finally:
-        stream.close()
+        if text is not None and own != text:
+            raise ValueError(f"{status.getPath()} has another schema than the files before it")
+        text = own
+    if text is None:
+        raise FileNotFoundError(f"no Avro file under {path}")
     return parse(text)

@@ -17,7 +17,7 @@ from sortwright.sources.positions import relative_path, root_path, with_file_pos
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root``: ``path`` (relative), ``line_no``, ``line``."""
     scan = spark.read.option("recursiveFileLookup", "true").text(root)
-    numbered = with_file_positions(scan, roots=[root], pos_col="line_no", file_col="_file")
+    numbered = with_file_positions(scan, pos_col="line_no", file_col="_file")
     base = root_path(spark, root)
     return numbered.select(
         relative_path(F.col("_file"), base).alias("path"),

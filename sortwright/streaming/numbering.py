@@ -51,7 +51,6 @@ def start_numbering_stream(
     record: AvroType,
     files_per_trigger: int = 1,
     available_now: bool = True,
-    allowed_lateness_seconds: int | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps per-key counts of valid readings.
 
@@ -59,10 +58,8 @@ def start_numbering_stream(
     the stream's progress and state; ``updates_path`` receives one folder of
     changed key totals per micro-batch.
 
-    By default every late reading renumbers its group, so state keeps one count
-    per key forever. ``allowed_lateness_seconds`` bounds the state with an
-    event-time watermark on ``time``: Spark then drops state for times older
-    than the watermark, and readings later than that are not counted.
+    Every late reading renumbers its group, however late, so state keeps one
+    count per key.
     """
     stream = (
         spark.readStream.format(AVRO_FORMAT)
@@ -72,13 +69,7 @@ def start_numbering_stream(
         .load(input_path)
     )
     readings = conform(stream, record)
-    keys = [F.col(k) for k in KEY]
-    if allowed_lateness_seconds is not None:
-        readings = readings.withColumn("_event_time", F.timestamp_seconds("time")).withWatermark(
-            "_event_time", f"{int(allowed_lateness_seconds)} seconds"
-        )
-        keys.append(F.col("_event_time"))
-    counts = readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(*KEY, "n")
+    counts = readings.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)

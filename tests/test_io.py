@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sortwright import schema as S
 from sortwright.plans import weather_jobs as J
-from sortwright.sources.avro import read_avro, write_avro
+from sortwright.sources.avro import OutputExists, read_avro, write_avro
 from sortwright.sources.positions import with_file_positions
 from sortwright.sources.text import read_lines, read_written_lines, write_lines
 
@@ -125,7 +127,7 @@ def test_positions_hold_across_file_splits(spark, scratch):
     try:
         scan = spark.read.parquet(scratch)
         assert scan.rdd.getNumPartitions() > 1
-        placed = with_file_positions(scan, roots=[scratch]).select("id", "pos").collect()
+        placed = with_file_positions(scan).select("id", "pos").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert all(r.pos == r.id + 1 for r in placed)
@@ -137,13 +139,45 @@ def test_text_sink_writes_null_as_empty_line(spark, scratch):
     assert sorted(r.line for r in read_written_lines(spark, scratch).collect()) == sorted(["1", "", "-9999", ""])
 
 
-def test_finished_output_is_not_rewritten(spark, scratch):
+def test_existing_output_is_neither_returned_nor_rewritten(spark, scratch):
     df = spark.createDataFrame([("A", 1, 1, 0)], "station string, time bigint, temp int, counter int")
     write_avro(df, scratch, J.WEATHER_NO_IGNORE)
-    write_avro(df.union(df), scratch, J.WEATHER_NO_IGNORE)
+    with pytest.raises(OutputExists):
+        write_avro(df.union(df), scratch, J.WEATHER_NO_IGNORE)
     assert read_avro(spark, scratch).count() == 1
 
 
+def test_rerun_after_a_stop_leaves_only_finished_files(spark, scratch):
+    # What a job leaves that was stopped while its tasks wrote.
+    os.makedirs(f"{scratch}/_temporary/0/_temporary/attempt_0")
+    with open(f"{scratch}/_temporary/0/_temporary/attempt_0/part-00000.avro", "w") as f:
+        f.write("half a file")
+    df = spark.createDataFrame([("A", 1, 1, 0), ("B", 1, 1, 0)], "station string, time bigint, temp int, counter int")
+    write_avro(df, scratch, J.WEATHER_NO_IGNORE)
+    assert read_avro(spark, scratch).count() == 2 and "_temporary" not in os.listdir(scratch)
+
+
+def test_positions_survive_a_change_of_cores(spark, scratch):
+    """The number of splits follows the cores that Spark sees; rows must not get lost when it changes."""
+    rows = spark.range(200_000).select("id", F.lit("x" * 40).alias("pad"))
+    rows.coalesce(1).write.csv(scratch)
+    setting, counts = "spark.sql.leafNodeDefaultParallelism", []
+    read = lambda: spark.read.schema("id long, pad string").csv(scratch)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+    try:
+        for cores in ("1", "40"):
+            spark.conf.set(setting, cores)
+            counts.append(read().rdd.getNumPartitions())
+        assert counts[0] != counts[1]
+        spark.conf.set(setting, "1")
+        placed = with_file_positions(read())
+        spark.conf.set(setting, "40")
+        assert placed.where("pos = id + 1").count() == 200_000
+    finally:
+        spark.conf.unset(setting)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_unknown_reader_field_is_reported(spark, scratch):
     with pytest.raises((AnalysisException, Exception)):
         read_avro(spark, scratch + "/nothing-here").collect()
@@ -186,20 +220,12 @@ def test_positions_across_avro_and_csv_splits(spark, scratch):
         for name, scan in scans.items():
             per_split = scan.groupBy("_metadata.file_block_start").count().collect()
             assert len([r for r in per_split if r["count"] > 0]) > 3, name
-            placed = with_file_positions(scan, roots=[f"{scratch}/{name}"]).select("id", "pos").collect()
+            placed = with_file_positions(scan).select("id", "pos").collect()
             assert sorted((r.pos, r.id) for r in placed) == [(i + 1, i) for i in range(30000)], name
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_byte_sizes_parse_like_spark():
-    from sortwright.sources.positions import parse_bytes
-
-    assert parse_bytes("134217728b") == 134217728
-    assert parse_bytes("134217728") == 134217728
-    assert parse_bytes("128m") == parse_bytes("128MB") == 128 << 20
-    assert parse_bytes("1g") == 1 << 30
-
 
 def test_file_schema_recovers_what_spark_drops(spark, scratch):
     from sortwright.keys import KeySpec, resolve

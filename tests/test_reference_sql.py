@@ -25,6 +25,8 @@ CASES = [
     (wq.total_order_sort_weather, wq.TOTAL_ORDER_SQL),
     (wq.temp_lines_sink, wq.TEMP_LINES_SQL),
     (wq.verify_flagship_output, wq.VERIFY_SUMMARY_SQL),
+    (wq.first_last_temps, wq.FIRST_LAST_TEMPS_SQL),
+    (wq.station_outages, wq.STATION_OUTAGES_SQL),
     (rec.number_foo_duplicates, rec.FOO_COPIES_SQL),
     (rec.sort_foo_all_fields, rec.FOO_BY_ALL_FIELDS_SQL),
     (rec.partition_foo_by_fields, rec.FOO1_FOO2_SPREAD_SQL),

@@ -36,19 +36,3 @@ def test_restart_neither_loses_nor_doubles(spark, scratch):
             groups[(s, t)].append(tp)
     want = sorted((s, t, tp, i + 1) for (s, t), temps in groups.items() for i, tp in enumerate(sorted(temps)))
     assert got == want
-
-
-def test_lateness_bound_keeps_readings_within_it(spark, scratch):
-    rows = [("A", 3600, 5, 0), ("A", 3600, 3, 0), ("A", 7200, 1, 0)]
-    late = [("A", 3600, 4, 0)]
-    arrivals, state, updates = f"{scratch}/in", f"{scratch}/state", f"{scratch}/updates"
-    _arrive(spark, rows, f"{arrivals}/a1")
-    q = start_numbering_stream(spark, f"{arrivals}/*", state, updates, J.WEATHER_NO_IGNORE,
-                               allowed_lateness_seconds=30 * 86400)
-    q.awaitTermination()
-    _arrive(spark, late, f"{arrivals}/a2")
-    q = start_numbering_stream(spark, f"{arrivals}/*", state, updates, J.WEATHER_NO_IGNORE,
-                               allowed_lateness_seconds=30 * 86400)
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in numbered_table(spark, updates).collect())
-    assert got == [("A", 3600, 3, 1), ("A", 3600, 4, 2), ("A", 3600, 5, 3), ("A", 7200, 1, 1)]
