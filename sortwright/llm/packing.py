@@ -14,6 +14,7 @@ first, in groups that are large enough to fill their sequences.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -35,21 +36,49 @@ GROUP_SEQUENCES = 512
 _TEXTS = 256
 
 
+#: Lower-case letters that no normal form changes, and marks that end a word.
+_PLAIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f"[{_PLAIN}]+")
+_MARKS = re.compile(r"(?<=[a-z])[.,!]+(?=[ \n]|$)")
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+
 class WordCache(TokenCache):
-    """Words between spaces and line ends, by a public tokenizer file."""
+    """Words between spaces and line ends, by a public tokenizer file.
+
+    Where the tokenizer folds case and parts marks from letters itself, that is
+    done beforehand, which leaves fewer distinct words. Words of plain letters
+    then go straight to the tokenizer's model.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): level.pre_tokenize_str(c)[0][0] for c in _PLAIN}
+        self.folds = self._ids("ABC xyz.") == self._ids("abc") + self._ids("xyz") + self._ids(".")
+        self.direct = all(self._ids(w) == self._model_ids(w) for w in (_PLAIN, _PLAIN[::-1]))
         super().__init__()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _model_ids(self, word: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(word.translate(self.letters))]
+
     def parts(self, text: str) -> list[str]:
+        if self.folds and "<|" not in text:  # special tokens are told by their case
+            text = _MARKS.sub(r" \g<0>", text.encode().translate(_LOWER).decode())
         return text.replace("\n", " ").split(" ")
 
     def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+        plain = [self.direct and _PLAIN_WORD.fullmatch(p) is not None for p in parts]
+        others = [p for p, direct in zip(parts, plain) if not direct]
+        rest = iter(self.tokenizer.encode_batch(others, add_special_tokens=False))
+        found = [self._model_ids(p) if direct else next(rest).ids for p, direct in zip(parts, plain)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return sizes, np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes.sum()))
 

@@ -119,6 +119,19 @@ def test_packing_keeps_every_token_once(docs, empty, texts):
     assert packing.pack(packing.pieces(empty, path)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cached_words_give_the_tokenizers_ids(name, texts):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    odd = ["It's the END. Really?! a!. b,, c.\n", "É été Œuvre straße ŒUVRE. ñ ÿ.", "x <|endoftext|> A <|ENDOFTEXT|>", "a\u0301. I\u0307 Σας ΣΑΣ", "\t tab\x1c 12.5, 3", "don't. we'll, they've! I'd"]
+    if not packing.WordCache(path).folds:
+        pytest.skip("this tokenizer joins words with the white space before them")
+    own = [t for _, t in texts if t] + odd
+    cached = packing.WordCache(path).encode(own)
+    assert [x.tolist() for x in cached] == [e.ids for e in Tokenizer.from_file(path).encode_batch(own, add_special_tokens=False)]
+
+
 def test_fullest_sequence_closes_first():
     open_ = packing.OpenSequences(10, 2)
     assert [open_.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (1, 7)]
