@@ -27,7 +27,7 @@ SAMPLE_ROWS = 6_000
 WINDOW, STRIDE, HIDDEN, INPUTS = 32, 16, 8, 4
 WORD_BUCKETS, PIECE_BUCKETS = 1 << 18, 1 << 16
 TURNS, EPOCHS, BATCH, RATE = 3, 6, 128, 0.01
-_WINDOWS_AT_ONCE = 2048
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 2048, 100_000
 
 
 class Evidence(NamedTuple):
@@ -227,19 +227,21 @@ def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     y = np.asarray(labels, float)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(0, np.float32), np.zeros(0, np.float32), None)
-    parts = [_word_inputs([(t or "").encode("utf-8", "replace")]) for t in texts]
+    narrow = (np.int64, np.uint32, np.uint16, np.int32, np.int32)
+    parts = [[x.astype(k) for x, k in zip(_word_inputs([(t or "").encode("utf-8", "replace")]), narrow)] for t in texts]
     covered = [np.unique(p[2]) for p in parts]
     words = _count([np.unique(p[1]) for p in parts], y, WORD_BUCKETS)
     pieces = _count(covered, y, PIECE_BUCKETS)
     inputs = [_inputs(words.log_odds(p[1], int(k)), pieces.log_odds(p[2], int(k)), p[3], p[4]) for p, k in zip(parts, y)]
+    del parts, covered
     rng, network = np.random.default_rng(5), Network()
-    padded = [np.concatenate((x, np.zeros((1, INPUTS), np.float32))) for x in inputs]
-    first = np.concatenate(([0], np.cumsum([len(x) for x in inputs])))
-    everything = np.concatenate([*inputs, np.zeros((0, INPUTS), np.float32)])
+    ends = np.cumsum([len(x) for x in inputs])
+    groups = np.split(np.arange(len(inputs)), np.flatnonzero(np.diff(ends // _WORDS_AT_ONCE)) + 1)
     # to begin with, the worst window is around the word whose inputs tell most
     x, label = [], []
-    for rows, k in zip(padded, y):
-        if len(rows) > 1:
+    for own, k in zip(inputs, y):
+        if len(own):
+            rows = np.concatenate((own, np.zeros((1, INPUTS), np.float32)))
             at = int(np.argmax(rows[:-1, 0] + rows[:-1, 1]))
             for middle in (at, int(rng.integers(len(rows) - 1))) if k == 0 else (at,):
                 begin = max(0, min(middle - int(rng.integers(WINDOW)), len(rows) - 1 - WINDOW))
@@ -251,9 +253,13 @@ def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
         weight = np.where(label == 1, min(4.0, (label == 0).sum() / max(1, label.sum())), 1.0)
         network.train(x, label, weight, rng)
         if turn + 1 < TURNS:
-            _, place, doc = network.worst(everything, first)
-            rows = np.concatenate((everything, np.zeros((1, INPUTS), np.float32)))
-            x, label = np.concatenate((x[label == 0][::4], rows[place])), np.concatenate((label[label == 0][::4], y[doc]))
+            x, label = [x[label == 0][::4]], [label[label == 0][::4]]
+            for own in groups:
+                some = np.concatenate([inputs[i] for i in own])
+                _, place, doc = network.worst(some, np.concatenate(([0], np.cumsum([len(inputs[i]) for i in own]))))
+                x.append(np.concatenate((some, np.zeros((1, INPUTS), np.float32)))[place])
+                label.append(y[own][doc])
+            x, label = np.concatenate(x), np.concatenate(label)
     buckets = np.arange(WORD_BUCKETS), np.arange(PIECE_BUCKETS)
     return ToxicityModel(words.log_odds(buckets[0]), pieces.log_odds(buckets[1]), network)
 
