@@ -4,11 +4,15 @@ A record field whose type is not a union with null must hold a value. If it
 declares a default, a null there means "unset" and takes the default; if it has
 no default, the row cannot be a record and is quarantined with a reason that
 names every missing field in schema order. Enum fields only accept their exact
-symbols: case, spaces and every character count.
+symbols: case, spaces and every character count. The same holds inside nested
+records, arrays and maps, where the reason names the top-level field.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,33 +20,44 @@ from sortwright.functions.ordering import is_symbol
 from sortwright.schema import AvroType, nullable, spark_type
 
 
-def _enum_fields(record: AvroType):
-    out = []
-    for f in record.fields:
-        t = f.type
-        if t.kind == "union" and t.is_nullable_union:
-            t = t.non_null_branches()[0][1]
-        if t.kind == "enum":
-            out.append((f, t))
-    return out
+def _unfit(value: Column, t: AvroType) -> Column:
+    """True for values that ``t`` cannot hold, looking into records, arrays and maps; never null."""
+    branches = [b for _, b in t.non_null_branches()] if t.kind == "union" else [t]
+    within = _unfit_inside(value, branches[0]) if len(branches) == 1 else None
+    found = [c for c in (None if nullable(t) else value.isNull(), within) if c is not None]
+    return reduce(or_, found) if found else F.lit(False)
+
 
+def _unfit_inside(value: Column, t: AvroType) -> Column | None:
+    """Whether a value that is not null has a part that ``t`` cannot hold; None if it cannot have one."""
+    if t.kind == "enum":
+        return value.isNotNull() & ~is_symbol(value, t.symbols)
+    if t.kind == "record":
+        parts = [_unfit(value.getField(f.name), f.type) for f in t.fields if _can_be_unfit(f.type)]
+        return value.isNotNull() & reduce(or_, parts) if parts else None
+    if t.kind == "array" and _can_be_unfit(t.items):
+        return F.coalesce(F.exists(value, lambda x: _unfit(x, t.items)), F.lit(False))
+    if t.kind == "map" and _can_be_unfit(t.values):
+        return F.coalesce(F.exists(F.map_values(value), lambda x: _unfit(x, t.values)), F.lit(False))
+    return None
 
-def _bad_enum(f, t) -> Column:
-    c = F.col(f.name)
-    invalid = ~is_symbol(c, t.symbols)
-    if nullable(f.type):
-        return c.isNotNull() & invalid
-    return invalid
+
+def _can_be_unfit(t: AvroType) -> bool:
+    if not nullable(t) or t.kind == "enum":
+        return True
+    return any(b.kind in ("enum", "record", "array", "map") for _, b in t.non_null_branches())
 
 
 def _bad_reasons(record: AvroType) -> list[tuple[str, Column]]:
     reasons = []
-    enums = {f.name: (f, t) for f, t in _enum_fields(record)}
     for f in record.fields:
-        if f.name in enums:
-            reasons.append((f.name, _bad_enum(*enums[f.name])))
-        elif not nullable(f.type) and not f.has_default:
-            reasons.append((f.name, F.col(f.name).isNull()))
+        value = F.col(f.name)
+        if f.has_default and not nullable(f.type):
+            inside = _unfit_inside(value, f.type)  # a null takes the default
+            if inside is not None:
+                reasons.append((f.name, inside))
+        elif _can_be_unfit(f.type):
+            reasons.append((f.name, _unfit(value, f.type)))
     return reasons
 
 

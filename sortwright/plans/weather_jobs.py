@@ -168,6 +168,23 @@ def legacy_custom_sort_job(
     return _run(spark, legacy_path, output_path, custom_numbering, WEATHER_NO_IGNORE, WEATHER_NO_IGNORE, n)
 
 
+def archive_readings(readings: DataFrame, output_path: str, n: int = DEFAULT_FILES) -> DataFrame:
+    """Number readings as the flagship does, write ``n`` sorted files and return the readings as written."""
+    write_sorted_avro(custom_numbering(readings, n), output_path, WEATHER_NO_IGNORE)
+    return read_avro(readings.sparkSession, output_path, reader_schema=WEATHER_NO_IGNORE)
+
+
+def mixed_layout_sort_job(
+    spark: SparkSession, input_path: str, output_path: str, n: int = DEFAULT_FILES
+) -> DataFrame:
+    """Bring readings stored in the older and the current layout, side by side in one folder, into one archive.
+
+    Each file is read through WeatherNoIgnore whatever its own schema: 32-bit
+    times widen, humidity goes and a missing counter takes its default.
+    """
+    return archive_readings(accepted_readings(read_readings(spark, input_path)), output_path, n)
+
+
 def layout_report(spark: SparkSession, output_path: str, record: S.AvroType = WEATHER_NO_IGNORE) -> DataFrame:
     """Per written file: rows, distinct stations and whether rows ascend by
     (station, time, temp), read back file by file.

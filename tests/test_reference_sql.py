@@ -6,6 +6,7 @@ import pytest
 
 from sortwright.plans import observation_queries as obs
 from sortwright.plans import record_queries as rec
+from sortwright.plans import sounding_jobs
 from sortwright.plans import weather_queries as wq
 from tests.conftest import assert_same_rows
 
@@ -52,6 +53,7 @@ CASES = [
     (obs.sort_observations_composite_typed, obs.COMPOSITE_TYPED_POSITIONS_SQL),
     (obs.observation_group_numbering, obs.STATION_HOUR_NUMBERING_SQL),
     (obs.sorted_avro_sink_observations, obs.SORTED_SINK_POSITIONS_SQL),
+    (sounding_jobs.sorted_soundings, sounding_jobs.SORTED_SOUNDINGS_SQL),
 ]
 
 
