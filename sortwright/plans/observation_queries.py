@@ -245,16 +245,31 @@ def _attempts(df: DataFrame, table_name: str, record: S.AvroType, candidates) ->
 def reject_map_sort_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuse attrs (a map) as a sort, group or partition key; accept it as payload.
 
-    The accepted specification sorts and numbers all observations carrying
-    attrs along, and reports the rows and distinct keys it handled.
+    The accepted specification numbers all observations of each station and time
+    with attrs carried along, and reports the rows, the distinct keys and the
+    map entries that came through.
     """
-    candidates = [
+    refused = _attempts(observations(spark, data_dir), "observations", OBSERVATION, [
         ("sort", "attrs", KeySpec.of("attrs")),
         ("group", "station, attrs", KeySpec.of("station", "attrs")),
         ("partition", "attrs", KeySpec.of("attrs")),
-        ("sort", "station, time (attrs as payload)", KeySpec.of("station", "time")),
-    ]
-    return _attempts(observations(spark, data_dir), "observations", OBSERVATION, candidates)
+    ])
+    key = ["station", "time"]
+    rows = observations(spark, data_dir).select(*key, "obs_id", "attrs")
+    numbered = secondary_sort(rows, OBSERVATION, key, [*key, "obs_id"], key, parallelism(spark))
+    carried = numbered.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("counter") == 1).alias("n_keys"),
+        F.coalesce(F.sum(F.size("attrs")), F.lit(0)).alias("n_entries"),
+    ).select(
+        F.lit("observations").alias("source"),
+        F.lit("sort").alias("role"),
+        F.lit("station, time (attrs as payload)").alias("spec"),
+        F.lit(True).alias("accepted"),
+        F.lit(None).cast("string").alias("message"),
+        "*",
+    )
+    return refused.withColumn("n_entries", F.lit(None).cast("long")).unionByName(carried)
 
 
 def validate_key_specs(spark: SparkSession, data_dir: str) -> DataFrame:

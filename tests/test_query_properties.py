@@ -131,7 +131,10 @@ def test_map_keys_refused_and_payload_accepted(spark, table_dir):
     assert not out["attrs"].accepted and "attrs" in out["attrs"].message
     assert not out["station, attrs"].accepted
     payload = out["station, time (attrs as payload)"]
-    assert payload.accepted and payload.n_rows == obs.observations(spark, table_dir).count()
+    rows = obs.observations(spark, table_dir)
+    assert payload.accepted and payload.n_rows == rows.count()
+    assert payload.n_keys == rows.select("station", "time").distinct().count()
+    assert payload.n_entries == rows.selectExpr("sum(size(attrs))").first()[0]
 
 
 def test_key_specs_validated_before_reading(spark, table_dir):
