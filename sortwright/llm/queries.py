@@ -32,12 +32,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents in 16 shards whose row counts differ by one at most."""
+    """Documents in 16 shards whose row counts differ by one at most, and where each would be with one shard more."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     sized = _table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law")
     )
-    return sharding.sharded(sized, "doc_id", 16).withColumn("grown_shard", F.lit(None).cast("int"))
+    return sharding.sharded(sized, "doc_id", 16, grown=17)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

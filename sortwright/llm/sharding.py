@@ -1,31 +1,37 @@
 """Deal rows into shards of equal size with a consistent-hash ring and bounded loads.
 
-Every shard owns many arcs of a ring of hash values, and a key belongs to the
-shard that owns the arc it falls in. A full shard takes no more: keys beyond
-its bound go on clockwise to the next arc whose shard has room. Bounds add up
-to the number of rows and differ by one at most, so counts do too, and most
-keys stay with the owner of their arc when rows or shards are added.
+Every shard has many nodes on a ring of hash values, at places that depend on
+that shard alone, and a key belongs to the next node clockwise. A full shard
+takes no more: keys beyond its bound go on clockwise to the next node whose
+shard has room. Bounds add up to the number of rows and differ by one at most,
+so counts do too. Another shard only adds nodes, so apart from the keys that it
+takes over and some of those beyond a bound, all keys stay.
 
 Only counts decide where keys overflow, so the plan for the whole ring is made
-from one count per cell (a part of an arc), a number fixed by the parameters.
+from one count per cell (a part of the arc before a node), a number fixed by
+the parameters.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortwright.llm.text import mix
 from sortwright.session import written_table
 
-#: Arcs of each shard, and cells that the keys of an arc are dealt to.
+#: Nodes of each shard, and cells that the keys of an arc are dealt to.
 VIRTUAL_NODES, CELLS = 64, 16
 
 
-def ring_owners(shards: int, virtual_nodes: int) -> list[int]:
-    """The owner of each of ``shards * virtual_nodes`` equal arcs, clockwise."""
-    points = np.random.default_rng(1).permutation(shards * virtual_nodes)
-    return [int(p) % shards for p in points]
+def ring_nodes(shards: int, virtual_nodes: int) -> tuple[list[float], list[int]]:
+    """The places of all nodes in ascending order, and the shard of each."""
+    shard = np.repeat(np.arange(shards, dtype=np.uint64), virtual_nodes)
+    node = np.tile(np.arange(1, virtual_nodes + 1, dtype=np.uint64), shards)
+    places, first = np.unique(mix((shard << np.uint64(32)) + node).view(np.int64).astype(float), return_index=True)
+    return places.tolist(), shard[first].tolist()
 
 
 def ring_plan(counts: dict[tuple[int, int], int], owners: list[int], shards: int) -> list[tuple[int, int, int, int, int]]:
@@ -57,34 +63,52 @@ def ring_plan(counts: dict[tuple[int, int], int], owners: list[int], shards: int
     return sorted(plan)
 
 
-def sharded(rows: DataFrame, key: str, shards: int, virtual_nodes: int = VIRTUAL_NODES, cells: int = CELLS) -> DataFrame:
+def sharded(
+    rows: DataFrame, key: str, shards: int, virtual_nodes: int = VIRTUAL_NODES, cells: int = CELLS, grown: int | None = None
+) -> DataFrame:
     """``rows`` with ``shard`` (int) and ``slot`` (long, gapless from 0 in each shard).
 
     Shard counts differ by one at most. Null keys share one place on the ring.
     Rows with equal keys spread over the arc's cells and may part at a bound.
-    Columns named ``shard`` and ``slot`` are replaced.
+    With ``grown``, ``grown_shard`` (int) is each row's shard if there were so many.
+    Columns with the names of those added are replaced.
     """
-    owners = ring_owners(shards, virtual_nodes)
     placed = written_table(
-        rows.drop("shard", "slot")
-        .withColumn("_arc", F.pmod(F.xxhash64(F.col(key)), F.lit(len(owners))).cast("int"))
+        rows.drop("shard", "slot", *["grown_shard"] * (grown is not None))
+        .withColumn("_place", F.xxhash64(F.col(key)).cast("double"))
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_cell", F.pmod(F.xxhash64("_row"), F.lit(cells)).cast("int")),
         "ring",
     )
-    counts = {(r["_arc"], r["_cell"]): r["count"] for r in placed.groupBy("_arc", "_cell").count().collect()}
+    dealt = _dealt(placed, placed, shards, virtual_nodes, "_now")
+    dealt = dealt.withColumn("shard", F.col("_now.shard")).withColumn("slot", F.col("_now.slot"))
+    if grown is not None:
+        dealt = _dealt(dealt, placed, grown, virtual_nodes, "_grown").withColumn("grown_shard", F.col("_grown.shard"))
+    return dealt.drop("_place", "_row", "_cell", "_now", "_grown")
+
+
+def _dealt(rows: DataFrame, placed: DataFrame, shards: int, virtual_nodes: int, name: str) -> DataFrame:
+    """``rows`` with a struct of shard and slot; ``placed`` has the same rows and is cheap to count."""
+    places, owners = ring_nodes(shards, virtual_nodes)
+    bucket = Bucketizer(splits=[-np.inf, *places, np.inf], inputCol="_place", outputCol="_bucket")
+
+    def with_arc(df: DataFrame) -> DataFrame:
+        # beyond the last node the ring goes on to the first
+        return bucket.transform(df).withColumn("_arc", (F.col("_bucket") % len(owners)).cast("int")).drop("_bucket")
+
+    counts = {(r["_arc"], r["_cell"]): r["count"] for r in with_arc(placed).groupBy("_arc", "_cell").count().collect()}
     plan = placed.sparkSession.createDataFrame(
         _by_cell(ring_plan(counts, owners, shards)), "_arc int, _cell int, _runs array<struct<begin: long, shard: int, slot: long>>"
     )
     rank = F.row_number().over(Window.partitionBy("_arc", "_cell").orderBy("_row")) - F.lit(1)
     run = F.element_at(F.filter("_runs", lambda r: r["begin"] <= F.col("_rank")), -1)
     return (
-        placed.withColumn("_rank", rank.cast("long"))
+        with_arc(rows)
+        .withColumn("_rank", rank.cast("long"))
         .join(F.broadcast(plan), ["_arc", "_cell"])
         .withColumn("_run", run)
-        .withColumn("shard", F.col("_run.shard"))
-        .withColumn("slot", F.col("_run.slot") + F.col("_rank") - F.col("_run.begin"))
-        .drop("_arc", "_cell", "_row", "_rank", "_runs", "_run")
+        .withColumn(name, F.struct("_run.shard", (F.col("_run.slot") + F.col("_rank") - F.col("_run.begin")).alias("slot")))
+        .drop("_arc", "_rank", "_runs", "_run")
     )
 
 

@@ -149,10 +149,14 @@ def test_shards_differ_by_one_row_at_most(spark, docs, empty, texts):
     assert sharding.sharded(empty, "doc_id", 7).count() == 0
 
 
-def test_more_shards_move_few_keys():
-    counts = {(arc, 0): 10 for arc in range(8 * 64)}
-    owner = lambda shards: {(a, b): s for a, _, b, s, _ in sharding.ring_plan(counts, sharding.ring_owners(8, 64), shards)}
-    assert owner(8) == owner(8) and set(owner(8).values()) == set(range(8))
+def test_more_shards_move_few_keys(spark):
+    keys = spark.range(20_000)
+    place = lambda shards: {r.id: r.shard for r in sharding.sharded(keys, "id", shards).collect()}
+    few, more = place(8), place(9)
+    assert set(few.values()) == set(range(8)) and set(more.values()) == set(range(9))
+    assert sum(few[i] != more[i] for i in few) < 1.5 * len(few) / 9
+    both = sharding.sharded(keys, "id", 8, grown=9).collect()
+    assert {r.id: (r.shard, r.grown_shard) for r in both} == {i: (few[i], more[i]) for i in few}
 
 
 def test_nearest_vectors_match_brute_force(spark):
