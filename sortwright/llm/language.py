@@ -5,10 +5,14 @@ two texts counts the n-grams that both have, over the geometric mean of their
 numbers. Some labelled texts serve as landmarks: by the Nystrom method a text
 is described by its kernels with them alone, and one ridge regression per
 language separates it from the rest. Whole batches are scored by matrix products.
+
+Which language fits best says nothing about texts in none of them. Those show by
+how few of their n-grams are common in any one language (``familiarity``).
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +26,11 @@ from sortwright.llm.text import has_letter
 SAMPLE_ROWS, LANDMARKS = 3_000, 128
 LENGTHS, BUCKETS = 3, 1 << 16
 RIDGE, SHARPNESS = 1e-2, 4.0
+#: An n-gram is common in a language if more than this share of its labelled texts have it.
+COMMON = 0.02
 UNDETERMINED = "und"
 _STEP = 1 << 20
+_CODES = re.compile(r"(?<!\S)[^\s\d]*+\d\S*")
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -41,13 +48,15 @@ def grams(text: str | None) -> np.ndarray:
 
 
 class LanguageModel(NamedTuple):
-    """``landmarks`` holds the n-grams (of ``vocabulary``) of each landmark over the root of their number."""
+    """``landmarks`` holds the n-grams (of ``vocabulary``) of each landmark over the root of their number,
+    ``common`` which n-grams are common in each language."""
 
     languages: list[str]
     vocabulary: np.ndarray
     landmarks: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    common: np.ndarray
 
     def kernels(self, texts: list[str | None]) -> np.ndarray:
         seen = np.empty((len(texts), len(self.vocabulary)), np.float32)
@@ -70,21 +79,38 @@ class LanguageModel(NamedTuple):
         names = [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
         return names, np.where(known, share[np.arange(len(texts)), best], 0.0).astype(float)
 
+    def familiarity(self, texts: list[str | None]) -> np.ndarray:
+        """The share of each text's n-grams that are common in the language that has most of them.
+
+        Another language can only add to it. Words with digits (codes, numbers) are in no language
+        and don't count; texts without a letter in other words have 0.
+        """
+        out = np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            text = _CODES.sub("", text or "")
+            if self.languages and has_letter(text):
+                out[i] = self.common[:, np.flatnonzero(grams(text))].mean(axis=1).max()
+        return out
+
 
 def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
     """Fit on labelled texts. Without any, every text is undetermined."""
     names = sorted(set(languages))
     if not names:
-        return LanguageModel([], np.zeros(0, int), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0))
+        return LanguageModel([], np.zeros(0, int), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0), np.zeros((0, BUCKETS), bool))
     label = np.array([names.index(x) for x in languages])
     turn = np.zeros(len(label), int)
     for k in range(len(names)):
         turn[label == k] = np.arange((label == k).sum())
     chosen = np.lexsort((label, turn))[:landmarks]  # as many of each language as there are
     own = np.stack([grams(texts[i]) for i in chosen])
+    having = np.zeros((len(names), BUCKETS), np.int32)
+    for text, k in zip(texts, label):
+        having[k] += grams(text)
+    common = having > COMMON * np.bincount(label)[:, None]
     vocabulary = np.flatnonzero(own.any(axis=0))
     sides = (own[:, vocabulary] / np.sqrt(np.maximum(own.sum(axis=1), 1))[:, None]).T.astype(np.float32)
-    model = LanguageModel(names, vocabulary, sides, np.zeros((len(chosen), len(names))), np.zeros(len(names)))
+    model = LanguageModel(names, vocabulary, sides, np.zeros((len(chosen), len(names))), np.zeros(len(names)), common)
     kernel = np.concatenate([model.kernels(texts[i : i + 256]) for i in range(0, len(texts), 256)]).astype(float)
     value, vector = np.linalg.eigh(sides.T.astype(float) @ sides)
     good = value > 1e-6 * value.max()
