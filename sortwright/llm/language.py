@@ -16,14 +16,16 @@ import re
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortwright.llm.labelled import scored
 from sortwright.llm.text import has_letter
 
-#: Labelled texts to fit on, and landmarks over all languages.
+#: Labelled texts to fit on, and landmarks, both over all languages.
 SAMPLE_ROWS, LANDMARKS = 3_000, 128
+#: Texts that each language may have in the sample, however many languages there are.
+LEAST_ROWS = 32
 LENGTHS, BUCKETS = 3, 1 << 16
 RIDGE, SHARPNESS = 1e-2, 4.0
 #: An n-gram is common in a language if more than this share of its labelled texts have it.
@@ -94,7 +96,7 @@ class LanguageModel(NamedTuple):
 
 
 def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
-    """Fit on labelled texts. Without any, every text is undetermined."""
+    """Fit on labelled texts. Without any, every text is undetermined. Each language has a landmark at least."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros(0, int), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0), np.zeros((0, BUCKETS), bool))
@@ -102,7 +104,7 @@ def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS) -> L
     turn = np.zeros(len(label), int)
     for k in range(len(names)):
         turn[label == k] = np.arange((label == k).sum())
-    chosen = np.lexsort((label, turn))[:landmarks]  # as many of each language as there are
+    chosen = np.lexsort((label, turn))[: max(landmarks, len(names))]  # as many of each language as there are
     own = np.stack([grams(texts[i]) for i in chosen])
     having = np.zeros((len(names), BUCKETS), np.int32)
     for text, k in zip(texts, label):
@@ -128,10 +130,21 @@ def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS) -> L
 
 
 def fit_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on at most ``rows`` documents that have a ``lang`` and letters in their text."""
-    known = docs.where("lang is not null and text rlike '\\\\p{L}'")
-    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = known.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "text").toPandas().sort_values(["doc_id", "lang", "text"])
+    """Fit on documents that have a ``lang`` and letters in their text.
+
+    Every language gets an equal part of ``rows``, but ``LEAST_ROWS`` at least,
+    so that rare ones are learned too. The choice depends on hashes of the ids.
+    """
+    known = docs.where("lang is not null and doc_id is not null and text rlike '\\\\p{L}'")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n")).collect()
+    each = max(LEAST_ROWS, rows // max(1, len(sizes)))
+    # ids below the limit are enough for each language, and few enough to be ranked in one task
+    limits = docs.sparkSession.createDataFrame([(r["lang"], (2.0 * each + 64) / max(1, r["n"])) for r in sizes], "lang string, below double")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) / F.lit(float(1 << 31))
+    drawn = known.join(F.broadcast(limits), "lang").where(draw < F.col("below")).select("lang", "doc_id").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
+    chosen = drawn.withColumn("rank", rank).where(F.col("rank") <= each).select("lang", "doc_id")
+    sample = known.join(F.broadcast(chosen), ["lang", "doc_id"]).select("doc_id", "lang", "text").toPandas().sort_values(["doc_id", "lang", "text"])
     return fit(list(sample["text"]), list(sample["lang"]))
 
 

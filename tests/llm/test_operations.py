@@ -291,6 +291,23 @@ def test_language_of_unseen_texts(marked, docs, texts):
     assert language.languages(unseen, none).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learned(spark, marked):
+    rng = random.Random(5)
+    seen = marked[0].select("doc_id", "text", "lang")
+    rare = [(1000 + i, prose(rng, 60, "qwo zvi xny jju"), "cc") for i in range(6)]
+    model = language.fit_documents(seen.union(spark.createDataFrame(rare[:3], seen.schema)), rows=30)
+    assert model.languages == ["aa", "bb", "cc"] and model.predict([t for _, t, _ in rare])[0] == ["cc"] * 6
+
+
+def test_every_language_has_a_landmark():
+    rng = random.Random(6)
+    alphabet = [chr(0x4E00 + i) for i in range(900)]
+    names = [f"l{k:03}" for k in range(150)]
+    text = lambda k: "".join(rng.choices(alphabet[6 * k : 6 * k + 6], k=80))
+    model = language.fit([text(k) for k in range(150) for _ in range(2)], [n for n in names for _ in range(2)])
+    assert model.predict([text(k) for k in range(150)])[0] == names
+
+
 def test_rules_are_learned_and_applied(marked):
     seen, unseen = marked
     learned = rules.learn_documents(seen, seen)
