@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Text bytes and rows of one batch: its rows travel as one binary value.
 BATCH_BYTES, BATCH_ROWS = 4 << 20, 20_000
@@ -92,7 +93,7 @@ def _ipc(table: pa.Table) -> bytes:
 
 
 def with_shared_hashes(
-    docs: DataFrame, text: str, hashes_of: Hashes, finish: Finish, schema: str, carried: list[str] | None = None
+    docs: DataFrame, text: str, hashes_of: Hashes, finish: Finish, schema: StructType | str, carried: list[str] | None = None
 ) -> DataFrame:
     """``docs`` finished batch by batch, knowing which of their hashes are shared.
 

@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sortwright.llm import text as tx
 from sortwright.llm.components import connected_components
@@ -90,8 +91,9 @@ def shingled(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
         set_id = pa.array(tx.mix(sums + size.astype(np.uint64)).view(np.int64), mask=empty)
         return pa.table({"id": rows["id"], "n_shingles": size, "set_id": set_id, "shared": pa.array(held, pa.binary())})
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return with_shared_hashes(docs, "text", hashes_of, finish, f"id {kind}, n_shingles long, set_id long, shared binary")
+    # the type itself, not its name, which would lose what parts of a struct are never null
+    schema = StructType().add("id", docs.schema["id"].dataType).add("n_shingles", "long").add("set_id", "long").add("shared", "binary")
+    return with_shared_hashes(docs, "text", hashes_of, finish, schema)
 
 
 class _Forest:
