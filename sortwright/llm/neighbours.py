@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 LEAF, SHARD_VECTORS, QUERY_BLOCK = 256, 50_000, 20_000
 #: Slack for rounding, in distances between unit vectors.
 _SLACK = 1e-6
+#: Cosines that agree to so many decimals tie.
+DECIMALS = 12
+_NONE = np.iinfo(np.int64).min
 
 
 class Node(NamedTuple):
@@ -50,16 +53,25 @@ def _distance(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
 
 
 class Search:
-    """The k best of each query so far, as rows of the index and cosines."""
+    """The k best of each query so far; of equal cosines, those of the first rows of the index.
+
+    Each is held as one number that orders by rounded cosine, then by row.
+    """
 
     def __init__(self, unit: np.ndarray, queries: np.ndarray, k: int, factor: float):
         self.unit, self.queries, self.k, self.factor = unit, queries, k, factor
-        self.best = np.full((len(queries), k), -1, np.int64)
-        self.cosine = np.full((len(queries), k), -np.inf)
+        self.scale = min(10.0**DECIMALS, 2.0**61 / len(unit))
+        self.held = np.full((len(queries), k), _NONE)
 
     def radius(self, asks: np.ndarray) -> np.ndarray:
-        worst = self.cosine[asks, -1]
-        return np.where(np.isfinite(worst), np.sqrt(np.maximum(0, 2 - 2 * np.maximum(worst, -1))), np.inf)
+        worst = self.held[asks, -1]
+        cosine = (worst // len(self.unit) - 1) / self.scale
+        return np.where(worst > _NONE, np.sqrt(np.maximum(0, 2 - 2 * np.maximum(cosine, -1))), np.inf)
+
+    def found(self) -> tuple[np.ndarray, np.ndarray]:
+        """Queries and the rows found for them."""
+        query, place = np.nonzero(self.held > _NONE)
+        return query, len(self.unit) - 1 - self.held[query, place] % len(self.unit)
 
     def visit(self, node: Node, asks: np.ndarray) -> None:
         if not len(asks):
@@ -77,12 +89,9 @@ class Search:
         self.visit(node.inner, asks[~near_inner & reach])
 
     def _leaf(self, rows: np.ndarray, asks: np.ndarray) -> None:
-        cosine = np.concatenate((self.cosine[asks], self.queries[asks] @ self.unit[rows].T), axis=1)
-        row = np.concatenate((self.best[asks], np.broadcast_to(rows, (len(asks), len(rows)))), axis=1)
-        top = np.argpartition(-cosine, self.k - 1, axis=1)[:, : self.k]
-        top = np.take_along_axis(top, np.argsort(-np.take_along_axis(cosine, top, 1), axis=1), 1)
-        self.cosine[asks] = np.take_along_axis(cosine, top, 1)
-        self.best[asks] = np.take_along_axis(row, top, 1)
+        cosine = np.rint(self.scale * (self.queries[asks] @ self.unit[rows].T)).astype(np.int64)
+        both = np.concatenate((self.held[asks], cosine * len(self.unit) + (len(self.unit) - 1 - rows)), axis=1)
+        self.held[asks] = np.sort(np.partition(both, -self.k, axis=1)[:, -self.k :], axis=1)[:, ::-1]
 
 
 def _vectors(column: pa.ChunkedArray) -> np.ndarray:
@@ -94,12 +103,14 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
 def search_shard(ids: np.ndarray, vectors: np.ndarray, ask_ids: np.ndarray, asks: np.ndarray, k: int, factor: float):
     """(query, id, cosine) of the k nearest rows of one shard to each query, but for the query's own row.
 
-    Equal vectors are one entry of the tree, with their smallest ids.
+    Equal vectors are one entry of the tree, with their smallest ids. Entries
+    are in the order of these, so that ties go to the smaller id.
     """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     distinct, first, entry = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
-    entry = entry.ravel()
+    by_id = np.argsort(first)
+    distinct, entry = distinct[by_id], np.argsort(by_id)[entry.ravel()]
     by_entry = np.argsort(entry, kind="stable")
     begin = np.concatenate(([0], np.cumsum(np.bincount(entry))))
     norm = np.sqrt((distinct * distinct).sum(axis=1))
@@ -108,15 +119,14 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, ask_ids: np.ndarray, asks
     # a query may find its own row and nothing else in an entry, so one entry more is kept
     search = Search(unit, asks / ask_norm[:, None], min(k + 1, len(distinct)), factor)
     search.visit(build(unit, np.arange(len(distinct)), np.random.default_rng(4)), np.arange(len(asks)))
-    query, found = np.nonzero(search.best >= 0)
-    entries = search.best[query, found]
+    query, entries = search.found()
     cosine = (distinct[entries] * asks[query]).sum(axis=1) / (norm[entries] * ask_norm[query])
     size = np.minimum(begin[entries + 1] - begin[entries], k + 1)
     row = by_entry[np.arange(size.sum()) + np.repeat(begin[entries] - np.cumsum(size) + size, size)]
     query, cosine = np.repeat(query, size), np.repeat(cosine, size)
     other = ids[row] != ask_ids[query]
     query, row, cosine = query[other], row[other], cosine[other]
-    order = np.lexsort((ids[row], -cosine, query))
+    order = np.lexsort((ids[row], -np.round(cosine, DECIMALS), query))
     query, row, cosine = query[order], row[order], cosine[order]
     place = np.arange(len(query)) - np.searchsorted(query, query)
     top = place < k
@@ -134,7 +144,7 @@ def nearest(
 ) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` rows of ``vectors`` nearest to each row of ``queries``.
 
-    ``score`` is the cosine in double precision; ties go to the smaller id. A
+    ``score`` is the cosine in double precision; ties (to 12 decimals) go to the smaller id. A
     row is not its own neighbour (rows with the query's id are skipped).
     Vectors that are null, empty, zero or hold null or non-finite components,
     and rows without an id, take no part, nor do candidates of another length
@@ -162,5 +172,5 @@ def nearest(
         return pa.table(dict(zip(("query_id", "id", "score"), found)))
 
     found = base.union(asks).groupBy("width", "shard", "block").applyInArrow(search, "query_id long, id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DECIMALS)), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

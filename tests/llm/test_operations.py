@@ -178,6 +178,16 @@ def test_nearest_vectors_match_brute_force(spark):
     assert few.count() == 2 and neighbours.nearest(df.where("false"), df).count() == 0
 
 
+def test_ties_of_scaled_vectors_go_to_the_smallest_ids():
+    rng = np.random.default_rng(2)
+    v = rng.standard_normal((2000, 8))
+    ids = rng.permutation(2000)
+    v[:700] = v[0] * rng.integers(1, 900, 700)[:, None]
+    ask = int(ids[0])
+    query, found, cosine = neighbours.search_shard(ids, v, np.array([ask]), v[:1], 5, 1.0)
+    assert found.tolist() == [i for i in sorted(ids[:700].tolist()) if i != ask][:5] and np.allclose(cosine, 1)
+
+
 def test_pieces_equal_those_of_the_library(spark, docs, empty, texts, tmp_path):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2 as model
