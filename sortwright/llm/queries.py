@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortwright.llm import jaccard, language, neighbours, packing, quality, rules, sentencepieces, sharding, substrings, toxicity
+from sortwright.llm import audit, clusters, jaccard, language, neighbours, packing, quality, rules, sentencepieces, sharding, substrings, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,16 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = sentencepieces.encoded(docs, pieces)
     back = sentencepieces.decoded(ids.select("*", F.col("ids").alias("own")), pieces, "own")
     return back.select("doc_id", F.col("ids"), F.size("ids").alias("n_ids"), (F.xxhash64("text") == F.col("digest")).alias("round_trip"))
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order, and the good and toxic documents lost to each."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text")
+    marks = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = audit.text_failures(docs).join(marks, "doc_id", "left")
+    return audit.interactions(audit.later_copies(rows, "doc_id", "text_sha256", "E"), "source", "ABCDE", ["good", "toxic"])
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of eight, by ten rounds of exact k-means."""
+    return clusters.clustered(_table(spark, data_dir, "embeddings"), k=8, rounds=10, seed=3)
