@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortwright.llm import audit, clusters, jaccard, language, neighbours, packing, quality, rules, sentencepieces, sharding, substrings, toxicity
+from sortwright.llm import audit, clusters, jaccard, language, neighbours, packing, personal, quality, rules, sentencepieces, sharding, substrings, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,7 +37,9 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = _table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law")
     )
-    return sharding.sharded(sized, "doc_id", 16, grown=17)
+    dealt = sharding.sharded(sized, "doc_id", 16, grown=17).withColumnRenamed("grown_shard", "shard_of_17")
+    # only a law that the key alone decides could promise where a row goes when shards are added
+    return dealt.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "shard_of_17")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +111,13 @@ def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's cluster of eight, by ten rounds of exact k-means."""
     return clusters.clustered(_table(spark, data_dir, "embeddings"), k=8, rounds=10, seed=3)
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, card numbers and phone numbers in plain form in each document, and all personal data with what the model adds."""
+    docs = _table(spark, data_dir, "documents")
+    found = personal.personal_data(docs, personal.fit_documents(docs))
+    plain = F.filter("spans", lambda s: ~s["learned"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

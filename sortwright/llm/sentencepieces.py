@@ -36,6 +36,7 @@ _TEXTS = 2048
 _NONE = np.int64(1) << 40
 #: Added to a character that no piece covers, to stand for it among piece ids.
 _UNKNOWN = 1 << 24
+_BITMAP_SHIFT = np.uint64(64 - 22)
 
 
 class Pieces:
@@ -66,6 +67,9 @@ class Pieces:
         keys = np.array([_key(n) for n in names], np.uint64)
         order = np.argsort(keys)
         self.keys, self.key_ids = keys[order], np.array([self.ids[n] for n in names], np.int64)[order]
+        #: Whether any key begins with these bits: most substrings are no pieces and go no further.
+        self.likely = np.zeros(1 << 22, bool)
+        self.likely[self.keys >> _BITMAP_SHIFT] = True
         self.longest = max(map(len, names))
         self.low = min(self.score[list(self.ids.values())]) - 10
         # what a piece adds to a path: BPE only asks whether it can be made at all
@@ -196,20 +200,30 @@ class PieceCache(TokenCache):
         for end in range(1, length + 1):
             begin = np.arange(max(0, end - p.longest), end)
             key = (sums[:, end, None] - sums[:, begin]) * inverse[begin]
+            row, k = np.nonzero(p.likely[key >> _BITMAP_SHIFT])
+            key = key[row, k]
             at = np.minimum(np.searchsorted(p.keys, key), len(p.keys) - 1)
-            piece = np.where(p.keys[at] == key, p.key_ids[at], -1)
-            score = np.where(piece >= 0, p.worth[piece], -np.inf)
-            alone = piece[:, -1] < 0  # a character that no piece covers
-            piece[alone, -1], score[alone, -1] = codes[alone, end - 1].astype(np.int64) + _UNKNOWN, p.low
-            score += total[:, begin]
+            hit = p.keys[at] == key
+            row, k, piece = row[hit], k[hit], p.key_ids[at[hit]]
+            alone = np.ones(n, bool)  # a character that no piece covers
+            alone[row[k == len(begin) - 1]] = False
+            alone = np.flatnonzero(alone)
+            worth = np.concatenate((p.worth[piece], np.full(len(alone), p.low)))
+            piece = np.concatenate((piece, codes[alone, end - 1].astype(np.int64) + _UNKNOWN))
+            row, k = np.concatenate((row, alone)), np.concatenate((k, np.full(len(alone), len(begin) - 1)))
+            worth += total[row, begin[k]]
             if p.bpe:
-                row, k = np.nonzero(np.isfinite(score))
-                pair, at = np.unique(last[row, begin[k]] << 32 | piece[row, k], return_inverse=True)
-                joined = ~p.stand(pair >> 32, pair & 0xFFFFFFFF)[at]
-                score[row[joined], k[joined]] = -np.inf
+                fine = np.isfinite(worth)
+                row, k, piece, worth = row[fine], k[fine], piece[fine], worth[fine]
+                pair, at = np.unique(last[row, begin[k]] << 32 | piece, return_inverse=True)
+                fine = p.stand(pair >> 32, pair & 0xFFFFFFFF)[at]
+                row, k, piece, worth = row[fine], k[fine], piece[fine], worth[fine]
+            score = np.full((n, len(begin)), -np.inf)
+            ending = np.full((n, len(begin)), -1, np.int64)
+            score[row, k], ending[row, k] = worth, piece
             best = score.argmax(axis=1)
             every = np.arange(n)
-            total[:, end], last[:, end] = score[every, best], piece[every, best]
+            total[:, end], last[:, end] = score[every, best], ending[every, best]
         out: list[list[int]] = [[] for _ in parts]
         for i, ends in enumerate(last.tolist()):
             at = length

@@ -73,18 +73,19 @@ def sharded(
     With ``grown``, ``grown_shard`` (int) is each row's shard if there were so many.
     Columns with the names of those added are replaced.
     """
+    given = [c for c in rows.columns if c not in ("shard", "slot", *["grown_shard"] * (grown is not None))]
     placed = written_table(
-        rows.drop("shard", "slot", *["grown_shard"] * (grown is not None))
-        .withColumn("_place", F.xxhash64(F.col(key)).cast("double"))
+        rows.select(F.struct(*given).alias("_given"), F.xxhash64(F.col(key)).cast("double").alias("_place"))
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_cell", F.pmod(F.xxhash64("_row"), F.lit(cells)).cast("int")),
         "ring",
     )
     dealt = _dealt(placed, placed, shards, virtual_nodes, "_now")
-    dealt = dealt.withColumn("shard", F.col("_now.shard")).withColumn("slot", F.col("_now.slot"))
+    added = [F.col("_now.shard").alias("shard"), F.col("_now.slot").alias("slot")]
     if grown is not None:
-        dealt = _dealt(dealt, placed, grown, virtual_nodes, "_grown").withColumn("grown_shard", F.col("_grown.shard"))
-    return dealt.drop("_place", "_row", "_cell", "_now", "_grown")
+        dealt = _dealt(dealt, placed, grown, virtual_nodes, "_grown")
+        added.append(F.col("_grown.shard").alias("grown_shard"))
+    return dealt.select(*(F.col("_given")[c].alias(c) for c in given), *added)
 
 
 def _dealt(rows: DataFrame, placed: DataFrame, shards: int, virtual_nodes: int, name: str) -> DataFrame:

@@ -53,7 +53,7 @@ def _word_inputs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     values = tx.byte_values()[w.data]
     piece = np.zeros(len(values), np.uint64)
     for k in range(4):
-        piece[: len(piece) - k] += values[k:] * np.uint64(0x9E3779B97F4A7C15 + 0x632BE59BD9B4E01A * k & (1 << 64) - 1)
+        piece[: max(0, len(piece) - k)] += values[k:] * np.uint64(0x9E3779B97F4A7C15 + 0x632BE59BD9B4E01A * k & (1 << 64) - 1)
     piece = (tx.mix(piece) % np.uint64(PIECE_BUCKETS)).astype(np.int64)
     # pieces begin at the white space before a word and end with the one after it
     return w.first, (w.hashes % np.uint64(WORD_BUCKETS)).astype(np.int64), piece, w.start - 1, w.end - w.start - 1
@@ -223,8 +223,9 @@ def _count(sets: list[np.ndarray], y: np.ndarray, buckets: int) -> Evidence:
 
 
 def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
-    """Fit on labelled texts. If they don't hold both labels, every text scores 0."""
-    y = np.asarray(labels, float)
+    """Fit on labelled texts with words. If these don't hold both labels, every text scores 0."""
+    worded = [i for i, t in enumerate(texts) if t and t.strip(" \t\n\v\f\r")]
+    texts, y = [texts[i] for i in worded], np.asarray(labels, float)[worded]
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(0, np.float32), np.zeros(0, np.float32), None)
     narrow = (np.int64, np.uint32, np.uint16, np.int32, np.int32)

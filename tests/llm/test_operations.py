@@ -149,6 +149,21 @@ def test_shards_differ_by_one_row_at_most(spark, docs, empty, texts):
     assert sharding.sharded(empty, "doc_id", 7).count() == 0
 
 
+def test_keys_go_to_the_next_node_whose_shard_has_room(spark):
+    keys = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7).alias("id"), F.lit(1).alias("_place"), F.lit(2).alias("_row"))
+    placed = sharding.sharded(keys, "id", 5, virtual_nodes=4).withColumn("at", F.xxhash64("id").cast("double")).collect()
+    nodes = sorted(zip(*sharding.ring_nodes(5, 4)))
+    full = {s for s in range(5) if sum(r.shard == s for r in placed) == 3000 // 5}
+    assert full == set(range(5)) and placed[0].asDict().keys() == {"id", "_place", "_row", "shard", "slot", "at"}
+    owner = lambda at: next((s for place, s in nodes if at < place), nodes[0][1])
+    own = Counter(owner(r.at) for r in placed)
+    for r in placed:  # a key leaves its owner only if more keys belong there than fit
+        assert r.shard == owner(r.at) or own[owner(r.at)] > 600
+    for s in range(5):
+        kept = sum(r.shard == s == owner(r.at) for r in placed)
+        assert kept == min(own[s], 600)
+
+
 def test_more_shards_move_few_keys(spark):
     keys = spark.range(20_000)
     place = lambda shards: {r.id: r.shard for r in sharding.sharded(keys, "id", shards).collect()}
@@ -260,6 +275,15 @@ def test_quality_of_unseen_texts(marked, docs, empty, texts):
     assert quality.quality_scores(empty, model).count() == 0
 
 
+@pytest.mark.parametrize("labelled", [[("", 1), ("good text here", 0)], [(None, 0), (" ", 1)], [("one", 1), ("", 0), ("two", 0)], []])
+def test_toxicity_learns_and_scores_empty_texts(labelled):
+    model = toxicity.fit([t for t, _ in labelled], np.array([y for _, y in labelled]))
+    for batch in ([""], [None], ["", "bad", None, " "], []):
+        scores = model.predict(batch)
+        assert len(scores) == len(batch) and ((scores >= 0) & (scores <= 1)).all()
+        assert all(s == 0 for s, t in zip(scores, batch) if not (t or "").strip())
+
+
 def test_toxicity_of_unseen_texts(marked, docs, texts):
     seen, unseen = marked
     model = toxicity.fit_documents(seen, seen)
