@@ -371,10 +371,16 @@ def invented(snippets: list[str], count: int, seed: int) -> list[tuple[str, list
 
 
 def fit_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", snippets: int = SNIPPETS) -> SpanModel:
-    """Learn from invented data in bits of at most ``snippets`` documents, chosen by a hash of their ids."""
+    """Learn from invented data in bits of at most ``snippets`` documents, chosen by a hash of their ids.
+
+    A threshold on the hash keeps some four times as many, so that the choice
+    doesn't bring a share of every task's rows together.
+    """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     place = F.pmod(F.xxhash64(id_col), F.greatest(F.char_length(text) - SNIPPET_CHARS, F.lit(1))).cast("int") + 1
-    bits = docs.select(F.xxhash64(id_col).alias("h"), F.substring(text, place, F.lit(SNIPPET_CHARS)).alias("bit"))
+    highest = int(min(1.0, 4 * snippets / max(1, docs.count())) * (2**64 - 1)) - 2**63
+    near = docs.where(F.xxhash64(id_col) <= highest)
+    bits = near.select(F.xxhash64(id_col).alias("h"), F.substring(text, place, F.lit(SNIPPET_CHARS)).alias("bit"))
     return learn(invented([r["bit"] for r in bits.orderBy("h", "bit").limit(snippets).collect()], EXAMPLES, 1))
 
 
