@@ -21,6 +21,7 @@ from sortwright.plans.tables import table
 from sortwright.session import fresh_folder
 from sortwright.sources.avro import read_avro, shard_of_file, write_sorted_avro
 from sortwright.sources.positions import with_file_positions
+from sortwright.sources.publish import publish, published_folder
 
 SOUNDING = S.load("sounding")
 DEFAULT_FILES = 10
@@ -64,8 +65,9 @@ def sort_soundings(soundings: DataFrame, output_path: str, n: int = DEFAULT_FILE
         n,
         shard=shard_of(record_hash(SOUNDING, LAUNCH), n),
     )
-    write_sorted_avro(numbered, output_path, NUMBERED_SOUNDING)
-    written = read_avro(soundings.sparkSession, output_path, reader_schema=NUMBERED_SOUNDING)
+    spark = soundings.sparkSession
+    publish(spark, output_path, lambda folder: write_sorted_avro(numbered, folder, NUMBERED_SOUNDING))
+    written = read_avro(spark, published_folder(spark, output_path), reader_schema=NUMBERED_SOUNDING)
     placed = with_file_positions(written.select("sounding_id", "counter"))
     return placed.select("sounding_id", shard_of_file(F.col("file")).alias(SHARD), "counter", "pos")
 

@@ -18,7 +18,9 @@ Rows missing station, time or temp cannot be records and are set aside before
 the shuffle; an unset counter takes the schema default 0. Each job plans as one
 scan, one exchange, one sort and a window that numbers rows in place.
 Each returns the written files read back, with ``shard`` (file number) and
-``pos`` (1-based place in the file).
+``pos`` (1-based place in the file). Output folders are published in one step
+(see ``sources.publish``): a job may be stopped at any moment and run again on
+the same path, and readers see the old files until the new ones are complete.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from sortwright.operators.grouping import SHARD, secondary_sort
 from sortwright.operators.verify import file_order_pieces, file_order_report
 from sortwright.sources.avro import read_avro, shard_of_file, write_sorted_avro
 from sortwright.sources.positions import with_file_positions
+from sortwright.sources.publish import publish, published_folder
 
 WEATHER_NO_IGNORE = S.load("weather_no_ignore")
 WEATHER = S.load("weather")
@@ -71,7 +74,7 @@ def read_readings(spark: SparkSession, input_path: str, record: S.AvroType = WEA
 
 def read_sorted_output(spark: SparkSession, output_path: str, record: S.AvroType) -> DataFrame:
     """Read a job's files back: the record fields, ``shard`` and ``pos`` in its file."""
-    scan = read_avro(spark, output_path, reader_schema=record)
+    scan = read_avro(spark, published_folder(spark, output_path), reader_schema=record)
     placed = with_file_positions(scan)
     return placed.select(*[f.name for f in record.fields], shard_of_file(F.col("file")).alias(SHARD), "pos")
 
@@ -133,7 +136,8 @@ def composite_numbering(readings: DataFrame, n: int = DEFAULT_FILES) -> DataFram
 
 def _run(spark, input_path, output_path, numbering, reader, writer, n):
     readings = accepted_readings(read_readings(spark, input_path, reader), reader)
-    write_sorted_avro(numbering(readings, n), output_path, writer)
+    numbered = numbering(readings, n)
+    publish(spark, output_path, lambda folder: write_sorted_avro(numbered, folder, writer))
     return read_sorted_output(spark, output_path, writer)
 
 
@@ -170,8 +174,14 @@ def legacy_custom_sort_job(
 
 def archive_readings(readings: DataFrame, output_path: str, n: int = DEFAULT_FILES) -> DataFrame:
     """Number readings as the flagship does, write ``n`` sorted files and return the readings as written."""
-    write_sorted_avro(custom_numbering(readings, n), output_path, WEATHER_NO_IGNORE)
-    return read_avro(readings.sparkSession, output_path, reader_schema=WEATHER_NO_IGNORE)
+    spark, numbered = readings.sparkSession, custom_numbering(readings, n)
+    publish(spark, output_path, lambda folder: write_sorted_avro(numbered, folder, WEATHER_NO_IGNORE))
+    return read_archive(spark, output_path)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The readings of an archive as last published."""
+    return read_avro(spark, published_folder(spark, path), reader_schema=WEATHER_NO_IGNORE)
 
 
 def mixed_layout_sort_job(
@@ -193,7 +203,7 @@ def layout_report(spark: SparkSession, output_path: str, record: S.AvroType = WE
     ``file_order_pieces``), so no row is shuffled; stations are counted with
     partial aggregation.
     """
-    scan = read_avro(spark, output_path, reader_schema=record)
+    scan = read_avro(spark, published_folder(spark, output_path), reader_schema=record)
     pieces = file_order_pieces(scan, ["station", "time", "temp"])
     order = file_order_report(pieces)
     stations = scan.select(F.col("_metadata.file_path").alias("file"), "station").groupBy("file").agg(

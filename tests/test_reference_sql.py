@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from sortwright.plans import archive_jobs
 from sortwright.plans import observation_queries as obs
 from sortwright.plans import record_queries as rec
 from sortwright.plans import sounding_jobs
@@ -53,6 +54,8 @@ CASES = [
     (obs.sort_observations_composite_typed, obs.COMPOSITE_TYPED_POSITIONS_SQL),
     (obs.observation_group_numbering, obs.STATION_HOUR_NUMBERING_SQL),
     (obs.sorted_avro_sink_observations, obs.SORTED_SINK_POSITIONS_SQL),
+    (archive_jobs.updated_weather_archive, archive_jobs.UPDATED_ARCHIVE_SQL),
+    (archive_jobs.weather_archive_changes, archive_jobs.ARCHIVE_CHANGES_SQL),
     (sounding_jobs.sorted_soundings, sounding_jobs.SORTED_SOUNDINGS_SQL),
 ]
 
