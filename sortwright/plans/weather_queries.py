@@ -9,6 +9,8 @@ output itself requires its rows together (one file per station shard).
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,10 +26,11 @@ from sortwright.functions.hashing import (
     utf8_signed_hash,
 )
 from sortwright.functions.ordering import utf16_key
-from sortwright.keys import KeySpec, record_from_struct
-from sortwright.operators.grouping import GroupReducer, number_global_runs, reduce_sorted_groups, secondary_sort
+from sortwright.keys import KeySpec
+from sortwright.operators.grouping import GroupReducer, number_global_runs, reduce_sorted_groups
 from sortwright.operators.partitioning import partition_by_schema, place_by_shard, spread_report
-from sortwright.operators.sorting import TIEBREAK, input_position, range_partitions, with_global_position
+from sortwright.operators.running import running
+from sortwright.operators.sorting import TIEBREAK, input_position, offset_lookup, range_partitions, with_global_position
 from sortwright.operators.verify import compare_positions, compared_fields, difference_summary
 from sortwright.plans import weather_jobs as J
 from sortwright.plans import sqlparts as Q
@@ -36,7 +39,7 @@ from sortwright.session import fresh_folder
 from sortwright.sources.avro import write_avro
 from sortwright.sources.text import read_written_lines, write_lines
 
-FILES = 10
+FILES, DAY = 10, 86_400
 
 
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,40 +115,36 @@ def station_order_utf16(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rank_stations(spark, data_dir, utf16_key(F.col("station")))
 
 
+def _in_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings(spark, data_dir).select("station", "time", "temp", J.station_shard(F.col("station"), FILES).cast("int").alias("shard"))
+
+
 def number_runs_per_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard by station hash, sort by (time, temp) inside each shard and number each
-    shard's runs of equal time; stations mix inside a run."""
-    numbered = secondary_sort(
-        readings(spark, data_dir),
-        J.WEATHER_NO_IGNORE,
-        ["station"],
-        ["time", "temp"],
-        ["time"],
-        FILES,
-        shard=J.station_shard(F.col("station"), FILES),
-    )
-    return numbered.select("station", "time", "temp", "shard", "counter")
+    shard's runs of equal time; stations mix inside a run.
+
+    The shards follow each other in one order that is cut into ranges, so there
+    are as many tasks as the cluster takes, not one for each shard.
+    """
+    orders = [F.col("shard").asc(), F.col("time").asc(), F.col("temp").asc()]
+    numbered = number_global_runs(_in_shards(spark, data_dir), orders, [F.col("shard"), F.col("time")])
+    return numbered.select("station", "time", "temp", "shard", F.col("counter").cast("int"))
 
 
 def number_adjacent_runs_per_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard by station hash, sort each shard by (station, time, temp) and number
     rows within each shard's runs of equal temp; ``pos`` is the place in the shard.
 
-    The group key is not a prefix of the sort key, so runs are found between
-    sorted neighbours in one vectorised pass per shard; the result depends on
-    the shard function and count.
+    Like ``number_runs_per_shard``, with each shard's first place taken from
+    the rows of the shards before it.
     """
-    numbered = secondary_sort(
-        readings(spark, data_dir),
-        J.WEATHER_NO_IGNORE,
-        ["station"],
-        ["station", "time", "temp"],
-        ["temp"],
-        FILES,
-        shard=J.station_shard(F.col("station"), FILES),
+    orders = [F.col(c).asc() for c in ("shard", "station", "time", "temp")]
+    numbered = number_global_runs(_in_shards(spark, data_dir), orders, [F.col("shard"), F.col("temp")])
+    sizes = {r["shard"]: r["count"] for r in numbered.groupBy("shard").count().collect()}
+    before = [sum(sizes.get(s, 0) for s in range(shard)) for shard in range(FILES)]
+    return numbered.select(
+        "station", "time", "temp", "shard", F.col("counter").cast("int"), (F.col("pos") - offset_lookup(before, F.col("shard"))).alias("pos")
     )
-    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return numbered.select("station", "time", "temp", "shard", "counter", (place + F.lit(1)).alias("pos"))
 
 
 def number_with_empty_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,18 +171,11 @@ def number_adjacent_runs_weather(spark: SparkSession, data_dir: str) -> DataFram
 def station_running_max_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest temp so far at every reading of a station, in (time, temp) order.
 
-    Readings are first reduced to one maximum per (station, time) with partial
-    aggregation; the running maximum over earlier times is a window over those
-    few rows per station, then joined back on (station, time). The hot
-    station's rows never meet in one task.
+    The maximum is carried over ranges of the order, so a station's readings
+    spread over many tasks.
     """
     r = readings(spark, data_dir).select("station", "time", "temp")
-    per_time = r.groupBy("station", "time").agg(F.max("temp").alias("_tmax"))
-    earlier = Window.partitionBy("station").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_time.select("station", "time", F.max("_tmax").over(earlier).alias("_prior"))
-    joined = r.join(prior, ["station", "time"])
-    running = F.greatest(F.col("temp"), F.coalesce(F.col("_prior"), F.col("temp")))
-    return joined.select("station", "time", "temp", running.cast("int").alias("running_max"))
+    return running(r, ["station"], [F.col("time").asc(), F.col("temp").asc()], "temp", "running_max", how="max")
 
 
 def reduce_groups_temp_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,14 +212,8 @@ def total_order_sort_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     write_avro(ordered.select(*J.FIELDS), out, J.WEATHER_NO_IGNORE)
     placed = J.read_sorted_output(spark, out, J.WEATHER_NO_IGNORE)
     counts = dict(placed.groupBy("shard").count().collect())
-    before, acc = {}, 0
-    for f in sorted(counts):
-        before[f] = acc
-        acc += counts[f]
-    offset = F.element_at(
-        F.create_map(*[x for f in sorted(before) for x in (F.lit(f), F.lit(before[f]).cast("long"))]),
-        F.col("shard"),
-    ) if before else F.lit(0).cast("long")
+    before = [0, *accumulate(counts.get(f, 0) for f in range(max(counts, default=0)))]
+    offset = offset_lookup(before, F.col("shard"))
     return placed.select(*J.FIELDS, (offset + F.col("pos")).cast("long").alias("pos"))
 
 
@@ -300,42 +286,50 @@ def first_last_temps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-class Silences(GroupReducer):
-    """Neighbouring times of a group that are further apart than ``seconds``."""
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of a station longer than a day: its last reading before and its first one after.
 
-    def __init__(self, seconds: int):
-        self.seconds = seconds
+    Repeated times are dropped first, with partial aggregation; each time then
+    meets the one before it, carried over ranges of (station, time).
+    """
+    times = weather(spark, data_dir).select("station", "time").dropna().distinct()
+    seen = running(times, ["station"], [F.col("time").asc()], "time", "last_seen", itself=False)
+    return seen.where("time - last_seen > 86400").select("station", "last_seen", F.col("time").alias("seen_again"))
 
-    def start(self, key):
-        return None, []
 
-    def update(self, state, chunk):
-        last, found = state
-        times = chunk["time"].to_numpy("int64")
-        if last is not None:
-            times = np.concatenate(([last], times))
-        at = np.flatnonzero(np.diff(times) > self.seconds)
-        return int(times[-1]), found + [(int(times[i]), int(times[i + 1])) for i in at]
+def observations_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observation with its station's latest weather reading at or before its time.
 
-    def finish(self, key, state):
-        return [(*key, *pair) for pair in state[1]]
+    Readings and observations go through one order of (station, time), readings
+    first, and the last reading is carried along. Of several readings at one
+    time only the highest temp takes part, so repeats cost nothing.
+    """
+    latest = F.struct(F.col("time"), F.max("temp").alias("temp"))
+    known = weather(spark, data_dir).dropna(subset=["station", "time", "temp"]).groupBy("station", "time").agg(latest.alias("reading"))
+    asked = table(spark, data_dir, "observations").select("obs_id", "station", "time")
+    both = asked.withColumn("asks", F.lit(True)).unionByName(known.withColumn("asks", F.lit(False)), allowMissingColumns=True)
+    found = running(both, ["station"], [F.col("time").asc(), F.col("asks").asc()], "reading", "latest")
+    return found.where("asks").select("obs_id", "station", "time", F.col("latest.time").alias("reading_time"), F.col("latest.temp").alias("temp"))
 
 
-def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of a station longer than a day, by a reducer over its times in order.
+def station_daily_temps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's mean temp of each UTC day, weighted by how long temps held.
 
-    Repeated times are dropped first, with partial aggregation, so a station
-    costs its reducer one row per distinct time.
+    A temp holds until the station's next reading, a day at most. Of several
+    readings at one time the (lower) middle one counts.
     """
-    times = weather(spark, data_dir).select("station", "time").dropna().distinct()
-    return reduce_sorted_groups(
-        times,
-        record_from_struct(times.schema),
-        ["station"],
-        ["time"],
-        Silences(86_400),
-        "station string, last_seen bigint, seen_again bigint",
+    usable = weather(spark, data_dir).dropna(subset=["station", "time", "temp"]).where("temp <> -9999")
+    middle = usable.groupBy("station", "time").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY temp)").cast("int").alias("temp"))
+    held = running(middle, ["station"], [F.col("time").desc()], "time", "next", itself=False)
+    until = F.least(F.coalesce("next", F.col("time") + DAY), F.col("time") + DAY)
+    day = lambda time: F.expr(f"({time} - pmod({time}, {DAY})) div {DAY}")
+    spans = held.select("station", "temp", "time", until.alias("until")).withColumn("last", F.col("until") - 1)
+    spans = spans.withColumn("day", F.explode(F.sequence(day("time"), day("last"))))
+    seconds = F.least("until", (F.col("day") + 1) * DAY) - F.greatest("time", F.col("day") * DAY)
+    daily = spans.withColumn("seconds", seconds).groupBy("station", "day").agg(
+        F.sum("seconds").alias("seconds"), F.sum(F.col("seconds") * F.col("temp")).alias("total")
     )
+    return daily.select("station", "day", "seconds", (F.col("total") / F.col("seconds")).alias("mean_temp"))
 
 
 def verify_flagship_output(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,6 +370,23 @@ FROM (SELECT station, time AS last_seen, lead(time) OVER (PARTITION BY station O
 WHERE seen_again - last_seen > 86400
 """
 
+LATEST_READINGS_SQL = """
+WITH r AS (SELECT station, time, max(temp) AS temp FROM weather
+           WHERE station IS NOT NULL AND time IS NOT NULL AND temp IS NOT NULL GROUP BY station, time)
+SELECT o.obs_id, o.station, o.time, r.time AS reading_time, r.temp
+FROM observations o ASOF LEFT JOIN r ON o.station = r.station AND o.time >= r.time
+"""
+
+DAILY_TEMPS_SQL = """
+WITH r AS (SELECT station, time, quantile_disc(temp, 0.5) AS temp FROM weather
+           WHERE station IS NOT NULL AND time IS NOT NULL AND temp IS NOT NULL AND temp <> -9999 GROUP BY station, time),
+h AS (SELECT *, least(coalesce(lead(time) OVER (PARTITION BY station ORDER BY time), time + 86400), time + 86400) AS until FROM r),
+d AS (SELECT *, unnest(range(time // 86400, (until - 1) // 86400 + 1)) AS day FROM h),
+s AS (SELECT station, day, temp, least(until, (day + 1) * 86400) - greatest(time, day * 86400) AS seconds FROM d)
+SELECT station, day, sum(seconds)::BIGINT AS seconds, sum(seconds * temp)::DOUBLE / sum(seconds) AS mean_temp
+FROM s GROUP BY station, day
+"""
+
 ACCEPTED = Q.ACCEPTED_READINGS
 
 CONFORMED_READINGS_SQL = ACCEPTED

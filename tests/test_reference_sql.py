@@ -29,6 +29,8 @@ CASES = [
     (wq.verify_flagship_output, wq.VERIFY_SUMMARY_SQL),
     (wq.first_last_temps, wq.FIRST_LAST_TEMPS_SQL),
     (wq.station_outages, wq.STATION_OUTAGES_SQL),
+    (wq.observations_latest_reading, wq.LATEST_READINGS_SQL),
+    (wq.station_daily_temps, wq.DAILY_TEMPS_SQL),
     (rec.number_foo_duplicates, rec.FOO_COPIES_SQL),
     (rec.sort_foo_all_fields, rec.FOO_BY_ALL_FIELDS_SQL),
     (rec.partition_foo_by_fields, rec.FOO1_FOO2_SPREAD_SQL),
