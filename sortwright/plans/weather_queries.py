@@ -31,11 +31,11 @@ from sortwright.operators.grouping import GroupReducer, number_global_runs, redu
 from sortwright.operators.partitioning import partition_by_schema, place_by_shard, spread_report
 from sortwright.operators.running import running
 from sortwright.operators.sorting import TIEBREAK, input_position, offset_lookup, range_partitions, with_global_position
-from sortwright.operators.verify import compare_positions, compared_fields, difference_summary
+from sortwright.operators.verify import compare_blocks, compared_fields, difference_summary
 from sortwright.plans import weather_jobs as J
 from sortwright.plans import sqlparts as Q
 from sortwright.plans.tables import table
-from sortwright.session import fresh_folder
+from sortwright.session import fresh_folder, written_table
 from sortwright.sources.avro import write_avro
 from sortwright.sources.text import read_written_lines, write_lines
 
@@ -345,13 +345,13 @@ def verify_flagship_output(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_folder(spark, "verify-flagship")
     write_avro(numbered.select(*J.FIELDS), out, J.WEATHER_NO_IGNORE)
     actual = J.read_sorted_output(spark, out, J.WEATHER_NO_IGNORE)
-    expected = flagship_layout(readings(spark, data_dir), FILES)
+    expected = written_table(flagship_layout(readings(spark, data_dir), FILES), "layout")
     sets = {
         "all fields": compared_fields(J.WEATHER_NO_IGNORE, ordered_only=False),
         "ordered fields": compared_fields(J.WEATHER, ordered_only=True),
     }
-    compared = compare_positions(actual, expected, sets)
-    return difference_summary(compared, list(sets))
+    compared, agreed = compare_blocks(actual, expected, sets)
+    return difference_summary(compared, list(sets), agreed)
 
 
 # -- reference statements (DuckDB) for tests --------------------------------------------
