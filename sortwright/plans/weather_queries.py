@@ -12,6 +12,7 @@ from __future__ import annotations
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +28,10 @@ from sortwright.functions.hashing import (
 )
 from sortwright.functions.ordering import utf16_key
 from sortwright.keys import KeySpec
-from sortwright.operators.grouping import GroupReducer, number_global_runs, reduce_sorted_groups
+from sortwright.operators.grouping import number_global_runs
 from sortwright.operators.partitioning import partition_by_schema, place_by_shard, spread_report
 from sortwright.operators.running import running
+from sortwright.operators.segments import SegmentReducer, reduce_segments
 from sortwright.operators.sorting import TIEBREAK, input_position, offset_lookup, range_partitions, with_global_position
 from sortwright.operators.verify import compare_blocks, compared_fields, difference_summary
 from sortwright.plans import weather_jobs as J
@@ -123,20 +125,20 @@ def number_runs_per_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard by station hash, sort by (time, temp) inside each shard and number each
     shard's runs of equal time; stations mix inside a run.
 
-    The shards follow each other in one order that is cut into ranges, so there
-    are as many tasks as the cluster takes, not one for each shard.
+    The time leads the sort key, so a shard's run is all its rows of that time,
+    and runs rather than shards are dealt to the tasks.
     """
-    orders = [F.col("shard").asc(), F.col("time").asc(), F.col("temp").asc()]
-    numbered = number_global_runs(_in_shards(spark, data_dir), orders, [F.col("shard"), F.col("time")])
-    return numbered.select("station", "time", "temp", "shard", F.col("counter").cast("int"))
+    run = Window.partitionBy("shard", "time").orderBy("temp")
+    return _in_shards(spark, data_dir).withColumn("counter", F.row_number().over(run))
 
 
 def number_adjacent_runs_per_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard by station hash, sort each shard by (station, time, temp) and number
     rows within each shard's runs of equal temp; ``pos`` is the place in the shard.
 
-    Like ``number_runs_per_shard``, with each shard's first place taken from
-    the rows of the shards before it.
+    The shards follow each other in one order that is cut into ranges, so there
+    are as many tasks as the cluster takes, not one for each shard. Each shard's
+    first place follows from the rows of the shards before it.
     """
     orders = [F.col(c).asc() for c in ("shard", "station", "time", "temp")]
     numbered = number_global_runs(_in_shards(spark, data_dir), orders, [F.col("shard"), F.col("temp")])
@@ -254,36 +256,28 @@ def flagship_layout(rows: DataFrame, n: int) -> DataFrame:
     return numbered.select(*J.FIELDS, "shard", F.row_number().over(in_file).cast("long").alias("pos"))
 
 
-class FirstLastStep(GroupReducer):
+class FirstLastStep(SegmentReducer):
     """The first and last temp of a group and the largest step between neighbours."""
 
-    def start(self, key):
-        return None, None, None
+    state = "first_temp int, last_temp int, largest_step bigint"
 
-    def update(self, state, chunk):
-        first, last, step = state
-        temps = chunk["temp"].to_numpy("int64")
-        if last is not None:
-            temps = np.concatenate(([last], temps))
-        if len(temps) > 1:
-            step = max(int(np.diff(temps).max()), step or 0)
-        return int(temps[0]) if first is None else first, int(temps[-1]), step
+    def fold(self, rows, starts):
+        temps = rows["temp"].to_numpy().astype("int64")
+        last = np.append(starts[1:], len(temps)) - 1
+        steps = np.diff(temps, prepend=0)
+        steps[starts] = 0
+        return temps[starts], temps[last], pa.array(np.maximum.reduceat(steps, starts), mask=last == starts)
 
-    def finish(self, key, state):
-        return [(*key, *state)]
+    def merge(self, left, right):
+        steps = [s for s in (left[2], right[0] - left[1], right[2]) if s is not None]
+        return left[0], right[1], max(steps)
 
 
 def first_last_temps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (station, time), a reducer over its readings in temp order: the first and
     last temp and the largest step between neighbours (null for a single reading)."""
-    return reduce_sorted_groups(
-        readings(spark, data_dir).select("station", "time", "temp"),
-        J.WEATHER_NO_IGNORE,
-        ["station", "time"],
-        ["temp"],
-        FirstLastStep(),
-        "station string, time bigint, first_temp int, last_temp int, largest_step bigint",
-    )
+    r = weather(spark, data_dir).select("station", "time", "temp").dropna()
+    return reduce_segments(r, ["station", "time"], [F.col("temp").asc()], FirstLastStep())
 
 
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
