@@ -4,9 +4,15 @@ Readings arrive as Avro files, in arrival order, late readings included. The
 stream keeps, per (station, time, temp), how many valid readings have arrived:
 a stateful streaming aggregation whose state is one count per key. Each
 micro-batch writes the keys whose counts changed, with their new totals, to a
-folder named after the batch. The numbered table is derived from the latest
-total of every key: within each (station, time), temps in ascending order take
-consecutive counters, so a late reading renumbers exactly its own group.
+folder named after the batch. Within each (station, time), temps in ascending
+order take consecutive counters, so a late reading renumbers exactly its own
+group.
+
+The numbered table is kept as one row per key with its count and the counters
+before it. Every few batches the groups that changed are numbered anew, and the
+table is published with them in place of their old rows. A read takes the table
+as it is and renumbers only groups that have changed since; updates that the
+table already holds are never read again.
 
 Progress and state live in the checkpoint folder, so a restart after a stop
 resumes from the last committed batch. A batch that Spark replays after a
@@ -25,20 +31,23 @@ from sortwright.operators.conform import conform
 from sortwright.operators.grouping import expand_counts
 from sortwright.schema import AvroType, struct_type, tolerant
 from sortwright.sources.avro import AVRO_FORMAT, is_finished, to_json
+from sortwright.sources.publish import publish, published_folder, published_run
 
-KEY = ["station", "time", "temp"]
+GROUP = ["station", "time"]
+KEY = [*GROUP, "temp"]
 
 
 def _reading_schema(record: AvroType):
     return struct_type(tolerant(record))
 
 
-def _batch_writer(updates_path: str):
+def _batch_writer(updates_path: str, table_path: str | None, batches_per_table: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{updates_path.rstrip('/')}/batch={batch_id}"
-        if is_finished(batch.sparkSession, target):
-            return
-        batch.write.mode("append").parquet(target)
+        spark, target = batch.sparkSession, f"{updates_path.rstrip('/')}/batch={batch_id}"
+        if not is_finished(spark, target):
+            batch.write.mode("append").parquet(target)
+        if table_path and (batch_id + 1) % batches_per_table == 0:
+            renew_table(spark, updates_path, table_path)
 
     return write
 
@@ -51,12 +60,15 @@ def start_numbering_stream(
     record: AvroType,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    table_path: str | None = None,
+    batches_per_table: int = 8,
 ) -> StreamingQuery:
     """Start the stream that keeps per-key counts of valid readings.
 
     ``input_path`` is the folder readings arrive in; ``checkpoint_path`` holds
     the stream's progress and state; ``updates_path`` receives one folder of
-    changed key totals per micro-batch.
+    changed key totals per micro-batch. With ``table_path``, the numbered table
+    is kept there and renewed after every ``batches_per_table`` batches.
 
     Every late reading renumbers its group, however late, so state keeps one
     count per key.
@@ -73,23 +85,42 @@ def start_numbering_stream(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_batch_writer(updates_path))
+        .foreachBatch(_batch_writer(updates_path, table_path, batches_per_table))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def latest_counts(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The newest total of every (station, time, temp) across all batches."""
+def _counted_table(spark: SparkSession, updates_path: str, table_path: str | None) -> DataFrame:
+    """One row per key: its count ``n``, how many of its group come ``before``, and the last batch ``through`` which it is right."""
     updates = spark.read.parquet(updates_path)
-    return updates.groupBy(*KEY).agg(F.max_by("n", "batch").alias("n"))
-
-
-def numbered_table(spark: SparkSession, updates_path: str) -> DataFrame:
+    last = updates.agg(F.max("batch")).first()[0]
+    table = None
+    if table_path and published_run(spark, table_path):
+        table = spark.read.parquet(published_folder(spark, table_path))
+        through = table.agg(F.max("through")).first()[0]
+        updates = updates.where(F.col("batch") > (-1 if through is None else through))
+    changed = updates.select(*KEY, "n", "batch")
+    if table is not None:
+        groups = changed.select(*GROUP).distinct()
+        changed = changed.unionAll(table.join(groups, GROUP, "left_semi").select(*KEY, "n", F.lit(-1)))
+    counts = changed.groupBy(*KEY).agg(F.max_by("n", "batch").alias("n"))
+    earlier = Window.partitionBy(*GROUP).orderBy("temp").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    if table is not None:
+        numbered = numbered.unionByName(table.join(groups, GROUP, "left_anti").drop("through"))
+    return numbered.withColumn("through", F.lit(last).cast("long"))
+
+
+def renew_table(spark: SparkSession, updates_path: str, table_path: str) -> None:
+    """Bring the table at ``table_path`` up to date, in one step, with all finished batches."""
+    base = published_run(spark, table_path)
+    renewed = _counted_table(spark, updates_path, table_path)
+    publish(spark, table_path, lambda folder: renewed.write.parquet(folder), replaces=base)
+
+
+def numbered_table(spark: SparkSession, updates_path: str, table_path: str | None = None) -> DataFrame:
     """Every valid reading once, with its counter in its (station, time) group by temp."""
-    counts = latest_counts(spark, updates_path)
-    before = Window.partitionBy("station", "time").orderBy("temp").rowsBetween(Window.unboundedPreceding, -1)
-    placed = counts.withColumn("_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    rows = expand_counts(placed, ["station", "time", "temp"], "n", "counter", start="_before")
-    return rows.select("station", "time", "temp", F.col("counter").cast("int"))
+    rows = expand_counts(_counted_table(spark, updates_path, table_path), KEY, "n", "counter", start="before")
+    return rows.select(*KEY, F.col("counter").cast("int"))

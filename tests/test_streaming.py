@@ -36,3 +36,29 @@ def test_restart_neither_loses_nor_doubles(spark, scratch):
             groups[(s, t)].append(tp)
     want = sorted((s, t, tp, i + 1) for (s, t), temps in groups.items() for i, tp in enumerate(sorted(temps)))
     assert got == want
+
+
+def test_table_is_kept_and_only_changed_groups_are_numbered_anew(spark, scratch):
+    from sortwright.sources.publish import published_folder, published_run
+
+    arrivals, state, updates, table = (f"{scratch}/{x}" for x in ("in", "state", "updates", "table"))
+
+    def arrive(name, rows):
+        _arrive(spark, rows, f"{arrivals}/{name}")
+        start_numbering_stream(spark, f"{arrivals}/*", state, updates, J.WEATHER_NO_IGNORE, table_path=table, batches_per_table=2).awaitTermination()
+        return sorted(tuple(r) for r in numbered_table(spark, updates, table).collect())
+
+    assert arrive("a", [("A", 1, 5, 0), ("A", 1, 5, 0), ("B", 1, 7, 0)]) == [("A", 1, 5, 1), ("A", 1, 5, 2), ("B", 1, 7, 1)]
+    assert published_run(spark, table) is None
+    both = [("A", 1, 4, 1), ("A", 1, 5, 2), ("A", 1, 5, 3), ("B", 1, 7, 1)]
+    assert arrive("b", [("A", 1, 4, 0)]) == both
+    kept = spark.read.parquet(published_folder(spark, table)).select("station", "time", "temp", "n", "before", "through")
+    assert sorted(map(tuple, kept.collect())) == [("A", 1, 4, 1, 0, 1), ("A", 1, 5, 2, 1, 1), ("B", 1, 7, 1, 0, 1)]
+    # Updates that the table holds are not read again: totals put there by mistake change nothing.
+    spark.createDataFrame([("B", 1, 7, 99)], "station string, time long, temp int, n long").write.mode("append").parquet(f"{updates}/batch=1")
+    assert sorted(tuple(r) for r in numbered_table(spark, updates, table).collect()) == both
+    late = [("B", 1, 6, 1), ("B", 1, 7, 2)]
+    assert arrive("c", [("B", 1, 6, 0), ("C", None, 1, 0)]) == both[:3] + late
+    assert arrive("d", [("D", 1, 1, 0)]) == both[:3] + late + [("D", 1, 1, 1)]
+    again = numbered_table(spark, updates)  # without the table every update counts
+    assert again.where("station <> 'B'").count() == 4
