@@ -32,7 +32,8 @@ from sortwright.llm.cache import TokenCache
 SPACE = "▁"
 LONGEST = 48
 _PART = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-_TEXTS = 2048
+#: Texts encoded at once, so that many new parts advance together; texts decoded at once; parts that advance together.
+_TEXTS, _DECODED, _ROWS = 2048, 256, 16_384
 _NONE = np.int64(1) << 40
 #: Added to a character that no piece covers, to stand for it among piece ids.
 _UNKNOWN = 1 << 24
@@ -171,9 +172,11 @@ class PieceCache(TokenCache):
                 found[i] = [self.pieces.ids.get(p, _UNKNOWN + ord(p[0])) for p in self.pieces.merged(part)[0]]
             else:
                 equal.setdefault(len(part), []).append(i)
-        for length, rows in equal.items():
-            for i, ids in zip(rows, self._advance([parts[i] for i in rows], length)):
-                found[i] = ids
+        for length, every in equal.items():
+            for at in range(0, len(every), _ROWS):
+                rows = every[at : at + _ROWS]
+                for i, ids in zip(rows, self._advance([parts[i] for i in rows], length)):
+                    found[i] = ids
         found = [self._spelled(ids) if max(ids) >= _UNKNOWN else ids for ids in found]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return sizes, np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes.sum()))
@@ -235,17 +238,17 @@ class PieceCache(TokenCache):
         return out
 
 
-def _with_column(docs: DataFrame, source: str, name: str, kind: str, arrow: pa.DataType, make) -> DataFrame:
-    """``docs`` with ``source`` replaced by a column made from it, batch by batch."""
+def _with_column(docs: DataFrame, source: str, name: str, kind: str, rows: int, make) -> DataFrame:
+    """``docs`` with ``source`` replaced by a column made from it, ``rows`` at a time."""
     kept = [c for c in docs.columns if c not in (source, name)]
     df = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{source}`").alias("_source"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = make()
         for batch in batches:
-            for begin in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(begin, _TEXTS)
-                yield pa.record_batch([*part.columns[:-1], pa.array(convert(part.columns[-1]), arrow)], names=[*kept, name])
+            for begin in range(0, batch.num_rows, rows):
+                part = batch.slice(begin, rows)
+                yield pa.record_batch([*part.columns[:-1], convert(part.columns[-1])], names=[*kept, name])
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
     return df.mapInArrow(run, ", ".join([*fields, f"`{name}` {kind}"]))
@@ -257,27 +260,47 @@ def encoded(docs: DataFrame, pieces: Pieces, text_col: str = "text") -> DataFram
     def make():
         cache = PieceCache(pieces)
 
-        def convert(column: pa.Array) -> list:
-            texts = column.to_pylist()
-            return [None if t is None else ids.astype(np.int32) for t, ids in zip(texts, cache.encode(texts))]
+        def convert(column: pa.Array) -> pa.Array:
+            ids = list(cache.encode(column.to_pylist()))
+            ends = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
+            flat = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
+            null = np.append(column.is_null().to_numpy(zero_copy_only=False), False)
+            return pa.ListArray.from_arrays(pa.array(ends, mask=null), pa.array(flat))
 
         return convert
 
-    return _with_column(docs, text_col, "ids", "array<int>", pa.list_(pa.int32()), make)
+    return _with_column(docs, text_col, "ids", "array<int>", _TEXTS, make)
 
 
 def decoded(docs: DataFrame, pieces: Pieces, ids_col: str = "ids") -> DataFrame:
     """``docs`` with ``text`` in place of the ids; null ids give null. Broken byte sequences become U+FFFD."""
 
     def make():
-        plain, cut = pieces.plain, int(pieces.prefix)
+        size = np.array([len(p) for p in pieces.plain])
+        start, plain = np.cumsum(size) - size, np.frombuffer(b"".join(pieces.plain), np.uint8)
+
+        def convert(column: pa.Array) -> pa.Array:
+            borders = column.offsets.to_numpy()
+            ids = column.values.to_numpy(zero_copy_only=False)[borders[0] : borders[-1]]
+            sizes = size[ids]
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            data = plain[np.repeat(start[ids] - ends[:-1], sizes) + np.arange(ends[-1])]
+            ends = ends[borders - borders[0]]
+            if pieces.prefix:  # the space that encoding put before each text
+                first = ends[:-1][ends[1:] > ends[:-1]]
+                first = first[data[first] == ord(" ")]
+                data = np.delete(data, first)
+                ends = ends - np.searchsorted(first, ends)
+            null = np.packbits(column.is_valid().to_numpy(zero_copy_only=False), bitorder="little")
+            buffers = [pa.py_buffer(null), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)]
+            texts = pa.Array.from_buffers(pa.string(), len(column), buffers)
+            try:
+                texts.validate(full=True)
+            except pa.ArrowInvalid:  # ids that spell broken characters
+                raw = pa.Array.from_buffers(pa.binary(), len(column), buffers).to_pylist()
+                texts = pa.array([None if t is None else t.decode("utf-8", "replace") for t in raw], pa.string())
+            return texts
 
-        def text(ids: list[int] | None) -> str | None:
-            if ids is None:
-                return None
-            joined = b"".join(map(plain.__getitem__, ids))
-            return (joined[cut:] if joined[:1] == b" " else joined).decode("utf-8", "replace")
-
-        return lambda column: [text(ids) for ids in column.to_pylist()]
+        return convert
 
-    return _with_column(docs, ids_col, "text", "string", pa.string(), make)
+    return _with_column(docs, ids_col, "text", "string", _DECODED, make)
