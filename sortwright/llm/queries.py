@@ -96,8 +96,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = sentencepieces.Pieces(tokenizer_file("piece_bpe_32k.model"))
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("digest"))
     ids = sentencepieces.encoded(docs, pieces)
-    back = sentencepieces.decoded(ids.select("*", F.col("ids").alias("own")), pieces, "own")
-    return back.select("doc_id", F.col("ids"), F.size("ids").alias("n_ids"), (F.xxhash64("text") == F.col("digest")).alias("round_trip"))
+    same = F.xxhash64(sentencepieces.decoding(pieces)("ids")) == F.col("digest")
+    return ids.select("doc_id", "ids", F.size("ids").alias("n_ids"), same.alias("round_trip"))
 
 
 def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:

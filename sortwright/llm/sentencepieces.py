@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortwright.llm import text as tx
@@ -33,7 +33,7 @@ SPACE = "▁"
 LONGEST = 48
 _PART = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Texts encoded at once, so that many new parts advance together; texts decoded at once; parts that advance together.
-_TEXTS, _DECODED, _ROWS = 2048, 256, 16_384
+_TEXTS, _DECODED, _ROWS = 1024, 256, 16_384
 _NONE = np.int64(1) << 40
 #: Added to a character that no piece covers, to stand for it among piece ids.
 _UNKNOWN = 1 << 24
@@ -272,10 +272,14 @@ def encoded(docs: DataFrame, pieces: Pieces, text_col: str = "text") -> DataFram
     return _with_column(docs, text_col, "ids", "array<int>", _TEXTS, make)
 
 
-def decoded(docs: DataFrame, pieces: Pieces, ids_col: str = "ids") -> DataFrame:
-    """``docs`` with ``text`` in place of the ids; null ids give null. Broken byte sequences become U+FFFD."""
+def decoding(pieces: Pieces) -> Callable[..., Column]:
+    """A column function from ids (array of int) to their text.
 
-    def make():
+    Null ids give null. Broken byte sequences become U+FFFD.
+    """
+
+    @F.arrow_udf("string")
+    def text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         size = np.array([len(p) for p in pieces.plain])
         start, plain = np.cumsum(size) - size, np.frombuffer(b"".join(pieces.plain), np.uint8)
 
@@ -301,6 +305,14 @@ def decoded(docs: DataFrame, pieces: Pieces, ids_col: str = "ids") -> DataFrame:
                 texts = pa.array([None if t is None else t.decode("utf-8", "replace") for t in raw], pa.string())
             return texts
 
-        return convert
+        for column in columns:
+            parts = [convert(column.slice(at, _DECODED)) for at in range(0, len(column), _DECODED)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
-    return _with_column(docs, ids_col, "text", "string", _DECODED, make)
+    return text
+
+
+def decoded(docs: DataFrame, pieces: Pieces, ids_col: str = "ids") -> DataFrame:
+    """``docs`` with ``text`` in place of the ids (see :func:`decoding`)."""
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (ids_col, "text")]
+    return docs.select(*kept, decoding(pieces)(F.col(f"`{ids_col}`")).alias("text"))
