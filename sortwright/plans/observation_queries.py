@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from sortwright import schema as S
 from sortwright.functions.hashing import record_hash, shard_of
-from sortwright.keys import KeySpec, KeySpecError, desc, resolve
+from sortwright.keys import KeySpec, KeySpecError, desc, materialize, resolve
 from sortwright.operators.conform import acceptable
 from sortwright.operators.grouping import secondary_sort
 from sortwright.operators.partitioning import spread_report
-from sortwright.operators.sorting import total_sort
+from sortwright.operators.sorting import total_sort, with_global_position
 from sortwright.plans import sqlparts as Q
 from sortwright.plans.tables import table
 from sortwright.plans.weather_jobs import station_shard
@@ -126,11 +126,10 @@ def _sorted(df: DataFrame, spec) -> DataFrame:
 
 def sort_observations_schema_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort as the schema's order attributes say, obs_id breaking ties."""
-    spec_leaves = resolve(KeySpec.schema_order(), OBSERVATION, "sort")
-    orders = [leaf.sort_order() for leaf in spec_leaves] + [F.col("obs_id").asc()]
-    from sortwright.operators.sorting import with_global_position
-
-    return with_global_position(observations(spark, data_dir), orders).select("obs_id", "pos")
+    rows, (leaves,), derived = materialize(observations(spark, data_dir), resolve(KeySpec.schema_order(), OBSERVATION, "sort"))
+    plain = [leaf.path for leaf in leaves if leaf.path in rows.columns and leaf.path != "obs_id"]
+    orders = [*(leaf.sort_order() for leaf in leaves), F.col("obs_id").asc()]
+    return with_global_position(rows.select("obs_id", *plain, *derived), orders).select("obs_id", "pos")
 
 
 def sort_observations_numeric_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
