@@ -378,7 +378,7 @@ def fit_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     place = F.pmod(F.xxhash64(id_col), F.greatest(F.char_length(text) - SNIPPET_CHARS, F.lit(1))).cast("int") + 1
-    highest = int(min(1.0, 4 * snippets / max(1, docs.count())) * (2**64 - 1)) - 2**63
+    highest = min(2**64 - 1, (4 * snippets << 64) // max(1, docs.count())) - 2**63
     near = docs.where(F.xxhash64(id_col) <= highest)
     bits = near.select(F.xxhash64(id_col).alias("h"), F.substring(text, place, F.lit(SNIPPET_CHARS)).alias("bit"))
     return learn(invented([r["bit"] for r in bits.orderBy("h", "bit").limit(snippets).collect()], EXAMPLES, 1))
