@@ -53,6 +53,7 @@ def test_copy_numbering_has_no_window_and_no_sort(spark, data_dir):
     assert "HashAggregate" in plan, plan
 
 
-def test_running_max_pre_aggregates_before_shuffling_rows(spark, data_dir):
-    plan = _plan(wq.station_running_max_temp(spark, data_dir))
-    assert "partial_max" in plan, plan
+def test_order_dependent_queries_bring_no_station_into_one_task(spark, data_dir):
+    for query in (wq.station_running_max_temp, wq.station_outages, wq.observations_latest_reading):
+        plan = _plan(query(spark, data_dir))
+        assert "Window" not in plan and "hashpartitioning" not in plan and "SinglePartition" not in plan, (query.__name__, plan)
