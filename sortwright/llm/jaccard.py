@@ -72,10 +72,10 @@ def shingled(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def hashes_of(rows: pa.Table):
-        return shingle_sets(rows["text"].to_pylist(), width)
+        return shingle_sets(rows["text"].to_pylist(), width)[0], None
 
     def finish(rows: pa.Table, shared: Shared) -> pa.Table:
-        hashes, doc = hashes_of(rows)
+        hashes, doc = shingle_sets(rows["text"].to_pylist(), width)
         size = np.bincount(doc, minlength=rows.num_rows)
         sums = np.zeros(rows.num_rows, np.uint64)
         np.add.at(sums, doc, tx.mix(hashes))

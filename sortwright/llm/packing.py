@@ -8,7 +8,9 @@ Packing: bounded-space online best fit. A task keeps a fixed number of open
 sequences, found through a bitset in which bit f is set while some open
 sequence has f places free: the lowest set bit from a piece's length on is the
 best fit. When too many are open, the fullest closes. Pieces come longest
-first, in groups that are large enough to fill their sequences.
+first, in groups that are large enough to fill their sequences. A task packs
+one group after another and takes along what is still open, so the number of
+tasks follows the cluster and not the tokens.
 """
 
 from __future__ import annotations
@@ -25,12 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortwright.llm.cache import TokenCache
-from sortwright.session import written_table
+from sortwright.session import parallelism, written_table
 
 CAPACITY = 4096
 #: Sequences that a task holds open.
 OPEN_SEQUENCES = 1024
-#: Sequences' worth of tokens that one task packs.
+#: Sequences' worth of tokens that are packed longest first.
 GROUP_SEQUENCES = 512
 #: Texts tokenised together.
 _TEXTS = 256
@@ -181,9 +183,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN
     pieces = written_table(pieces.drop("sequence_id", "offset"), "pieces")
     total = pieces.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(total / (capacity * group_sequences)))
+    tasks = min(groups, parallelism(pieces.sparkSession))
     # rows are dealt by their place in the written table, so that equal rows spread too
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("int"))
-    dealt = dealt.repartitionById(groups, "_group").sortWithinPartitions(F.desc("length")).drop("_group")
+    group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
+    rows = pieces.select(group.alias("group"), F.struct("*").alias("row"))
+    dealt = rows.repartitionById(tasks, F.pmod("group", F.lit(tasks)).cast("int")).sortWithinPartitions("group", F.desc("row.length")).select("row.*")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenSequences(capacity, open_sequences)

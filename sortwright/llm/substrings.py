@@ -5,7 +5,8 @@ be cut, so equal passages are cut alike wherever they stand and whatever was
 inserted before them. A chunk runs from a cut to the first cut at least
 ``min_words`` later. Chunks start at every cut and so overlap: an equal
 passage is covered from its first cut to its last, and nothing shorter than
-``min_words`` can count as a repeat. Chunks are compared by digest.
+``min_words`` can count as a repeat. Chunks are compared by a digest of two
+independent hashes, since a false match would cut text that nobody else has.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def chunks(texts: list[bytes], min_words: int) -> tuple[tx.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of ``texts`` and, for each chunk, its digest, first word and end word."""
+def chunks(texts: list[bytes], min_words: int) -> tuple[tx.Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of ``texts`` and, for each chunk, its digest (64 and 32 bits), first word and end word."""
     w = tx.words(texts)
     doc_start = np.repeat(w.origin[:-1], np.diff(w.first))
     cut = gear_hash(w.data)[w.start - 1] < int(CUT_RATE * (1 << 16))
@@ -54,10 +55,16 @@ def chunks(texts: list[bytes], min_words: int) -> tuple[tx.Words, np.ndarray, np
     end = ends[np.minimum(at, len(ends) - 1)] if len(ends) else places
     whole = (places + min_words <= doc_end) & (end <= doc_end)
     first, end = places[whole], end[whole]
-    n = len(w.hashes) + 1
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(w.hashes * tx.powers(n - 1), dtype=np.uint64)))
-    digest = tx.mix((sums[end] - sums[first]) * tx.inverse_powers(n)[first] + (end - first).astype(np.uint64))
-    return w, digest, first, end
+    digest = _digests(w.hashes, first, end)
+    check = (_digests(tx.mix(w.hashes + np.uint64(1)), first, end) >> np.uint64(32)).astype(np.uint32)
+    return w, digest, check, first, end
+
+
+def _digests(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each run of words, taken from one running sum."""
+    n = len(words) + 1
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * tx.powers(n - 1), dtype=np.uint64)))
+    return tx.mix((sums[end] - sums[first]) * tx.inverse_powers(n)[first] + (end - first).astype(np.uint64))
 
 
 def _without(raw: bytes, w: tx.Words, doc: int, repeated: np.ndarray) -> str:
@@ -88,12 +95,12 @@ def without_repeats(docs: DataFrame, text_col: str = "text", min_words: int = MI
     plain = docs.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)), F.col(f"`{text_col}`").alias("text"))
 
     def all_chunks(rows: pa.Table):
-        digests, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for begin, run in tx.slices(rows["text"].to_pylist()):
-            w, digest, first, _ = chunks(run, min_words)
+        digests, checks = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
+        for _, run in tx.slices(rows["text"].to_pylist()):
+            _, digest, check, _, _ = chunks(run, min_words)
             digests.append(digest)
-            owners.append(np.searchsorted(w.first, first, "right") - 1 + begin)
-        return np.concatenate(digests), np.concatenate(owners)
+            checks.append(check)
+        return np.concatenate(digests), np.concatenate(checks)
 
     def finish(rows: pa.Table, shared: Shared) -> pa.Table:
         texts = rows["text"].to_pylist()
@@ -101,8 +108,8 @@ def without_repeats(docs: DataFrame, text_col: str = "text", min_words: int = MI
         if len(shared.keys):
             taken = shared.earlier.copy()
             for begin, run in tx.slices(texts):
-                w, digest, first, end = chunks(run, min_words)
-                _, at, hit = shared.find(digest)
+                w, digest, check, first, end = chunks(run, min_words)
+                _, at, hit = shared.find(digest, check)
                 places = np.flatnonzero(hit)
                 _, fresh = np.unique(at[places], return_index=True)
                 again = taken[at[places]]
@@ -122,6 +129,7 @@ def without_repeats(docs: DataFrame, text_col: str = "text", min_words: int = MI
             "removed_words", pa.array(removed)
         )
 
-    out = with_shared_hashes(plain, "text", all_chunks, finish, f"{schema}{', ' * bool(kept)}text string, removed_words long")
+    result = f"{schema}{', ' * bool(kept)}text string, removed_words long"
+    out = with_shared_hashes(plain, "text", all_chunks, finish, result, checked=True)
     named = {c: F.col(f"c{i}") for i, c in enumerate(kept)} | {text_col: F.col("text")}
     return out.select(*(named[c].alias(c) for c in docs.columns), "removed_words")

@@ -8,13 +8,15 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sortwright.llm import jaccard, labelled, language, neighbours, packing, quality, rules, sentencepieces, sharding, substrings, toxicity
+from sortwright.llm import exchange, jaccard, labelled, language, neighbours, packing, quality, rules, sentencepieces, sharding, substrings, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, label int, `odd name` int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -100,6 +102,90 @@ def test_repeated_passages_leave_later_texts_only(spark, docs, empty, texts):
     assert substrings.without_repeats(empty).count() == 0
 
 
+def passages(text: str, least: int) -> tuple[list[str], list[tuple[int, int]]]:
+    """Words of a text and the chunks it is cut into, byte by byte and cut by cut."""
+    raw, places, h = text.encode(), [], 0
+    rolling = []
+    for byte in raw:
+        h = (2 * h + int(substrings._GEAR[byte])) % 65536
+        rolling.append(h)
+    starts = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", raw)]
+    places = [k for k, at in enumerate(starts) if k == 0 or at >= 16 and rolling[at - 1] < substrings.CUT_RATE * 65536]
+    ends = [*places, len(starts)]
+    found = []
+    for place in places:
+        end = next((e for e in ends if e >= place + least), None)
+        if end:
+            found.append((place, end))
+    return WORD.findall(text), found
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_repeats_match_a_walk_over_all_passages(spark, parts):
+    rng = random.Random(6)
+    stock = [prose(rng, rng.randint(5, 60)) for _ in range(8)]
+    texts = [" ".join(rng.choice(stock) if rng.random() < 0.5 else prose(rng, 9) for _ in range(rng.randint(0, 12))) for _ in range(80)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), parts), "doc_id long, text string")
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        words, found = passages(text, 12)
+        gone = set()
+        for begin, end in found:
+            chunk = tuple(words[begin:end])
+            if chunk in seen:
+                gone.update(range(begin, end))
+            seen.add(chunk)
+        want[i] = ([w for k, w in enumerate(words) if k not in gone], len(gone))
+    got = {r.doc_id: (r.text.split(), r.removed_words) for r in substrings.without_repeats(df, min_words=12).collect()}
+    assert got == want and sum(n for _, n in want.values()) > 500
+
+
+def test_equal_hashes_of_different_texts_do_not_match(spark):
+    rows = [(i, f"text {i % 30}" if i < 40 else f"alone {i}") for i in range(80)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 5), "id long, text string")
+
+    def hashes_of(table):
+        checks = [zlib.crc32(t.encode()) for t in table["text"].to_pylist()]
+        return np.full(len(checks), 7, np.uint64), np.array(checks, np.uint32)
+
+    def finish(table, shared):
+        _, at, hit = shared.find(*hashes_of(table))
+        earlier = [bool(h and shared.earlier[a]) for a, h in zip(at, hit)]
+        return pa.table({"id": table["id"], "shared": hit, "earlier": earlier})
+
+    got = exchange.with_shared_hashes(df, "text", hashes_of, finish, "id long, shared boolean, earlier boolean", checked=True)
+    assert {r.id: (r.shared, r.earlier) for r in got.collect()} == {i: (i < 10 or 30 <= i < 40, 30 <= i < 40) for i in range(80)}
+
+
+@pytest.mark.parametrize("ranges", [1, 8, 1688, (1 << 17) - 1, 1 << 17, 6_400_000])
+def test_range_and_quotient_give_the_key_back(ranges):
+    hashes = np.random.default_rng(3).integers(0, 2**64, 1000, dtype=np.uint64)
+    keys = exchange.keyed(hashes, ranges)
+    assert (keys // np.uint64(ranges) < 1 << 47).all() and (keys % np.uint64(ranges) == hashes % np.uint64(ranges)).all()
+    assert len(np.unique(keys)) == 1000
+
+
+def test_packing_tasks_follow_the_cluster(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.randint(1, 100), "kept") for i in range(4000)]
+    pieces = spark.createDataFrame(rows, "id long, length long, group string")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    made = {}
+    for limit in (2, 20):
+        packed = packing.pack(pieces, capacity=100, open_sequences=limit, group_sequences=10)
+        assert packed.rdd.getNumPartitions() == tasks
+        out = packed.collect()
+        assert sorted((r.id, r.length, r.group) for r in out) == rows
+        ends = Counter()
+        for r in sorted(out, key=lambda r: (r.sequence_id, r.offset)):
+            assert r.offset == ends[r.sequence_id]
+            ends[r.sequence_id] += r.length
+        assert max(ends.values()) <= 100
+        made[limit] = len(ends)
+    least = sum(length for _, length, _ in rows) / 100
+    assert made[20] <= 1.05 * least < made[2]  # twice a group's sequences are enough; a tight limit closes some early
+
+
 def test_packing_keeps_every_token_once(docs, empty, texts):
     from tokenizers import Tokenizer
 
