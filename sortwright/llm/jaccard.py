@@ -112,6 +112,23 @@ class _Forest:
         self.members[a] += moved
 
 
+def _counted(entries: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``n`` entries turn up, in order, and how often. A few take no time in proportion to ``n``."""
+    if len(entries) * 16 < n:
+        return np.unique(entries, return_counts=True)
+    times = np.bincount(entries, minlength=n)
+    found = np.flatnonzero(times)
+    return found, times[found]
+
+
+def _times(found: np.ndarray, entries: np.ndarray, n: int) -> np.ndarray:
+    """How often each of ``found`` (in order) turns up among ``entries``."""
+    if len(entries) * 16 >= n:
+        return np.bincount(entries, minlength=n)[found]
+    place = np.minimum(np.searchsorted(found, entries), len(found) - 1)
+    return np.bincount(place[found[place] == entries], minlength=len(found))
+
+
 def search_block(sizes: np.ndarray, sets: list[np.ndarray], percent: int, queries: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect whatever is connected among ``sets``: one for each merge.
 
@@ -141,23 +158,21 @@ def search_block(sizes: np.ndarray, sets: list[np.ndarray], percent: int, querie
         own = own[np.argsort(length, kind="stable")]
         # a partner misses at most len - need of the lists, so it is in one of the shortest len - need + 1
         head = own[: len(own) - need + 1]
-        merged = np.bincount(np.concatenate([posting[begin[t] : begin[t + 1]] for t in head]), minlength=n)
+        found, merged = _counted(np.concatenate([posting[begin[t] : begin[t + 1]] for t in head]), n)
         label = forest.label
-        found = np.flatnonzero(merged)
         keep = label[found] != label[x]
         if queries is None:
             keep &= found < x
         least = -(-percent * (sizes[found] + sizes[x]) // (100 + percent))
         keep &= np.minimum(sizes[found], sizes[x]) >= least
-        found, least = found[keep], least[keep]
+        found, least, count = found[keep], least[keep], merged[keep]
         if not len(found):
             continue
-        count = merged[found]
         rest = own[len(head) :]
         length = begin[rest + 1] - begin[rest]
         short = length <= PROBE_RATIO * len(found)
         if short.any():
-            count = count + np.bincount(np.concatenate([posting[begin[t] : begin[t + 1]] for t in rest[short]]), minlength=n)[found]
+            count = count + _times(found, np.concatenate([posting[begin[t] : begin[t + 1]] for t in rest[short]]), n)
         long = rest[~short]
         for done in range(0, len(long), 16):
             alive = count + (len(long) - done) >= least

@@ -78,6 +78,31 @@ def test_near_duplicates_find_every_component(docs, empty, texts, block):
         assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_links_connect_what_a_comparison_of_all_pairs_connects():
+    rng = np.random.default_rng(5)
+    sets = []
+    for family in (*[3] * 150, 60):
+        base = rng.integers(0, 1 << 62, 16)
+        for _ in range(family):
+            own = base.copy()
+            own[rng.integers(0, 16, rng.integers(0, 4))] = rng.integers(0, 1 << 62)
+            sets.append(np.unique(own).astype(np.uint64))
+    sets.sort(key=len)
+    plain = [set(x.tolist()) for x in sets]
+    pairs = [(i, j) for i, a in enumerate(plain) for j, b in enumerate(plain[:i]) if 100 * len(a & b) >= 75 * len(a | b)]
+    links = jaccard.search_block(np.array([len(x) for x in sets]), sets, 75)
+    assert set(links) <= set(pairs)
+
+    def classes(edges):
+        forest = jaccard._Forest(len(sets))
+        for a, b in edges:
+            if forest.label[a] != forest.label[b]:
+                forest.join(a, b)
+        return {frozenset(m) for m in forest.members.values()}
+
+    assert classes(links) == classes(pairs) and len(links) == len(sets) - len(classes(pairs))
+
+
 def test_null_ids_take_part_but_name_no_component(spark):
     text = "a b c d e f g"
     df = spark.createDataFrame([(None, text), (7, text), (None, "x"), (None, None)], "doc_id long, text string")
