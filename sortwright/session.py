@@ -50,3 +50,16 @@ def written_table(df, name: str = "table"):
 def parallelism(spark: SparkSession) -> int:
     """How many partitions a shuffle has on this cluster."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def steady_splits(spark: SparkSession) -> None:
+    """Have this session split the same files alike from now on, however many cores come and go.
+
+    Spark cuts small inputs by the cores it sees when a scan starts, unless
+    ``spark.sql.files.minPartitionNum`` is set. If it isn't, it is set here to
+    the present number of cores. Files are still cut at ``maxPartitionBytes``.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    if not spark.conf.get(setting, None):
+        cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+        spark.conf.set(setting, str(cores or spark.sparkContext.defaultParallelism))

@@ -162,6 +162,7 @@ def test_positions_survive_a_change_of_cores(spark, scratch):
     rows = spark.range(200_000).select("id", F.lit("x" * 40).alias("pad"))
     rows.coalesce(1).write.csv(scratch)
     setting, counts = "spark.sql.leafNodeDefaultParallelism", []
+    spark.conf.unset("spark.sql.files.minPartitionNum")  # as in a new session
     read = lambda: spark.read.schema("id long, pad string").csv(scratch)
     spark.conf.set("spark.sql.files.openCostInBytes", "1024")
     try:
@@ -174,10 +175,27 @@ def test_positions_survive_a_change_of_cores(spark, scratch):
         spark.conf.set(setting, "40")
         assert placed.where("pos = id + 1").count() == 200_000
     finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
         spark.conf.unset(setting)
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_positions_are_refused_when_files_are_split_otherwise(spark, scratch):
+    rows = spark.range(20_000).select("id", F.lit("x" * 40).alias("pad"))
+    rows.repartition(3).write.csv(scratch)
+    setting = "spark.sql.files.maxPartitionBytes"
+    try:
+        for before, after in (("65536", "30000"), ("30000", "65536"), ("65536", "1000000")):
+            spark.conf.set(setting, before)
+            placed = with_file_positions(spark.read.schema("id long, pad string").csv(scratch))
+            assert placed.groupBy("file").agg(F.max("pos").alias("last"), F.count_distinct("pos").alias("n")).where("last != n").count() == 0
+            spark.conf.set(setting, after)
+            with pytest.raises(Exception, match="split otherwise"):
+                placed.agg(F.sum("pos")).collect()
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_unknown_reader_field_is_reported(spark, scratch):
     with pytest.raises((AnalysisException, Exception)):
         read_avro(spark, scratch + "/nothing-here").collect()
