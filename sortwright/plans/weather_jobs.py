@@ -15,8 +15,9 @@ composite key      station (natural key hash)  (station UTF-16, time)       stat
 =================  ==========================  ===========================  ==============
 
 Rows missing station, time or temp cannot be records and are set aside before
-the shuffle; an unset counter takes the schema default 0. Each job plans as one
-scan, one exchange, one sort and a window that numbers rows in place.
+the shuffle; an unset counter takes the schema default 0. The first three jobs plan
+as one scan, one exchange, one sort and a window that numbers rows in place. The
+composite-key job, whose groups have no bound, numbers them over key ranges first.
 Each returns the written files read back, with ``shard`` (file number) and
 ``pos`` (1-based place in the file). Output folders are published in one step
 (see ``sources.publish``): a job may be stopped at any moment and run again on
@@ -33,7 +34,7 @@ from sortwright.functions.hashing import as_int, fold, natural_key_shard, shard_
 from sortwright.functions.ordering import utf16_key
 from sortwright.keys import KeySpec
 from sortwright.operators.conform import conform, quarantine
-from sortwright.operators.grouping import SHARD, secondary_sort
+from sortwright.operators.grouping import SHARD, number_global_runs, place_in_shards, secondary_sort
 from sortwright.operators.verify import file_order_pieces, file_order_report
 from sortwright.sources.avro import read_avro, shard_of_file, write_sorted_avro
 from sortwright.sources.positions import with_file_positions
@@ -115,20 +116,23 @@ def composite_key(readings: DataFrame) -> DataFrame:
 
 def composite_numbering(readings: DataFrame, n: int = DEFAULT_FILES) -> DataFrame:
     """Route by the station's natural-key hash, sort by the composite key with
-    strings in UTF-16 order, and number each station's readings by time."""
-    keyed = composite_key(readings)
-    station_key = utf16_key(F.col("key.station"))
-    numbered = secondary_sort(
-        keyed,
+    strings in UTF-16 order, and number each station's readings by time.
+
+    A group is a whole station here, so readings are numbered over ranges of
+    the order before they go to their files: many tasks share a large station,
+    and the one that writes its file only sorts by place.
+    """
+    keyed = composite_key(readings).withColumn("_station", utf16_key(F.col("key.station"))).drop("key")
+    order = [F.col(c).asc() for c in ("_station", "time", "temp", "counter")]
+    numbered = number_global_runs(keyed, order, [F.col("_station")], pos_col="_place").drop("_station")
+    placed = place_in_shards(
+        numbered.withColumn("counter", F.col("counter").cast("int")),
         WEATHER_NO_IGNORE,
         ["station"],
-        KeySpec.of(station_key, F.col("key.time")),
-        KeySpec.of(station_key),
         n,
-        shard=natural_key_shard(F.col("key.station"), n),
-        ties=["temp", "counter"],
+        shard=natural_key_shard(F.col("station"), n),
     )
-    return numbered.drop("key")
+    return placed.sortWithinPartitions(SHARD, "_place").drop("_place")
 
 
 # -- whole jobs: Avro in, sorted Avro out ------------------------------------------------

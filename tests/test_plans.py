@@ -25,6 +25,20 @@ def test_default_and_ignores_jobs_are_one_exchange(spark, data_dir):
         assert plan.count("Sort [") == 1, plan
 
 
+def test_composite_job_has_no_window_over_a_station(spark, data_dir):
+    plan = _plan(J.composite_numbering(wq.readings(spark, data_dir), 10))
+    assert "Window" not in plan, plan
+
+
+def test_file_positions_neither_copy_nor_shuffle_rows(spark, data_dir):
+    from sortwright.sources.positions import with_file_positions
+
+    placed = with_file_positions(spark.read.parquet(f"{data_dir}/weather.parquet").select("temp"))
+    plan = _plan(placed)
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan, plan
+    assert "weather.parquet" in plan and "ReadSchema: struct<temp:int>" in plan, plan
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     df = wq.station_natural_key_shard(spark, data_dir)
     plan = _plan(df)
