@@ -1,24 +1,22 @@
 """The flagship numbering over reading files that keep arriving.
 
-Readings arrive as Avro files, in arrival order, late readings included. The
-stream keeps, per (station, time, temp), how many valid readings have arrived:
-a stateful streaming aggregation whose state is one count per key. Each
-micro-batch writes the keys whose counts changed, with their new totals, to a
-folder named after the batch. Within each (station, time), temps in ascending
-order take consecutive counters, so a late reading renumbers exactly its own
-group.
+Readings arrive as Avro files, in arrival order, late readings included. Each
+micro-batch counts its valid readings per (station, time, temp) and publishes
+the counts in a folder named after the batch. A key's total is the sum over
+batches, so the stream itself keeps no state but its progress: what a batch
+costs depends on its own readings, not on all that came before. Within each
+(station, time), temps in ascending order take consecutive counters, so a late
+reading renumbers exactly its own group.
 
 The numbered table is kept as one row per key with its count and the counters
-before it. Every few batches the groups that changed are numbered anew, and the
-table is published with them in place of their old rows. A read takes the table
-as it is and renumbers only groups that have changed since; updates that the
-table already holds are never read again.
-
-Progress and state live in the checkpoint folder, so a restart after a stop
-resumes from the last committed batch. A batch that Spark replays after a
-failure finds its folder already finished and skips the write, and a stopped
-write leaves only Spark's hidden temporary files, so nothing is lost or
-doubled.
+before it. Every few batches the new counts are added to it in one exchange and
+the result is published in its place. A read takes the table as it is and adds
+only counts that came since; those that the table holds are never read again.
+
+Progress lives in the checkpoint folder, so a restart after a stop resumes from
+the last committed batch. A batch that Spark replays after a failure finds its
+counts already published and skips the write; what a stopped write left behind
+is never read. So nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -30,11 +28,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sortwright.operators.conform import conform
 from sortwright.operators.grouping import expand_counts
 from sortwright.schema import AvroType, struct_type, tolerant
-from sortwright.sources.avro import AVRO_FORMAT, is_finished, to_json
+from sortwright.sources.avro import AVRO_FORMAT, to_json
 from sortwright.sources.publish import publish, published_folder, published_run
 
 GROUP = ["station", "time"]
 KEY = [*GROUP, "temp"]
+COUNTS = "station string, time long, temp int, n long"
 
 
 def _reading_schema(record: AvroType):
@@ -44,8 +43,9 @@ def _reading_schema(record: AvroType):
 def _batch_writer(updates_path: str, table_path: str | None, batches_per_table: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, target = batch.sparkSession, f"{updates_path.rstrip('/')}/batch={batch_id}"
-        if not is_finished(spark, target):
-            batch.write.mode("append").parquet(target)
+        if published_run(spark, target) is None:
+            counts = batch.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+            publish(spark, target, lambda folder: counts.write.parquet(folder))
         if table_path and (batch_id + 1) % batches_per_table == 0:
             renew_table(spark, updates_path, table_path)
 
@@ -63,15 +63,13 @@ def start_numbering_stream(
     table_path: str | None = None,
     batches_per_table: int = 8,
 ) -> StreamingQuery:
-    """Start the stream that keeps per-key counts of valid readings.
+    """Start the stream that counts valid readings per key.
 
     ``input_path`` is the folder readings arrive in; ``checkpoint_path`` holds
-    the stream's progress and state; ``updates_path`` receives one folder of
-    changed key totals per micro-batch. With ``table_path``, the numbered table
-    is kept there and renewed after every ``batches_per_table`` batches.
-
-    Every late reading renumbers its group, however late, so state keeps one
-    count per key.
+    the stream's progress; ``updates_path`` receives one folder per micro-batch
+    with the readings that it brought for each key. With ``table_path``, the
+    numbered table is kept there and renewed after every ``batches_per_table``
+    batches.
     """
     stream = (
         spark.readStream.format(AVRO_FORMAT)
@@ -80,11 +78,9 @@ def start_numbering_stream(
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(input_path)
     )
-    readings = conform(stream, record)
-    counts = readings.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
     writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
+        conform(stream, record)
+        .writeStream.option("checkpointLocation", checkpoint_path)
         .foreachBatch(_batch_writer(updates_path, table_path, batches_per_table))
     )
     if available_now:
@@ -92,25 +88,31 @@ def start_numbering_stream(
     return writer.start()
 
 
+def _finished_batches(spark: SparkSession, updates_path: str) -> dict[int, str]:
+    """The folder of counts that each finished micro-batch has published."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(updates_path)
+    found = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    folders = {int(name[6:]): f"{updates_path.rstrip('/')}/{name}" for name in (s.getPath().getName() for s in found) if name.startswith("batch=")}
+    return {batch: published_folder(spark, folder) for batch, folder in sorted(folders.items()) if published_run(spark, folder)}
+
+
 def _counted_table(spark: SparkSession, updates_path: str, table_path: str | None) -> DataFrame:
     """One row per key: its count ``n``, how many of its group come ``before``, and the last batch ``through`` which it is right."""
-    updates = spark.read.parquet(updates_path)
-    last = updates.agg(F.max("batch")).first()[0]
-    table = None
+    batches, table, through = _finished_batches(spark, updates_path), None, None
     if table_path and published_run(spark, table_path):
         table = spark.read.parquet(published_folder(spark, table_path))
         through = table.agg(F.max("through")).first()[0]
-        updates = updates.where(F.col("batch") > (-1 if through is None else through))
-    changed = updates.select(*KEY, "n", "batch")
+    fresh = [folder for batch, folder in batches.items() if through is None or batch > through]
+    if not fresh and table is not None:
+        return table
+    counts = spark.read.schema(COUNTS).parquet(*fresh) if fresh else spark.createDataFrame([], COUNTS)
     if table is not None:
-        groups = changed.select(*GROUP).distinct()
-        changed = changed.unionAll(table.join(groups, GROUP, "left_semi").select(*KEY, "n", F.lit(-1)))
-    counts = changed.groupBy(*KEY).agg(F.max_by("n", "batch").alias("n"))
+        counts = counts.unionByName(table.select(*KEY, "n"))
+    # whole groups meet in one exchange, which serves the sums and the places alike
+    totals = counts.repartition(*GROUP).groupBy(*KEY).agg(F.sum("n").alias("n"))
     earlier = Window.partitionBy(*GROUP).orderBy("temp").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    if table is not None:
-        numbered = numbered.unionByName(table.join(groups, GROUP, "left_anti").drop("through"))
-    return numbered.withColumn("through", F.lit(last).cast("long"))
+    numbered = totals.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return numbered.withColumn("through", F.lit(max(batches, default=None)).cast("long"))
 
 
 def renew_table(spark: SparkSession, updates_path: str, table_path: str) -> None:

@@ -62,3 +62,11 @@ def test_table_is_kept_and_only_changed_groups_are_numbered_anew(spark, scratch)
     assert arrive("d", [("D", 1, 1, 0)]) == both[:3] + late + [("D", 1, 1, 1)]
     again = numbered_table(spark, updates)  # without the table every update counts
     assert again.where("station <> 'B'").count() == 4
+
+
+def test_stream_keeps_no_state_that_grows_with_its_keys(spark, scratch):
+    _arrive(spark, [("A", 1, 5, 0), ("B", 2, 6, 0)], f"{scratch}/in/a")
+    q = start_numbering_stream(spark, f"{scratch}/in/*", f"{scratch}/state", f"{scratch}/updates", J.WEATHER_NO_IGNORE)
+    q.awaitTermination()
+    assert q.lastProgress["numInputRows"] == 2 and not q.lastProgress["stateOperators"]
+    assert numbered_table(spark, f"{scratch}/updates").count() == 2
