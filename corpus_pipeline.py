@@ -27,9 +27,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that labelled documents have; without any, every document."""
+    """Documents whose text is in one of the languages that labelled documents have, with that language as ``lang``.
+
+    Packing goes by it. Without labelled documents, every document stays as it is.
+    """
     model = language.fit_documents(docs)
-    return accepted(docs, lambda texts: model.familiarity(texts) >= LEAST_LANGUAGE) if model.languages else docs
+    if not model.languages:
+        return docs
+    return language.relabelled(accepted(docs, lambda texts: model.familiarity(texts) >= LEAST_LANGUAGE), model)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +56,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' token ids with their places in training sequences of 4096."""
-    return packing.pack(packing.pieces(docs, tokenizer_file("word_bpe_49k.json")))
+    """The documents' token ids with their places in training sequences of 4096, each in one language."""
+    return packing.pack(packing.pieces(docs, tokenizer_file("word_bpe_49k.json"), keep=["lang"]), alike="lang")
 
 
 STAGES = [

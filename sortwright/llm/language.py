@@ -13,9 +13,11 @@ how few of their n-grams are common in any one language (``familiarity``).
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,3 +153,17 @@ def fit_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
 def languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for every row; texts without a letter are ``und`` with score 0."""
     return scored(docs, "lang_pred string, score double", lambda texts: dict(zip(("lang_pred", "score"), model.predict(texts))), texts=128)
+
+
+def relabelled(docs: DataFrame, model: LanguageModel, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """``docs`` with the likeliest language of each text in ``lang_col``, whatever was there."""
+    text, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 128):
+                part = batch.slice(begin, 128)
+                found = pa.array(model.predict(part.column(text).to_pylist())[0], part.schema.field(lang).type)
+                yield part.set_column(lang, lang_col, found)
+
+    return docs.mapInArrow(run, docs.schema)

@@ -18,7 +18,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -93,16 +95,17 @@ def pieces(
     end_id: int = 1,
     capacity: int = CAPACITY,
     with_ids: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens.
 
     Returns (id, piece, start, length, ids_crc32) and, if asked, ``ids``. Each
     document ends with ``end_id``, so null and empty texts give one piece of
     length 1. Only documents longer than ``capacity`` are cut. Ids may be null
-    or repeated; other columns are ignored. ``tokenizer`` is a tokenizer file
+    or repeated; of the other columns those in ``keep`` come along. ``tokenizer`` is a tokenizer file
     that every executor can read.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *[F.col(c).alias(f"kept_{c}") for c in keep])
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(tokenizer)
@@ -130,21 +133,24 @@ def pieces(
                 }
                 if with_ids:
                     columns["ids"] = pa.array(held, pa.list_(pa.int32()))
+                columns |= {c: part[f"kept_{c}"].take(pa.array(owner, pa.int64())) for c in keep}
                 yield pa.record_batch(columns)
 
     kind = source.schema["id"].dataType.simpleString()
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema += "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return source.mapInArrow(tokenised, schema).withColumnRenamed("id", id_col)
 
 
 class OpenSequences:
     """Best fit over a bounded number of open sequences."""
 
-    def __init__(self, capacity: int, limit: int):
+    def __init__(self, capacity: int, limit: int, numbers: Iterator[int] | None = None):
         self.capacity, self.limit = capacity, limit
+        self.numbers = count() if numbers is None else numbers
         self.free = 0  # bit f: a sequence with f places free is open
         self.by_free: dict[int, list[int]] = {}
-        self.open = self.made = 0
+        self.open = 0
 
     def _take(self, free: int) -> int:
         at = self.by_free[free]
@@ -162,8 +168,7 @@ class OpenSequences:
             free = length + (fits & -fits).bit_length() - 1
             sequence = self._take(free)
         else:
-            free, sequence = self.capacity, self.made
-            self.made += 1
+            free, sequence = self.capacity, next(self.numbers)
         left = free - length
         if left:
             self.by_free.setdefault(left, []).append(sequence)
@@ -174,11 +179,12 @@ class OpenSequences:
         return sequence, self.capacity - free
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES, group_sequences: int = GROUP_SEQUENCES) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES, group_sequences: int = GROUP_SEQUENCES, alike: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (long) to rows with a ``length`` of 1 to ``capacity``.
 
     Pieces of a sequence lie side by side from offset 0. All rows and other
-    columns are kept; an empty table stays empty.
+    columns are kept; an empty table stays empty. The pieces of a sequence agree
+    in the column ``alike``, if one is named.
     """
     pieces = written_table(pieces.drop("sequence_id", "offset"), "pieces")
     total = pieces.agg(F.sum("length")).first()[0] or 0
@@ -190,10 +196,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN
     dealt = rows.repartitionById(tasks, F.pmod("group", F.lit(tasks)).cast("int")).sortWithinPartitions("group", F.desc("row.length")).select("row.*")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = OpenSequences(capacity, open_sequences)
+        numbers = count()
+        bins = defaultdict(lambda: OpenSequences(capacity, open_sequences, numbers))
         base = TaskContext.get().partitionId() << 32
         for batch in batches:
-            placed = np.array([bins.place(n) for n in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
+            kinds = batch[alike].to_pylist() if alike else repeat(None)
+            placed = np.array([bins[kind].place(n) for kind, n in zip(kinds, batch["length"].to_pylist())], np.int64).reshape(-1, 2)
             yield pa.record_batch([*batch.columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])], names=[*batch.schema.names, "sequence_id", "offset"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)

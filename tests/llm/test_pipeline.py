@@ -39,3 +39,13 @@ def test_one_row_stays_of_each_group_of_copies(spark, data_dir):
     docs = corpus_pipeline.written_table(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "copies")
     kept = corpus_pipeline.one_of_near_copies(spark, docs, data_dir).collect()
     assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (1, "o p q"), (None, "r s t"), (3, None), (3, None)])
+
+
+def test_language_found_in_the_text_decides_what_is_packed_together(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    true = {r["doc_id"]: r["lang"] for r in docs.select("doc_id", "lang").collect()}
+    partly = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    known = corpus_pipeline.written_table(corpus_pipeline.known_language(spark, partly, data_dir), "languages")
+    packed = corpus_pipeline.packed(spark, known, data_dir).select("doc_id", "lang", "sequence_id").collect()
+    assert sum(r["lang"] == true[r["doc_id"]] for r in packed) > 0.98 * len(packed)
+    assert len({(r["sequence_id"], r["lang"]) for r in packed}) == len({r["sequence_id"] for r in packed})
