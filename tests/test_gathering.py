@@ -11,6 +11,7 @@ from sortwright.plans import weather_jobs as J
 
 NUMBERINGS = {
     "custom": J.custom_numbering,
+    "default": J.default_numbering,
     "ignores": J.ignores_numbering,
 }
 
