@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortwright.keys import desc, record_from_struct
+from sortwright.operators.gathering import gather_shards
 from sortwright.operators.grouping import secondary_sort
 from sortwright.plans import weather_jobs as J
 from sortwright.plans.tables import table
-from sortwright.session import fresh_folder
+from sortwright.session import fresh_folder, tasks_for
 from sortwright.sources.avro import read_avro, write_sorted_avro
 from sortwright.sources.publish import publish, published_folder, published_run
 
@@ -38,6 +39,7 @@ def updated_numbering(archive: DataFrame, delivery: DataFrame, n: int = J.DEFAUL
         ["station", "time"],
         n,
         shard=J.station_shard(F.col("station"), n),
+        ranges=tasks_for(both),
     )
     group = Window.partitionBy("shard", "station", "time").orderBy(F.desc("delivered"), "temp")
     return numbered.withColumn("kept", F.first("delivered").over(group)).where("delivered = kept").select(*J.FIELDS, "shard")
@@ -53,7 +55,7 @@ def update_archive(spark: SparkSession, path: str, delivery: DataFrame, n: int =
     """
     before = published_run(spark, path)
     archive = read_avro(spark, published_folder(spark, path), reader_schema=J.WEATHER_NO_IGNORE)
-    updated = updated_numbering(archive, J.accepted_readings(delivery), n)
+    updated = gather_shards(updated_numbering(archive, J.accepted_readings(delivery), n), n)
     publish(spark, path, lambda folder: write_sorted_avro(updated, folder, J.WEATHER_NO_IGNORE), replaces=before)
     return J.read_archive(spark, path)
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from sortwright import session
 from sortwright.operators.gathering import gather_shards
+from sortwright.plans import archive_jobs as archive
 from sortwright.plans import weather_jobs as J
 
 NUMBERINGS = {
     "custom": J.custom_numbering,
+    "archive update": lambda rows, n: archive.updated_numbering(rows.limit(0), rows, n),
     "default": J.default_numbering,
     "ignores": J.ignores_numbering,
 }
