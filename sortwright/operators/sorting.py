@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from sortwright.keys import Leaf, materialize, record_from_struct, resolve
 from sortwright.schema import AvroType
-from sortwright.session import written_table
+from sortwright.session import tasks_for, written_table
 
 TIEBREAK = "_input_pos"
 RANGE_ID = "_range_id"
@@ -66,10 +66,10 @@ def ranged(
     The result carries ``_range_id`` and ``_range_pos`` (0-based place inside
     the range) and is materialised as a table, so later passes see fixed ranges;
     the columns carry the order, row placement does not. ``then`` may add
-    columns computed in the same pass over each sorted range.
+    columns computed in the same pass over each sorted range. There are as many
+    ranges as the rows need, unless ``num_ranges`` says otherwise.
     """
-    spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_ranges or tasks_for(df)
     keyed = df
     order_all = list(orders)
     if tiebreak is not None:
