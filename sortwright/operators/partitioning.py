@@ -7,7 +7,7 @@ partition its own shard column names, for reproducible shard functions such as
 the record hash. ``spread_report`` tells, per key, how many rows it has and how
 many partitions hold them; partial aggregation keeps its shuffle to one row per
 key per task, and it reuses the placement's partitioning, so it adds no
-exchange.
+exchange unless it is told to spread the keys over more tasks.
 """
 
 from __future__ import annotations
@@ -42,10 +42,19 @@ def place_by_shard(df: DataFrame, shard: Column, num_partitions: int) -> DataFra
     return df.withColumn(SHARD, shard.cast("int")).repartitionById(num_partitions, F.col(SHARD))
 
 
-def spread_report(placed: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Per distinct key: ``n_rows`` and ``n_shards``, the partitions holding it."""
+def spread_report(placed: DataFrame, keys: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
+    """Per distinct key: ``n_rows`` and ``n_shards``, the partitions holding it.
+
+    Few partitions may hold more keys than a task can count in memory. With
+    ``tasks``, each row's partition is noted and the keys are counted by that
+    many tasks.
+    """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     tagged = placed.withColumn(PLACED_IN, F.spark_partition_id())
+    if tasks:
+        tagged = tagged.select(*key_cols, PLACED_IN)
+        key_cols = [F.col(c) for c in tagged.columns if c != PLACED_IN]
+        tagged = tagged.repartition(tasks, *key_cols)
     per_part = tagged.groupBy(*key_cols, PLACED_IN).agg(F.count(F.lit(1)).alias("_n"))
     names = [c for c in per_part.columns if c not in (PLACED_IN, "_n")]
     return per_part.groupBy(*names).agg(

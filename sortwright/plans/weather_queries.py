@@ -13,7 +13,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortwright.functions.hashing import (
@@ -28,6 +28,7 @@ from sortwright.functions.hashing import (
 )
 from sortwright.functions.ordering import utf16_key
 from sortwright.keys import KeySpec
+from sortwright.operators.gathering import gather_shards
 from sortwright.operators.grouping import number_global_runs
 from sortwright.operators.partitioning import partition_by_schema, place_by_shard, spread_report
 from sortwright.operators.running import running
@@ -37,7 +38,7 @@ from sortwright.operators.verify import compare_blocks, compared_fields, differe
 from sortwright.plans import weather_jobs as J
 from sortwright.plans import sqlparts as Q
 from sortwright.plans.tables import table
-from sortwright.session import fresh_folder, written_table
+from sortwright.session import fresh_folder, tasks_for
 from sortwright.sources.avro import write_avro
 from sortwright.sources.text import read_written_lines, write_lines
 
@@ -97,8 +98,8 @@ def partition_weather_by_station(spark: SparkSession, data_dir: str) -> DataFram
 
 def partition_weather_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partition valid readings on the Weather schema's ordered fields and report the spread."""
-    placed = partition_by_schema(readings(spark, data_dir), J.WEATHER, FILES)
-    return spread_report(placed, ["station", "time"])
+    r = readings(spark, data_dir)
+    return spread_report(partition_by_schema(r, J.WEATHER, FILES), ["station", "time"], tasks_for(r))
 
 
 def _rank_stations(spark: SparkSession, data_dir: str, key) -> DataFrame:
@@ -142,11 +143,14 @@ def number_adjacent_runs_per_shard(spark: SparkSession, data_dir: str) -> DataFr
     """
     orders = [F.col(c).asc() for c in ("shard", "station", "time", "temp")]
     numbered = number_global_runs(_in_shards(spark, data_dir), orders, [F.col("shard"), F.col("temp")])
-    sizes = {r["shard"]: r["count"] for r in numbered.groupBy("shard").count().collect()}
-    before = [sum(sizes.get(s, 0) for s in range(shard)) for shard in range(FILES)]
-    return numbered.select(
-        "station", "time", "temp", "shard", F.col("counter").cast("int"), (F.col("pos") - offset_lookup(before, F.col("shard"))).alias("pos")
-    )
+    return numbered.select("station", "time", "temp", "shard", F.col("counter").cast("int"), _place_in_shard(numbered, FILES).alias("pos"))
+
+
+def _place_in_shard(ordered: DataFrame, n: int) -> Column:
+    """Each row's 1-based place in its shard, from its ``pos`` in an order of all ``n`` shards."""
+    sizes = {r["shard"]: r["count"] for r in ordered.groupBy("shard").count().collect()}
+    before = [sum(sizes.get(s, 0) for s in range(shard)) for shard in range(n)]
+    return F.col("pos") - offset_lookup(before, F.col("shard"))
 
 
 def number_with_empty_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,15 +249,14 @@ def temp_lines_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagship_layout(rows: DataFrame, n: int) -> DataFrame:
     """The layout that the flagship's ``n`` files should have, by definition.
 
-    Readings of equal (station, time, temp) are alike once numbered, so ranks
-    over plain windows say which row belongs at each ``pos`` of each ``shard``.
+    Readings of equal (station, time, temp) are alike once numbered, so one order
+    of all shards says which row belongs at each ``pos`` of each ``shard``. It is
+    cut into ranges, so no task holds a shard.
     """
-    by_group = Window.partitionBy("station", "time").orderBy("temp")
-    numbered = rows.withColumn("counter", F.row_number().over(by_group)).withColumn(
-        "shard", J.station_shard(F.col("station"), n).cast("int")
-    )
-    in_file = Window.partitionBy("shard").orderBy("station", "time", "counter")
-    return numbered.select(*J.FIELDS, "shard", F.row_number().over(in_file).cast("long").alias("pos"))
+    sharded = rows.select("station", "time", "temp", J.station_shard(F.col("station"), n).cast("int").alias("shard"))
+    orders = [F.col(c).asc() for c in ("shard", "station", "time", "temp")]
+    numbered = number_global_runs(sharded, orders, [F.col("station"), F.col("time")])
+    return numbered.select("station", "time", "temp", F.col("counter").cast("int"), "shard", _place_in_shard(numbered, n).alias("pos"))
 
 
 class FirstLastStep(SegmentReducer):
@@ -335,11 +338,11 @@ def verify_flagship_output(spark: SparkSession, data_dir: str) -> DataFrame:
     ``flagship_layout``); the written one is read back file by file. One
     summary row per comparison.
     """
-    numbered = J.custom_numbering(readings(spark, data_dir), FILES)
+    numbered = gather_shards(J.custom_numbering(readings(spark, data_dir), FILES), FILES)
     out = fresh_folder(spark, "verify-flagship")
     write_avro(numbered.select(*J.FIELDS), out, J.WEATHER_NO_IGNORE)
     actual = J.read_sorted_output(spark, out, J.WEATHER_NO_IGNORE)
-    expected = written_table(flagship_layout(readings(spark, data_dir), FILES), "layout")
+    expected = flagship_layout(readings(spark, data_dir), FILES)
     sets = {
         "all fields": compared_fields(J.WEATHER_NO_IGNORE, ordered_only=False),
         "ordered fields": compared_fields(J.WEATHER, ordered_only=True),
