@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from sortwright import session
+from sortwright.operators.sorting import ranged
 from sortwright.plans import weather_jobs as J
 from sortwright.plans import weather_queries as wq
 
@@ -28,6 +32,23 @@ def test_default_and_ignores_jobs_are_one_exchange(spark, data_dir):
 def test_composite_job_has_no_window_over_a_station(spark, data_dir):
     plan = _plan(J.composite_numbering(wq.readings(spark, data_dir), 10))
     assert "Window" not in plan, plan
+    assert plan.count("MapInArrow") == 2, plan  # rows reach their files in packed batches
+
+
+def test_expected_layout_brings_no_shard_into_one_task(spark, data_dir):
+    plan = _plan(wq.flagship_layout(wq.readings(spark, data_dir), 10))
+    assert "Window" not in plan and "hashpartitioning" not in plan, plan
+
+
+def test_spread_is_counted_by_as_many_tasks_as_the_rows_need(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5000)
+    report = wq.partition_weather_by_schema(spark, data_dir)
+    assert report.select(F.spark_partition_id()).distinct().count() > 10
+
+
+def test_ranges_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    assert ranged(spark.range(2000), [F.col("id").asc()]).select("_range_id").distinct().count() > 20
 
 
 def test_file_positions_neither_copy_nor_shuffle_rows(spark, data_dir):
