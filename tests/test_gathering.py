@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortwright import session
-from sortwright.operators.gathering import gather_shards
+from sortwright.operators.gathering import gather_shards, packed_shards
 from sortwright.plans import archive_jobs as archive
 from sortwright.plans import weather_jobs as J
 
@@ -35,3 +35,11 @@ def test_shards_come_together_in_order(spark):
     assert [r["id"] for r in in_order] == list(range(30_000))
     assert all(r["task"] == r["shard"] for r in gathered)
     assert all(r["name"] == (None if r["id"] % 7 == 0 else f"é{r['id']}") for r in gathered)
+
+
+def test_shards_that_take_turns_travel_in_few_small_batches(spark):
+    rows = spark.range(0, 100_000, 1, 4).selectExpr("id", "cast(id % 5 AS int) AS shard", "1767225600 + 40 * id AS time", "'ABCD' AS station")
+    gathered = gather_shards(rows, 5, place="id")
+    assert [r["time"] for r in gathered.where("shard = 3").collect()] == [1767225600 + 40 * i for i in range(3, 100_000, 5)]
+    batches, size = packed_shards(rows, "id").agg(F.count("*"), F.sum(F.length("rows"))).first()
+    assert batches <= 5 * 12 and size < 2 * 100_000
