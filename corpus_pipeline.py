@@ -57,7 +57,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token ids with their places in training sequences of 4096, each in one language."""
-    return packing.pack(packing.pieces(docs, tokenizer_file("word_bpe_49k.json"), keep=["lang"]), alike="lang")
+    pieces = packing.pieces(docs, tokenizer_file("word_bpe_49k.json"), keep=["lang"], as_bytes=True)
+    return packing.pack(pieces, alike="lang", unfold="ids")
 
 
 STAGES = [

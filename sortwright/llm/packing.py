@@ -96,6 +96,7 @@ def pieces(
     capacity: int = CAPACITY,
     with_ids: bool = True,
     keep: Sequence[str] = (),
+    as_bytes: bool = False,
 ) -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens.
 
@@ -103,7 +104,8 @@ def pieces(
     document ends with ``end_id``, so null and empty texts give one piece of
     length 1. Only documents longer than ``capacity`` are cut. Ids may be null
     or repeated; of the other columns those in ``keep`` come along. ``tokenizer`` is a tokenizer file
-    that every executor can read.
+    that every executor can read. With ``as_bytes``, a piece's ids are one binary value of 32-bit
+    numbers, which Spark reads and shuffles in far less memory than an array; :func:`pack` unfolds it.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *[F.col(c).alias(f"kept_{c}") for c in keep])
 
@@ -123,7 +125,7 @@ def pieces(
                         length.append(len(piece))
                         crc.append(zlib.crc32(piece.tobytes()))
                         if with_ids:
-                            held.append(piece.astype(np.int32))
+                            held.append(piece.tobytes() if as_bytes else piece.astype(np.int32))
                 columns = {
                     "id": part["id"].take(pa.array(owner, pa.int64())),
                     "piece": pa.array(number, pa.int32()),
@@ -132,12 +134,12 @@ def pieces(
                     "ids_crc32": pa.array(crc, pa.int64()),
                 }
                 if with_ids:
-                    columns["ids"] = pa.array(held, pa.list_(pa.int32()))
+                    columns["ids"] = pa.array(held, pa.binary() if as_bytes else pa.list_(pa.int32()))
                 columns |= {c: part[f"kept_{c}"].take(pa.array(owner, pa.int64())) for c in keep}
                 yield pa.record_batch(columns)
 
     kind = source.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + f", ids {'binary' if as_bytes else 'array<int>'}" * with_ids
     schema += "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return source.mapInArrow(tokenised, schema).withColumnRenamed("id", id_col)
 
@@ -179,12 +181,29 @@ class OpenSequences:
         return sequence, self.capacity - free
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES, group_sequences: int = GROUP_SEQUENCES, alike: str | None = None) -> DataFrame:
+def _unfolded(values: pa.Array) -> pa.Array:
+    """Binary values of 32-bit numbers as lists, on the same memory."""
+    if not len(values):
+        return pa.array([], pa.list_(pa.int32()))
+    _, ends, numbers = values.cast(pa.binary()).buffers()
+    ends = np.frombuffer(ends, np.int32)[values.offset : values.offset + len(values) + 1] // 4
+    return pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, numbers]))
+
+
+def pack(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    open_sequences: int = OPEN_SEQUENCES,
+    group_sequences: int = GROUP_SEQUENCES,
+    alike: str | None = None,
+    unfold: str | None = None,
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (long) to rows with a ``length`` of 1 to ``capacity``.
 
     Pieces of a sequence lie side by side from offset 0. All rows and other
     columns are kept; an empty table stays empty. The pieces of a sequence agree
-    in the column ``alike``, if one is named.
+    in the column ``alike``, if one is named. The column ``unfold`` holds ids as
+    bytes (see :func:`pieces`) and becomes an array.
     """
     pieces = written_table(pieces.drop("sequence_id", "offset"), "pieces")
     total = pieces.agg(F.sum("length")).first()[0] or 0
@@ -202,7 +221,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN
         for batch in batches:
             kinds = batch[alike].to_pylist() if alike else repeat(None)
             placed = np.array([bins[kind].place(n) for kind, n in zip(kinds, batch["length"].to_pylist())], np.int64).reshape(-1, 2)
-            yield pa.record_batch([*batch.columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])], names=[*batch.schema.names, "sequence_id", "offset"])
+            columns = [_unfolded(batch[c]) if c == unfold else batch[c] for c in batch.schema.names]
+            yield pa.record_batch([*columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])], names=[*batch.schema.names, "sequence_id", "offset"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    fields = ", ".join(f"`{f.name}` {'array<int>' if f.name == unfold else f.dataType.simpleString()}" for f in pieces.schema)
     return dealt.mapInArrow(fill, f"{fields}, sequence_id long, offset long")

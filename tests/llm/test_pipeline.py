@@ -9,6 +9,9 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
+from sortwright.llm import packing
+from sortwright.llm.queries import tokenizer_file
+
 
 @pytest.mark.parametrize("table", ["sf0.01", "odd"])
 def test_stages_keep_columns_and_only_drop_rows(spark, table):
@@ -49,3 +52,16 @@ def test_language_found_in_the_text_decides_what_is_packed_together(spark, data_
     packed = corpus_pipeline.packed(spark, known, data_dir).select("doc_id", "lang", "sequence_id").collect()
     assert sum(r["lang"] == true[r["doc_id"]] for r in packed) > 0.98 * len(packed)
     assert len({(r["sequence_id"], r["lang"]) for r in packed}) == len({r["sequence_id"] for r in packed})
+
+
+def test_token_ids_travel_as_one_value_and_come_out_as_arrays(spark, data_dir, monkeypatch):
+    tables = []
+    monkeypatch.setattr(packing, "written_table", lambda df, name: tables.append(df) or corpus_pipeline.written_table(df, name))
+    long = " ".join(f"word{i}" for i in range(3000))
+    docs = spark.createDataFrame([(1, "a short text", "en"), (2, long, "en"), (3, None, None), (4, "", "fr")], "doc_id long, text string, lang string")
+    out = corpus_pipeline.packed(spark, docs, data_dir)
+    assert dict(tables[0].dtypes)["ids"] == "binary" and dict(out.dtypes)["ids"] == "array<int>"
+    plain = packing.pieces(docs, tokenizer_file("word_bpe_49k.json"))
+    ids = lambda df: {(r["doc_id"], r["piece"]): r["ids"] for r in df.collect()}
+    assert ids(out) == ids(plain) and len(ids(out)) > 4
+    assert corpus_pipeline.packed(spark, docs.limit(0), data_dir).count() == 0
