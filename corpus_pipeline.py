@@ -34,7 +34,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language.fit_documents(docs)
     if not model.languages:
         return docs
-    return language.relabelled(accepted(docs, lambda texts: model.familiarity(texts) >= LEAST_LANGUAGE), model)
+    return language.relabelled(docs, model, least=LEAST_LANGUAGE)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sortwright.llm.text import mix
+from sortwright.session import in_small_batches
 
 #: Text bytes and rows of one batch: its rows travel as one binary value.
 BATCH_BYTES, BATCH_ROWS = 4 << 20, 20_000
@@ -201,7 +202,7 @@ def with_shared_hashes(
         return finish(rows, Shared(ranges, key, note & 63, (note & 64) > 0))
 
     wire = "part int, batch long, hashes binary, rows binary"
-    asked = docs.mapInArrow(scatter, wire)
+    asked = in_small_batches(docs).mapInArrow(scatter, wire)
     answered = asked.groupBy("part").applyInArrow(answer, wire)
     return answered.groupBy("batch").applyInArrow(gather, schema)
 

@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 from sortwright.llm import text as tx
 from sortwright.llm.components import connected_components
 from sortwright.llm.exchange import Shared, spread, with_shared_hashes
-from sortwright.session import written_table
+from sortwright.session import in_small_batches, written_table
 
 #: Shared shingles that one block holds (32 MB of them).
 BLOCK_SHINGLES = 4_000_000
@@ -221,7 +221,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
                 }
             )
 
-    return sets.select("set_id", "n_shingles", "shared").mapInArrow(cut, "shingle long, set_id long")
+    return in_small_batches(sets).select("set_id", "n_shingles", "shared").mapInArrow(cut, "shingle long, set_id long")
 
 
 def near_duplicates(

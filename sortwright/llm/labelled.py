@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortwright.session import in_small_batches
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text, label) of at most ``rows`` documents that have a label.
@@ -34,7 +36,7 @@ def scored(docs: DataFrame, columns: str, score: Callable[[list[str | None]], di
                 yield pa.record_batch({"id": part["id"]} | {k: pa.array(v) for k, v in score(part["text"].to_pylist()).items()})
 
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, {columns}").withColumnRenamed("id", id_col)
+    return in_small_batches(source).mapInArrow(run, f"id {kind}, {columns}").withColumnRenamed("id", id_col)
 
 
 def accepted(docs: DataFrame, accept: Callable[[list[str | None]], np.ndarray], text_col: str = "text", texts: int = 256) -> DataFrame:
@@ -47,4 +49,4 @@ def accepted(docs: DataFrame, accept: Callable[[list[str | None]], np.ndarray],
                 part = batch.slice(begin, texts)
                 yield part.filter(pa.array(np.asarray(accept(part.column(place).to_pylist()), bool)))
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_small_batches(docs).mapInArrow(run, docs.schema)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sortwright.llm.labelled import scored
 from sortwright.llm.text import has_letter
+from sortwright.session import in_small_batches
 
 #: Labelled texts to fit on, and landmarks, both over all languages.
 SAMPLE_ROWS, LANDMARKS = 3_000, 128
@@ -155,15 +156,22 @@ def languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scored(docs, "lang_pred string, score double", lambda texts: dict(zip(("lang_pred", "score"), model.predict(texts))), texts=128)
 
 
-def relabelled(docs: DataFrame, model: LanguageModel, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """``docs`` with the likeliest language of each text in ``lang_col``, whatever was there."""
+def relabelled(docs: DataFrame, model: LanguageModel, lang_col: str = "lang", text_col: str = "text", least: float = 0.0) -> DataFrame:
+    """``docs`` with the likeliest language of each text in ``lang_col``, whatever was there.
+
+    Rows whose text is less familiar than ``least`` go in the same pass, so that a task needs one Python worker.
+    """
     text, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, 128):
                 part = batch.slice(begin, 128)
+                if least > 0:
+                    part = part.filter(pa.array(model.familiarity(part.column(text).to_pylist()) >= least))
+                if not part.num_rows:
+                    continue
                 found = pa.array(model.predict(part.column(text).to_pylist())[0], part.schema.field(lang).type)
                 yield part.set_column(lang, lang_col, found)
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_small_batches(docs).mapInArrow(run, docs.schema)

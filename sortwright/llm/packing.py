@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortwright.llm.cache import TokenCache
-from sortwright.session import parallelism, written_table
+from sortwright.session import in_small_batches, parallelism, written_table
 
 CAPACITY = 4096
 #: Sequences that a task holds open.
@@ -141,7 +141,7 @@ def pieces(
     kind = source.schema["id"].dataType.simpleString()
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + f", ids {'binary' if as_bytes else 'array<int>'}" * with_ids
     schema += "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return source.mapInArrow(tokenised, schema).withColumnRenamed("id", id_col)
+    return in_small_batches(source).mapInArrow(tokenised, schema).withColumnRenamed("id", id_col)
 
 
 class OpenSequences:
@@ -225,4 +225,4 @@ def pack(
             yield pa.record_batch([*columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])], names=[*batch.schema.names, "sequence_id", "offset"])
 
     fields = ", ".join(f"`{f.name}` {'array<int>' if f.name == unfold else f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.mapInArrow(fill, f"{fields}, sequence_id long, offset long")
+    return in_small_batches(dealt).mapInArrow(fill, f"{fields}, sequence_id long, offset long")

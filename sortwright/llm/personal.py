@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortwright.session import in_small_batches
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Snippets of the corpus to write invented data into, and their characters; examples to learn from; steps of learning.
 SNIPPETS, SNIPPET_CHARS, EXAMPLES, STEPS = 2000, 200, 5000, 60
@@ -406,5 +408,5 @@ def personal_data(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", tex
                 yield pa.record_batch({"id": part["id"], "spans": pa.array([find(t.as_py()) for t in part["text"]], pa.list_(span))})
 
     kind = source.schema["id"].dataType.simpleString()
-    out = source.mapInArrow(run, f"id {kind}, spans array<struct<kind: string, start: int, end: int, learned: boolean>>")
+    out = in_small_batches(source).mapInArrow(run, f"id {kind}, spans array<struct<kind: string, start: int, end: int, learned: boolean>>")
     return out.withColumnRenamed("id", id_col)

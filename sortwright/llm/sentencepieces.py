@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from sortwright.llm import text as tx
 from sortwright.llm.cache import TokenCache
+from sortwright.session import in_small_batches
 
 SPACE = "▁"
 LONGEST = 48
@@ -251,7 +252,7 @@ def _with_column(docs: DataFrame, source: str, name: str, kind: str, rows: int,
                 yield pa.record_batch([*part.columns[:-1], convert(part.columns[-1])], names=[*kept, name])
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
-    return df.mapInArrow(run, ", ".join([*fields, f"`{name}` {kind}"]))
+    return in_small_batches(df).mapInArrow(run, ", ".join([*fields, f"`{name}` {kind}"]))
 
 
 def encoded(docs: DataFrame, pieces: Pieces, text_col: str = "text") -> DataFrame:

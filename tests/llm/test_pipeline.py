@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import corpus_pipeline
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,19 @@ def test_token_ids_travel_as_one_value_and_come_out_as_arrays(spark, data_dir, m
     ids = lambda df: {(r["doc_id"], r["piece"]): r["ids"] for r in df.collect()}
     assert ids(out) == ids(plain) and len(ids(out)) > 4
     assert corpus_pipeline.packed(spark, docs.limit(0), data_dir).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark, data_dir):
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat('some words ', 1000) as text", "'en' as lang")
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    for stage in (corpus_pipeline.good_quality, corpus_pipeline.packed):
+        stage(spark, docs.limit(5), data_dir)
+        sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"bytes": [b.nbytes]}) for b in batches), "bytes long").collect()
+        assert sum(r["bytes"] for r in sizes) > 30e6 and max(r["bytes"] for r in sizes) < 10e6
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
+def test_language_stage_passes_texts_through_python_once(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    plan = corpus_pipeline.known_language(spark, docs, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
